@@ -498,3 +498,65 @@ def tenant_period_scope(spark: SparkSession, base: str, instance_ids=(), company
     """Settlement lines restricted to accounts, companies and a posting period."""
     lines = import_settlements(read_table(spark, base, "settlement_rows"))
     return scope_lines(lines, read_table(spark, base, "instances"), instance_ids, company_ids, start, end)
+
+
+# --------------------------------------------------------------------------
+# Profit per SKU and fee-rate percentiles
+# --------------------------------------------------------------------------
+
+def _is_principal_sale() -> Column:
+    return (F.col("category") == "sale") & (F.lower(F.coalesce("amount_description", F.lit(""))) == "principal")
+
+
+def sku_profit(lines: DataFrame, listings: DataFrame, products: DataFrame) -> DataFrame:
+    """Monthly settled proceeds, fees, refunds, cost and profit per seller SKU."""
+    zero = F.lit(0).cast(MONEY)
+    l = lines.where(F.col("sku").isNotNull()).withColumn("month", F.to_date(F.date_trunc("month", "posted_at")))
+
+    def cat_sum(*cats: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("category").isin(*cats), F.col("amount"))), zero)
+
+    agg = l.groupBy("instance_id", "sku", "month").agg(
+        F.coalesce(F.sum(F.when(_is_principal_sale(), F.col("quantity"))), F.lit(0)).alias("units"),
+        cat_sum("sale").alias("sales"), cat_sum("refund").alias("refunds"),
+        cat_sum("fba_fee", "marketplace_fee").alias("fees"), cat_sum("promotion").alias("promotions"),
+        cat_sum("reimbursement").alias("reimbursements"), F.sum("amount").alias("net"))
+    cost = (listings.where(F.col("product_id").isNotNull())
+            .groupBy("instance_id", "sku").agg(F.min_by("product_id", "listing_id").alias("product_id"))
+            .join(products.select("product_id", "cost"), "product_id")
+            .select("instance_id", "sku", "cost"))
+    j = agg.join(cost, ["instance_id", "sku"], "left")
+    product_cost = (F.col("units") * F.col("cost")).cast(MONEY)
+    return j.select("instance_id", "sku", "month", F.col("units").cast("bigint").alias("units"),
+                    *[F.col(c).cast(MONEY).alias(c) for c in ("sales", "refunds", "fees", "promotions",
+                                                              "reimbursements", "net")],
+                    product_cost.alias("product_cost"), (F.col("net") - product_cost).cast(MONEY).alias("profit"))
+
+
+def fee_rates(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Item count and approximate p50, p90, p99 of the fee rate per seller account.
+
+    ``percentile_approx`` keeps a bounded summary per account (relative rank
+    error 1/accuracy), merged across partitions, so one large account does
+    not need its values sorted in one task.
+    """
+    items = (lines.where(F.col("order_id").isNotNull() & F.col("order_item_code").isNotNull())
+             .groupBy("instance_id", "order_id", "order_item_code").agg(
+                 F.sum(F.when(_is_principal_sale(), F.col("amount"))).alias("sales"),
+                 F.sum(F.when(F.col("category").isin("fba_fee", "marketplace_fee"), F.col("amount"))).alias("fees"))
+             .where(F.col("sales") > 0))
+    rate = -F.coalesce(F.col("fees"), F.lit(0)).cast("double") / F.col("sales").cast("double")
+    q = F.percentile_approx(rate, [0.5, 0.9, 0.99], accuracy)
+    return items.groupBy("instance_id").agg(F.count(F.lit(1)).cast("bigint").alias("item_count"), q.alias("q")).select(
+        "instance_id", "item_count", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
+
+
+def sku_settlement_profit(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly profit per seller SKU across all settlements."""
+    lines = import_settlements(read_table(spark, base, "settlement_rows"))
+    return sku_profit(lines, read_table(spark, base, "listings"), read_table(spark, base, "products"))
+
+
+def fee_rate_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate fee-rate percentiles per seller account."""
+    return fee_rates(import_settlements(read_table(spark, base, "settlement_rows")))
