@@ -49,10 +49,13 @@ def with_amount(df: DataFrame, source: str, out: str) -> DataFrame:
     ``out_blank`` is true for NULL or whitespace-only cells, ``out_ok`` when
     the cell is non-blank and readable; ``out`` is NULL unless ``out_ok``.
     """
-    value, blank, _ = amount_parts(source)
-    return (df.withColumn(out, value)
-              .withColumn(f"{out}_blank", blank)
-              .withColumn(f"{out}_ok", F.col(out).isNotNull()))
+    return df.withColumns(amount_columns(source, out))
+
+
+def amount_columns(source, out: str) -> dict[str, Column]:
+    """``{out, out_blank, out_ok}`` expressions for one money cell, for ``withColumns``."""
+    value, blank, ok = amount_parts(source)
+    return {out: value, f"{out}_blank": blank, f"{out}_ok": ok}
 
 
 def parse_plain_decimal(c) -> Column:

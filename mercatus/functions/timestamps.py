@@ -53,10 +53,7 @@ def parse_stripped_timestamp(s: Column) -> Column:
 
 def with_timestamp(df: DataFrame, source, out: str) -> DataFrame:
     """Add column ``out``: the UTC timestamp read from date cell ``source``."""
-    tmp = f"__{out}_s"
-    return (df.withColumn(tmp, strip_text(_col(source)))
-              .withColumn(out, parse_stripped_timestamp(F.col(tmp)))
-              .drop(tmp))
+    return df.withColumn(out, parse_utc_timestamp(source))
 
 
 def parse_utc_timestamp(c) -> Column:

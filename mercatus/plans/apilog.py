@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from mercatus.functions.text import strip_text
 from mercatus.sources.tables import read_table
@@ -136,7 +137,7 @@ def redact_body_text(text):
     return json.dumps(_redact_value(parsed), ensure_ascii=False, separators=(",", ":"))
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def redact_body(bodies: pd.Series) -> pd.Series:
     return bodies.map(redact_body_text, na_action="ignore")
 

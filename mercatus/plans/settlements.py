@@ -23,10 +23,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mercatus.functions.amounts import MONEY, with_amount
+from mercatus.functions.amounts import MONEY, amount_columns, with_amount
 from mercatus.functions.money import round_money
 from mercatus.functions.text import clean_text, strip_text
-from mercatus.functions.timestamps import with_timestamp
+from mercatus.functions.timestamps import parse_utc_timestamp, with_timestamp
 from mercatus.operators.keys import spread_null_key
 from mercatus.sources.tables import read_table
 
@@ -53,22 +53,26 @@ def clean_amounts(rows: DataFrame) -> DataFrame:
                      (F.col("total_amount_blank") | F.col("total_amount_ok")).alias("total_ok"))
 
 
-def with_posted_at(df: DataFrame) -> DataFrame:
-    """Add ``posted_at`` (posted_date_time, else posted_date) and ``posted_ok``."""
-    df = with_timestamp(df, "posted_date_time", "__pdt")
-    df = with_timestamp(df, "posted_date", "__pd")
+def posted_columns() -> dict[str, Column]:
+    """``posted_at`` (posted_date_time, else posted_date) and ``posted_ok``."""
+    posted_at = F.coalesce(parse_utc_timestamp("posted_date_time"), parse_utc_timestamp("posted_date"))
     any_cell = clean_text("posted_date_time").isNotNull() | clean_text("posted_date").isNotNull()
-    return (df.withColumn("posted_at", F.coalesce("__pdt", "__pd"))
-              .withColumn("posted_ok", ~any_cell | F.col("posted_at").isNotNull())
-              .drop("__pdt", "__pd"))
+    return {"posted_at": posted_at, "posted_ok": ~any_cell | posted_at.isNotNull()}
+
+
+def with_posted_at(df: DataFrame) -> DataFrame:
+    """Add ``posted_at`` and ``posted_ok``."""
+    return df.withColumns(posted_columns())
 
 
 def clean_timestamps(rows: DataFrame) -> DataFrame:
     """UTC timestamps of the posted, period and deposit cells per row."""
-    df = with_posted_at(rows)
-    df = with_timestamp(df, "settlement_start_date", "period_start")
-    df = with_timestamp(df, "settlement_end_date", "period_end")
-    df = with_timestamp(df, "deposit_date", "deposit_at")
+    df = rows.withColumns({
+        **posted_columns(),
+        "period_start": parse_utc_timestamp("settlement_start_date"),
+        "period_end": parse_utc_timestamp("settlement_end_date"),
+        "deposit_at": parse_utc_timestamp("deposit_date"),
+    })
     return df.select("file", "row_no", "posted_at", "period_start", "period_end", "deposit_at", "posted_ok")
 
 
@@ -115,14 +119,13 @@ def line_category(t: Column, a: Column, d: Column, has_promotion: Column, amount
 def _categorised(df: DataFrame) -> DataFrame:
     """Add ``category`` and ``fee_subtype`` from cleaned label columns."""
     labels = {"__t": "transaction_type", "__a": "amount_type", "__d": "amount_description"}
-    for tmp, c in labels.items():
-        df = df.withColumn(tmp, F.lower(F.coalesce(F.col(c), F.lit(""))))
-    df = df.withColumn("__sub", fee_subtype(F.col("__d")))
+    df = df.withColumns({tmp: F.lower(F.coalesce(F.col(c), F.lit(""))) for tmp, c in labels.items()})
+    sub = fee_subtype(F.col("__d"))
     cat = line_category(F.col("__t"), F.col("__a"), F.col("__d"), F.col("promotion_id").isNotNull(),
-                        F.col("amount"), F.col("__sub"))
-    return (df.withColumn("category", cat)
-              .withColumn("fee_subtype", F.when(F.col("category").isin("fba_fee", "marketplace_fee"), F.col("__sub")))
-              .drop(*labels, "__sub"))
+                        F.col("amount"), sub)
+    df = df.withColumns({"__sub": sub, "category": cat})
+    fee = F.when(F.col("category").isin("fba_fee", "marketplace_fee"), F.col("__sub"))
+    return df.select(*[c for c in df.columns if c not in labels and c != "__sub"], fee.alias("fee_subtype"))
 
 
 def categorise_lines(rows: DataFrame) -> DataFrame:
@@ -143,13 +146,17 @@ def prepare_rows(rows: DataFrame) -> DataFrame:
     """Typed rows with the settlement id carried down each file.
 
     Copies of a line (same file and row number) count once. Rows above the
-    first settlement id of their file get a NULL id and ``orphan`` true.
+    first settlement id of their file get a NULL id and ``orphan`` true;
+    ``file_has_orphans`` marks every row of such a file. One shuffle by
+    ``file`` serves the carry-down, the de-duplication and the per-file flags.
     """
-    by_file = Window.partitionBy("file").orderBy("row_no").rowsBetween(Window.unboundedPreceding, 0)
+    running = Window.partitionBy("file").orderBy("row_no").rowsBetween(Window.unboundedPreceding, 0)
+    whole_file = Window.partitionBy("file")
     own_id = clean_text("settlement_id")
     prepared = rows.select(
         "instance_id", "file", "row_no", "landed_at",
-        F.last(own_id, ignorenulls=True).over(by_file).alias("settlement_id"),
+        F.last(own_id, ignorenulls=True).over(running).alias("settlement_id"),
+        F.max("landed_at").over(whole_file).alias("file_landed_at"),
         *[clean_text(c).alias(c) for c in LINE_TEXT_COLUMNS],
         clean_text("currency").alias("row_currency"),
         clean_text("total_amount").alias("total_text"),
@@ -157,46 +164,50 @@ def prepare_rows(rows: DataFrame) -> DataFrame:
         F.col("amount").alias("amount_raw"), F.col("total_amount").alias("total_raw"),
         "posted_date_time", "posted_date", "settlement_end_date", "deposit_date",
     )
-    prepared = prepared.dropDuplicates(ROW_KEY)
-    prepared = with_posted_at(prepared)
-    prepared = with_timestamp(prepared, "settlement_end_date", "period_end")
-    prepared = with_timestamp(prepared, "deposit_date", "deposit_at").drop(
-        "posted_date_time", "posted_date", "settlement_end_date", "deposit_date", "posted_ok")
-    prepared = with_amount(prepared, "amount_raw", "amount")
-    prepared = with_amount(prepared, "total_raw", "total_amount").drop("amount_raw", "total_raw")
-    return prepared.withColumn("orphan", F.col("settlement_id").isNull())
+    prepared = prepared.dropDuplicates(ROW_KEY).withColumns({
+        **posted_columns(),
+        "period_end": parse_utc_timestamp("settlement_end_date"),
+        "deposit_at": parse_utc_timestamp("deposit_date"),
+        **amount_columns("amount_raw", "amount"),
+        **amount_columns("total_raw", "total_amount"),
+        "orphan": F.col("settlement_id").isNull(),
+    })
+    keep = [c for c in prepared.columns if c not in (
+        "posted_date_time", "posted_date", "settlement_end_date", "deposit_date", "posted_ok", "amount_raw",
+        "total_raw")]
+    return prepared.select(*keep, F.max("orphan").over(whole_file).alias("file_has_orphans"))
 
 
-def latest_documents(prepared: DataFrame) -> DataFrame:
-    """(instance_id, settlement_id, file) of the document landed last per settlement.
+def latest_rows(prepared: DataFrame) -> DataFrame:
+    """Rows of each settlement's latest document, with the settlement's currency.
 
-    Ties on landing time go to the greater file name. The result has one
-    row per settlement, a small fraction of the rows.
+    The latest document is the file landed last that holds the settlement
+    (ties: greater file name). ``currency`` is the currency cell of the
+    settlement's first row in that file. Both windows share one shuffle by
+    settlement; a settlement's rows are one document, so a partition is
+    bounded by the document size.
     """
-    per_file = (prepared.where(~F.col("orphan"))
-                .groupBy("instance_id", "settlement_id", "file")
-                .agg(F.max("landed_at").alias("landed_at")))
-    return (per_file.groupBy(*SETTLEMENT_KEY)
-            .agg(F.max(F.struct("landed_at", "file")).alias("latest"))
-            .select(*SETTLEMENT_KEY, F.col("latest.file").alias("file")))
-
-
-def file_orphans(prepared: DataFrame) -> DataFrame:
-    """Files that hold rows above their first settlement id."""
-    return prepared.where("orphan").select("file").distinct().withColumn("file_has_orphans", F.lit(True))
-
+    settlement = Window.partitionBy(*SETTLEMENT_KEY)
+    doc = F.struct("file_landed_at", "file")
+    latest = (prepared.where(~F.col("orphan"))
+              .withColumn("__latest", F.max(doc).over(settlement))
+              .where(F.col("file") == F.col("__latest.file")).drop("__latest"))
+    first = F.min(F.struct("row_no", "row_currency")).over(settlement)
+    return latest.withColumn("currency", first["row_currency"])
 
-def latest_rows(prepared: DataFrame) -> DataFrame:
-    """Rows of each settlement's latest document only."""
-    return prepared.join(latest_documents(prepared), ["instance_id", "settlement_id", "file"], "left_semi")
 
+def quarantine(rows: DataFrame) -> DataFrame:
+    """Rows that are not lines, with a reason: no_settlement_id, blank_amount, malformed_amount.
 
-def _with_settlement_currency(latest: DataFrame) -> DataFrame:
-    """Add the currency cell of the settlement's first row in its document."""
-    first = (latest.groupBy(*SETTLEMENT_KEY)
-             .agg(F.min(F.struct("row_no", "row_currency")).alias("first"))
-             .select(*SETTLEMENT_KEY, F.col("first.row_currency").alias("currency")))
-    return latest.join(first, SETTLEMENT_KEY, "left")
+    Covers unreadable rows of latest documents and rows above the first id
+    of every file.
+    """
+    prepared = prepare_rows(rows)
+    bad = latest_rows(prepared).where(~F.col("amount_ok")).unionByName(
+        prepared.where("orphan").withColumn("currency", F.lit(None).cast("string")))
+    reason = (F.when(F.col("orphan"), "no_settlement_id")
+              .when(F.col("amount_blank"), "blank_amount").otherwise("malformed_amount"))
+    return bad.select("instance_id", "settlement_id", "file", "row_no", reason.alias("reason"))
 
 
 def _quantity() -> Column:
@@ -213,8 +224,7 @@ LINE_COLUMNS = [
 
 def lines_from_latest(latest: DataFrame) -> DataFrame:
     """Typed, categorised lines from rows of latest documents."""
-    lines = _with_settlement_currency(latest.where("amount_ok"))
-    lines = lines.withColumn("quantity", _quantity())
+    lines = latest.where("amount_ok").withColumn("quantity", _quantity())
     return _categorised(lines).select(*LINE_COLUMNS)
 
 
@@ -223,23 +233,6 @@ def import_settlements(rows: DataFrame) -> DataFrame:
     return lines_from_latest(latest_rows(prepare_rows(rows)))
 
 
-def quarantine(rows: DataFrame) -> DataFrame:
-    """Rows that are not lines, with a reason: no_settlement_id, blank_amount, malformed_amount.
-
-    Covers rows of latest documents and rows above the first id of any file
-    that is not wholly superseded.
-    """
-    prepared = prepare_rows(rows)
-    latest = latest_rows(prepared).where(~F.col("amount_ok"))
-    live_files = latest_documents(prepared).select("file").distinct()
-    superseded = prepared.where(~F.col("orphan")).select("file").distinct().join(live_files, "file", "left_anti")
-    orphans = prepared.where("orphan").join(superseded, "file", "left_anti")
-    bad = latest.unionByName(orphans)
-    reason = (F.when(F.col("orphan"), "no_settlement_id")
-              .when(F.col("amount_blank"), "blank_amount").otherwise("malformed_amount"))
-    return bad.select("instance_id", "settlement_id", "file", "row_no", reason.alias("reason"))
-
-
 # --------------------------------------------------------------------------
 # Reconciliation
 # --------------------------------------------------------------------------
@@ -260,8 +253,8 @@ _CATEGORY_TOTALS = [
 def settlement_figures(prepared: DataFrame) -> DataFrame:
     """Per settlement of its latest document: totals, counts and flags.
 
-    A single grouped aggregate over the latest rows (partial aggregation
-    happens before the shuffle), plus the small per-file orphan flag.
+    One grouped aggregate over the latest rows; it reuses the partitioning
+    by settlement of :func:`latest_rows`, so it adds no shuffle.
     """
     latest = latest_rows(prepared)
     zero = F.lit(0).cast(MONEY)
@@ -270,19 +263,18 @@ def settlement_figures(prepared: DataFrame) -> DataFrame:
     aggs = [
         F.min(total_row).alias("total_row"),
         F.min(F.struct("row_no", "period_end", "deposit_at")).alias("first_row"),
-        F.min("file").alias("file"),
         F.coalesce(F.sum(F.when(is_line, F.col("amount"))), zero).alias("calculated"),
         F.count(F.when(is_line, 1)).alias("line_count"),
         F.count(F.when(~is_line, 1)).alias("quarantined"),
         F.countDistinct(F.when(is_line, F.col("order_id"))).alias("order_count"),
         F.collect_set("row_currency").alias("row_currencies"),
         F.count(F.when(F.col("category") == "unknown", 1)).alias("unknown_lines"),
+        F.max("file_has_orphans").alias("file_has_orphans"),
     ]
     for name, cats in _CATEGORY_TOTALS:
         aggs.append(F.coalesce(F.sum(F.when(F.col("category").isin(*cats), F.col("amount"))), zero).alias(name))
     with_cat = _categorised(latest).withColumn("category", F.when(is_line, F.col("category")))
     figures = with_cat.groupBy(*SETTLEMENT_KEY).agg(*aggs)
-    figures = figures.join(file_orphans(prepared), "file", "left")
     return figures.select(
         *SETTLEMENT_KEY,
         F.col("total_row.row_currency").alias("currency"),
@@ -300,20 +292,23 @@ def _currency_error() -> Column:
     return F.coalesce(F.size(others) > 0, F.lit(False))
 
 
-def reconcile(figures: DataFrame) -> DataFrame:
-    """Matched, mismatch or incomplete per settlement, with category totals."""
+def _state() -> Column:
     incomplete = ((F.col("quarantined") > 0) | _currency_error() | (F.col("line_count") == 0)
                   | F.col("reported").isNull() | F.col("file_has_orphans"))
     agree = round_money("reported", "currency") == round_money("calculated", "currency")
-    state = (F.when(incomplete, "incomplete")
-             .when(F.coalesce(agree, F.lit(False)), "matched").otherwise("mismatch"))
+    return (F.when(incomplete, "incomplete")
+            .when(F.coalesce(agree, F.lit(False)), "matched").otherwise("mismatch"))
+
+
+def reconcile(figures: DataFrame) -> DataFrame:
+    """Matched, mismatch or incomplete per settlement, with category totals."""
     return figures.select(
         *SETTLEMENT_KEY, "currency", "reported", "calculated",
         (F.col("reported") - F.col("calculated")).cast(MONEY).alias("difference"),
         *[n for n, _ in _CATEGORY_TOTALS],
         F.col("order_count").cast("bigint").alias("order_count"),
         F.col("line_count").cast("bigint").alias("line_count"),
-        state.alias("state"),
+        _state().alias("state"),
     )
 
 
@@ -355,8 +350,7 @@ def posting_blockers(figures: DataFrame, links: DataFrame) -> DataFrame:
     unlinked = (links.where(F.col("category").isin("sale", "refund")
                             & F.col("link_status").isin("order_not_found", "ambiguous"))
                 .select(*SETTLEMENT_KEY).distinct().withColumn("has_unlinked", F.lit(True)))
-    rec = reconcile(figures).select(*SETTLEMENT_KEY, "state")
-    f = figures.join(rec, SETTLEMENT_KEY).join(unlinked, SETTLEMENT_KEY, "left")
+    f = figures.withColumn("state", _state()).join(unlinked, SETTLEMENT_KEY, "left")
     posting_date = F.to_date(F.coalesce("deposit_at", "period_end"))
     reason_list = F.array(
         F.when(F.col("state") != "matched", F.lit("not_matched")),
@@ -381,22 +375,28 @@ def journal_legs(lines: DataFrame, blockers: DataFrame) -> DataFrame:
 
     balance = -amount for a line; the clearing leg balances the entry. A
     positive balance is a debit. Legs are keyed by (settlement, source_row),
-    so a rerun produces the same legs rather than a second set.
+    so a rerun produces the same legs rather than a second set. The
+    clearing leg is emitted beside the settlement's first line from a
+    window total, in the same pass over the lines.
     """
     ready = blockers.where("accounting_state = 'ready'").select(*SETTLEMENT_KEY, "posting_date")
-    legs = lines.join(ready, SETTLEMENT_KEY, "left_semi").select(
-        *SETTLEMENT_KEY, F.col("row_no").alias("source_row"), F.col("category").alias("account"),
-        (-F.col("amount")).cast(MONEY).alias("balance"), "currency")
-    clearing = (legs.groupBy(*SETTLEMENT_KEY)
-                .agg(F.sum("balance").alias("total"), F.first("currency").alias("currency"))
-                .select(*SETTLEMENT_KEY, F.lit(0).cast("bigint").alias("source_row"), F.lit("clearing").alias("account"),
-                        (-F.col("total")).cast(MONEY).alias("balance"), "currency"))
-    both = legs.unionByName(clearing).join(ready, SETTLEMENT_KEY)
+    settlement = Window.partitionBy(*SETTLEMENT_KEY)
+    legs = lines.join(ready, SETTLEMENT_KEY).select(
+        *SETTLEMENT_KEY, "row_no", "category", "currency", "posting_date",
+        (-F.col("amount")).cast(MONEY).alias("balance"),
+        F.sum(-F.col("amount")).over(settlement).alias("total"),
+        F.min("row_no").over(settlement).alias("first_row"))
+    line_leg = F.struct(F.col("row_no").cast("bigint").alias("source_row"), F.col("category").alias("account"),
+                        F.col("balance").alias("balance"))
+    clearing_leg = F.struct(F.lit(0).cast("bigint").alias("source_row"), F.lit("clearing").alias("account"),
+                            (-F.col("total")).cast(MONEY).alias("balance"))
+    both = F.when(F.col("row_no") == F.col("first_row"), F.array(line_leg, clearing_leg)).otherwise(F.array(line_leg))
+    out = legs.select(*SETTLEMENT_KEY, "currency", "posting_date", F.explode(both).alias("leg"))
     zero = F.lit(0).cast(MONEY)
-    return both.select(
-        *SETTLEMENT_KEY, "source_row", "account", "balance",
-        F.greatest("balance", zero).cast(MONEY).alias("debit"),
-        F.greatest(-F.col("balance"), zero).cast(MONEY).alias("credit"),
+    return out.select(
+        *SETTLEMENT_KEY, "leg.source_row", "leg.account", "leg.balance",
+        F.greatest("leg.balance", zero).cast(MONEY).alias("debit"),
+        F.greatest(-F.col("leg.balance"), zero).cast(MONEY).alias("credit"),
         "currency", "posting_date",
     )
 
