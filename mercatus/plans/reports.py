@@ -120,14 +120,24 @@ RETURN_COLUMNS = ["instance_id", "order_id", "sku", "asin", "fnsku", "returned_a
                   "fulfillment_center", "disposition", "disposition_class", "reason", "status", "comments"]
 
 
-def import_returns(rows: DataFrame) -> DataFrame:
-    """One row per distinct valid return event."""
-    base = _returns_base(rows).where(F.size("reasons") == 0).withColumn(
+def return_rows(rows: DataFrame) -> DataFrame:
+    """Every customer-return row with its key and validation reasons (empty when valid)."""
+    return _returns_base(rows)
+
+
+def merge_returns(typed: DataFrame) -> DataFrame:
+    """One row per return key from typed rows; the last row by landed_at, file, row_no wins."""
+    base = typed.where(F.size("reasons") == 0).withColumn(
         "disposition_class", disposition_class(F.col("disposition")))
-    out = _latest(base, ["return_key"], RETURN_COLUMNS + [])
+    out = _latest(base, ["return_key"], RETURN_COLUMNS)
     return out.select("return_key", *RETURN_COLUMNS).withColumn("quantity", F.col("quantity").cast(MONEY))
 
 
+def import_returns(rows: DataFrame) -> DataFrame:
+    """One row per distinct valid return event."""
+    return merge_returns(_returns_base(rows))
+
+
 def quarantined_returns(rows: DataFrame) -> DataFrame:
     """Return rows that failed validation, with file, row number and reasons."""
     return _returns_base(rows).where(F.size("reasons") > 0).select("instance_id", "file", "row_no", "reasons")
@@ -160,8 +170,8 @@ def ledger_category(reason: Column) -> Column:
     return expr.otherwise("unknown")
 
 
-def import_ledger_events(rows: DataFrame) -> DataFrame:
-    """One row per distinct inventory-ledger adjustment event."""
+def ledger_rows(rows: DataFrame) -> DataFrame:
+    """Every inventory-ledger adjustment row with its event key."""
     r = report_rows(rows, "inventory_ledger").where(F.lower(cell("eventtype")) == "adjustments")
     key = _key(F.col("instance_id"), cell("referenceid"), cell("date"), cell("fnsku"), cell("asin"), cell("msku"),
                cell("eventtype"), cell("fulfillmentcenter"), cell("disposition"), cell("reason"), cell("quantity"),
@@ -172,9 +182,21 @@ def import_ledger_events(rows: DataFrame) -> DataFrame:
                   parse_plain_decimal(cell("quantity")).cast(MONEY).alias("quantity"),
                   cell("fulfillmentcenter").alias("fulfillment_center"), cell("disposition").alias("disposition"),
                   cell("reason").alias("reason"))
-    cols = ["instance_id", "event_at", "fnsku", "asin", "sku", "reference_id", "quantity", "fulfillment_center",
-            "disposition", "reason"]
-    return _latest(ev, ["event_key"], cols).withColumn("category", ledger_category(F.col("reason")))
+    return ev
+
+
+LEDGER_COLUMNS = ["instance_id", "event_at", "fnsku", "asin", "sku", "reference_id", "quantity", "fulfillment_center",
+                  "disposition", "reason"]
+
+
+def merge_ledger(typed: DataFrame) -> DataFrame:
+    """One row per event key from typed ledger rows, with its category."""
+    return _latest(typed, ["event_key"], LEDGER_COLUMNS).withColumn("category", ledger_category(F.col("reason")))
+
+
+def import_ledger_events(rows: DataFrame) -> DataFrame:
+    """One row per distinct inventory-ledger adjustment event."""
+    return merge_ledger(ledger_rows(rows))
 
 
 def link_found_to_lost(events: DataFrame) -> DataFrame:
@@ -235,9 +257,19 @@ def _removal_rows(rows: DataFrame) -> DataFrame:
         F.to_json(F.map_from_entries(F.array_sort(F.map_entries("c")))).alias("content"))
 
 
+def removal_rows(rows: DataFrame) -> DataFrame:
+    """Every removal-order row, typed, with a validity flag and its content for de-duplication."""
+    return _removal_rows(rows)
+
+
 def import_removal_lines(rows: DataFrame) -> DataFrame:
     """One row per removal line with its last reported quantities."""
-    r = _removal_rows(rows).where("valid")
+    return merge_removal_lines(_removal_rows(rows))
+
+
+def merge_removal_lines(typed: DataFrame) -> DataFrame:
+    """One row per removal line from typed rows: last observation's quantities and count."""
+    r = typed.where("valid")
     order = F.struct("last_updated_at", *ROW_ORDER)
     vals = F.struct("order_type", "last_updated_at", *_REMOVAL_QTY)
     agg = r.groupBy(*LINE_KEY).agg(F.max_by(vals, order).alias("v"),
@@ -354,8 +386,18 @@ _REIMB_COLS = ["instance_id", "reimbursement_id", "case_id", "order_id", "approv
                "asin", "total_text"]
 
 
+def reimbursement_rows(rows: DataFrame) -> DataFrame:
+    """Every reimbursement row, typed, with its key and a validity flag."""
+    return _reimbursement_rows(rows)
+
+
+def merge_reimbursements(typed: DataFrame) -> DataFrame:
+    """One row per reimbursement key from typed rows; the last row wins."""
+    return _latest(typed.where("valid"), ["reimbursement_key"], _REIMB_COLS)
+
+
 def _reimbursements_base(rows: DataFrame) -> DataFrame:
-    return _latest(_reimbursement_rows(rows).where("valid"), ["reimbursement_key"], _REIMB_COLS)
+    return merge_reimbursements(_reimbursement_rows(rows))
 
 
 def _events_for_resolution(rows: DataFrame) -> DataFrame:

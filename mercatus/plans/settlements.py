@@ -196,6 +196,17 @@ def latest_rows(prepared: DataFrame) -> DataFrame:
     return latest.withColumn("currency", first["row_currency"])
 
 
+def document_rows(prepared: DataFrame) -> DataFrame:
+    """Rows of every (settlement, file) document, with the document's currency.
+
+    Unlike :func:`latest_rows` it keeps every document; an incremental job
+    stores these per batch and picks the latest document when reading.
+    """
+    doc = Window.partitionBy("instance_id", "settlement_id", "file")
+    first = F.min(F.struct("row_no", "row_currency")).over(doc)
+    return prepared.where(~F.col("orphan")).withColumn("currency", first["row_currency"])
+
+
 def quarantine(rows: DataFrame) -> DataFrame:
     """Rows that are not lines, with a reason: no_settlement_id, blank_amount, malformed_amount.
 
