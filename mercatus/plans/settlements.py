@@ -314,9 +314,9 @@ def _state() -> Column:
 def reconcile(figures: DataFrame) -> DataFrame:
     """Matched, mismatch or incomplete per settlement, with category totals."""
     return figures.select(
-        *SETTLEMENT_KEY, "currency", "reported", "calculated",
+        *SETTLEMENT_KEY, "currency", "reported", F.col("calculated").cast(MONEY).alias("calculated"),
         (F.col("reported") - F.col("calculated")).cast(MONEY).alias("difference"),
-        *[n for n, _ in _CATEGORY_TOTALS],
+        *[F.col(n).cast(MONEY).alias(n) for n, _ in _CATEGORY_TOTALS],
         F.col("order_count").cast("bigint").alias("order_count"),
         F.col("line_count").cast("bigint").alias("line_count"),
         _state().alias("state"),
@@ -508,7 +508,8 @@ def tenant_period_scope(spark: SparkSession, base: str, instance_ids=(), company
                         start=None, end=None) -> DataFrame:
     """Settlement lines restricted to accounts, companies and a posting period."""
     lines = import_settlements(read_table(spark, base, "settlement_rows"))
-    return scope_lines(lines, read_table(spark, base, "instances"), instance_ids, company_ids, start, end)
+    scoped = scope_lines(lines, read_table(spark, base, "instances"), instance_ids, company_ids, start, end)
+    return scoped.select("file", "row_no", "instance_id", "settlement_id", "posted_at", "amount")
 
 
 # --------------------------------------------------------------------------
