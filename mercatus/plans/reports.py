@@ -32,12 +32,16 @@ def canonical_name(c: Column) -> Column:
     return F.translate(F.lower(c), " -_", "")
 
 
-def canonical_cells(cells: Column) -> Column:
-    """Map of canonical name to trimmed, non-empty value; the first non-empty value wins."""
+def canonical_cells(cells: Column, trim: bool = True) -> Column:
+    """Map of canonical name to non-empty value; the first non-empty value wins.
+
+    Values are trimmed unless ``trim`` is false (keys built from raw cells).
+    """
     entries = F.filter(
         F.transform(F.map_entries(cells),
-                    lambda e: F.struct(canonical_name(e["key"]).alias("k"), strip_text(e["value"]).alias("v"))),
-        lambda e: F.coalesce(F.length(e["v"]) > 0, F.lit(False)))
+                    lambda e: F.struct(canonical_name(e["key"]).alias("k"),
+                                       (strip_text(e["value"]) if trim else e["value"]).alias("v"))),
+        lambda e: F.coalesce(F.length(strip_text(e["v"])) > 0, F.lit(False)))
     keys = F.array_distinct(F.transform(entries, lambda e: e["k"]))
     return F.map_from_arrays(keys, F.transform(keys, lambda k: F.filter(entries, lambda e: e["k"] == k)[0]["v"]))
 
@@ -296,6 +300,110 @@ def removal_orders_progress(rows: DataFrame) -> DataFrame:
                     F.col("v.raw_status").alias("raw_status"), *_REMOVAL_QTY, "line_count", state.alias("state"))
 
 
+def _shipment_rows(rows: DataFrame) -> DataFrame:
+    """Distinct removal-shipment rows (all cells equal count once) with their key."""
+    r = report_rows(rows, "removal_shipments").withColumn("raw", canonical_cells(F.col("cells"), trim=False))
+    content = F.to_json(F.map_from_entries(F.array_sort(F.map_entries("c"))))
+    r = r.withColumn("content", content)
+    order = F.struct(*[F.col(c) for c in ROW_ORDER])
+    r = (r.groupBy("instance_id", "content")
+         .agg(F.max_by(F.struct("c", "raw", *ROW_ORDER), order).alias("x"))
+         .select("instance_id", "content", "x.*"))
+
+    def raw(name: str) -> Column:
+        return F.col("raw").getItem(name)
+
+    key = _key(F.col("instance_id"), raw("orderid"), raw("shipmentdate"), raw("sku"), raw("fnsku"),
+               raw("disposition"), raw("carrier"), raw("trackingnumber"), raw("removalordertype"))
+    return r.select("instance_id", *ROW_ORDER, key.alias("shipment_key"), cell("orderid").alias("removal_id"),
+                    cell("sku").alias("sku"), cell("fnsku").alias("fnsku"), cell("disposition").alias("disposition"),
+                    cell("carrier").alias("carrier"), cell("trackingnumber").alias("tracking_number"),
+                    cell("removalordertype").alias("order_type"),
+                    parse_utc_timestamp(cell("shipmentdate")).alias("shipped_at"),
+                    F.coalesce(parse_plain_decimal(cell("shippedquantity")), F.lit(0)).cast(MONEY).alias("shipped"))
+
+
+def removal_observation_deltas(rows: DataFrame) -> DataFrame:
+    """Per removal line and distinct observation: cumulative shipped, increment and decrease flag.
+
+    Observations and shipment rows of a line meet in one window ordered by
+    time; a running sum of shipped units gives, at each observation, the
+    units shipped at or before it.
+    """
+    obs = _removal_rows(rows).where("valid")
+    first = (obs.groupBy(*LINE_KEY, "content")
+             .agg(F.min(F.struct("last_updated_at", *ROW_ORDER, "shipped")).alias("o"))
+             .select(*LINE_KEY, "o.*"))
+    ships = _shipment_rows(rows)
+    ev_obs = first.select(*LINE_KEY, F.col("last_updated_at").alias("t"), F.lit(1).alias("kind"),
+                          F.struct(*ROW_ORDER).alias("tie"), F.col("shipped").alias("reported"),
+                          F.lit(0).cast(MONEY).alias("ship_qty"))
+    ev_ship = ships.select(*LINE_KEY, F.col("shipped_at").alias("t"), F.lit(0).alias("kind"),
+                           F.struct(*ROW_ORDER).alias("tie"), F.lit(None).cast(MONEY).alias("reported"),
+                           F.col("shipped").alias("ship_qty"))
+    ev = ev_obs.unionByName(ev_ship).where(F.col("t").isNotNull() | (F.col("kind") == 1))
+    w = Window.partitionBy(*LINE_KEY).orderBy(F.col("t").asc_nulls_first(), "kind", "tie")
+    ev = ev.withColumn("shipped_so_far", F.sum("ship_qty").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    o = ev.where("kind = 1").withColumn("shipped", F.greatest("reported", "shipped_so_far").cast(MONEY))
+    wo = Window.partitionBy(*LINE_KEY).orderBy(F.col("t").asc_nulls_first(), "tie")
+    o = o.withColumn("obs_no", F.row_number().over(wo).cast("int"))
+    prev = F.coalesce(F.lag("shipped").over(wo), F.lit(0).cast(MONEY))
+    return o.select(*LINE_KEY, "obs_no", "shipped",
+                    F.greatest(F.col("shipped") - prev, F.lit(0)).cast(MONEY).alias("delta"),
+                    (F.col("shipped") < prev).alias("decreased"))
+
+
+def link_removal_shipments(rows: DataFrame, listings: DataFrame) -> DataFrame:
+    """Removal line and trust flag of every distinct removal shipment row."""
+    ships = _shipment_rows(rows)
+    ships = ships.groupBy("shipment_key").agg(F.max_by(F.struct(*[c for c in ships.columns if c != "shipment_key"]),
+                                                       F.struct(*ROW_ORDER)).alias("x")).select("shipment_key", "x.*")
+    lines = merge_removal_lines(_removal_rows(rows))
+    orders = lines.select("instance_id", "removal_id").distinct().withColumn("known_order", F.lit(True))
+    cand = lines.select(F.col("instance_id").alias("c_instance"), F.col("removal_id").alias("c_removal"),
+                        F.col("sku").alias("line_sku"), F.col("fnsku").alias("line_fnsku"),
+                        F.col("disposition").alias("line_disposition"), "removal_type", "requested")
+    cond = ((F.col("instance_id") == F.col("c_instance")) & (F.col("removal_id") == F.col("c_removal"))
+            & F.col("sku").eqNullSafe(F.col("line_sku")) & F.col("fnsku").eqNullSafe(F.col("line_fnsku"))
+            & F.lower(F.col("disposition")).eqNullSafe(F.lower(F.col("line_disposition"))))
+    j = ships.join(cand, cond, "left").drop("c_instance", "c_removal")
+    line_pick = F.min(F.struct("line_sku", "line_fnsku", "line_disposition", "removal_type", "requested"))
+    per = j.groupBy("shipment_key").agg(F.first(F.struct(*ships.columns)).alias("s"), line_pick.alias("l"))
+    per = per.select("s.*", F.col("l.line_sku").alias("line_sku"), F.col("l.line_fnsku").alias("line_fnsku"),
+                     F.col("l.line_disposition").alias("line_disposition"), F.col("l.removal_type").alias("removal_type"),
+                     F.col("l.requested").alias("requested"))
+    dec = (removal_observation_deltas(rows).groupBy(*LINE_KEY).agg(F.max("decreased").alias("line_decreased"))
+           .withColumnsRenamed({"sku": "line_sku", "fnsku": "line_fnsku", "disposition": "line_disposition"}))
+    shipped_per_line = (per.groupBy("instance_id", "removal_id", "line_sku", "line_fnsku", "line_disposition")
+                        .agg(F.sum("shipped").alias("line_shipped")))
+    lst = (listings.groupBy("instance_id", strip_text("sku").alias("sku"))
+           .agg(F.max(F.col("product_id").isNotNull()).alias("mapped")))
+    keys = ["instance_id", "removal_id", "line_sku", "line_fnsku", "line_disposition"]
+    full = (per.join(orders, ["instance_id", "removal_id"], "left")
+            .join(dec, keys, "left")
+            .join(shipped_per_line, keys, "left")
+            .join(lst, ["instance_id", "sku"], "left"))
+    flag = (F.when(F.col("known_order").isNull(), "unknown_order")
+            .when(F.coalesce("line_decreased", F.lit(False)), "decreased")
+            .when(F.coalesce(F.col("line_shipped") > F.col("requested"), F.lit(False)), "above_requested")
+            .when(~F.coalesce("mapped", F.lit(False)), "unmapped")
+            .when(~F.coalesce(F.col("removal_type") == "return_to_address", F.lit(False)), "not_return")
+            .otherwise("ok"))
+    return full.select("shipment_key", "instance_id", "removal_id", "line_sku", "shipped", flag.alias("flag"))
+
+
+def return_packages(rows: DataFrame, listings: DataFrame) -> DataFrame:
+    """Expected units per product in each package of a return-type removal."""
+    ships = _shipment_rows(rows).where(F.lower(F.coalesce("order_type", F.lit(""))).contains("return"))
+    lst = (listings.groupBy("instance_id", strip_text("sku").alias("sku"))
+           .agg(F.min_by("product_id", "listing_id").alias("product_id")))
+    j = ships.join(lst, ["instance_id", "sku"], "left")
+    ref = F.coalesce(F.col("tracking_number"), F.col("shipment_key"))
+    return (j.groupBy("instance_id", "removal_id", ref.alias("package_ref"), "carrier",
+                      F.to_date("shipped_at").alias("shipment_date"), "product_id")
+            .agg(F.sum("shipped").cast(MONEY).alias("expected")))
+
+
 # --------------------------------------------------------------------------
 # Feedback, tax invoices, fulfilled shipments
 # --------------------------------------------------------------------------
@@ -538,6 +646,18 @@ def removal_progress(spark: SparkSession, base: str) -> DataFrame:
     return removal_orders_progress(_rows(spark, base))
 
 
+def removal_deltas(spark: SparkSession, base: str) -> DataFrame:
+    return removal_observation_deltas(_rows(spark, base))
+
+
+def removal_shipment_links(spark: SparkSession, base: str) -> DataFrame:
+    return link_removal_shipments(_rows(spark, base), read_table(spark, base, "listings"))
+
+
+def removal_packages(spark: SparkSession, base: str) -> DataFrame:
+    return return_packages(_rows(spark, base), read_table(spark, base, "listings"))
+
+
 def rating_summary(spark: SparkSession, base: str) -> DataFrame:
     return ratings(_rows(spark, base))
 
