@@ -36,7 +36,7 @@ SETTLEMENT_KEY = ["instance_id", "settlement_id"]
 # Text cells of a settlement line, as landed (hyphens turned to underscores).
 LINE_TEXT_COLUMNS = (
     "transaction_type", "amount_type", "amount_description", "order_id",
-    "order_item_code", "adjustment_id", "sku", "promotion_id",
+    "order_item_code", "adjustment_id", "sku", "promotion_id", "merchant_adjustment_item_id",
 )
 
 
@@ -233,10 +233,10 @@ LINE_COLUMNS = [
 ]
 
 
-def lines_from_latest(latest: DataFrame) -> DataFrame:
-    """Typed, categorised lines from rows of latest documents."""
+def lines_from_latest(latest: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Typed, categorised lines from rows of latest documents (plus ``extra`` columns)."""
     lines = latest.where("amount_ok").withColumn("quantity", _quantity())
-    return _categorised(lines).select(*LINE_COLUMNS)
+    return _categorised(lines).select(*LINE_COLUMNS, *extra)
 
 
 def import_settlements(rows: DataFrame) -> DataFrame:
