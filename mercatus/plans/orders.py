@@ -28,10 +28,6 @@ ORDER_KEY = ["instance_id", "order_id"]
 CONFIRMED_STATUSES = ("Unshipped", "PartiallyShipped", "Shipped", "InvoiceUnconfirmed")
 
 
-def _doc_columns(docs: DataFrame) -> list[str]:
-    return [c for c in docs.columns if c not in ("__order_id",)]
-
-
 def prepare_documents(docs: DataFrame) -> DataFrame:
     """Add order key, parsed times, validity, reject reason and a content hash.
 
@@ -220,3 +216,41 @@ def order_delivery_status(spark: SparkSession, base: str) -> DataFrame:
 def customer_resolution(spark: SparkSession, base: str) -> DataFrame:
     """One customer per distinct ship-to name."""
     return resolve_customers(load_orders(spark, base))
+
+
+# --------------------------------------------------------------------------
+# Sales-order conversion
+# --------------------------------------------------------------------------
+
+def _mapped_listings(listings: DataFrame) -> DataFrame:
+    return (listings.where(F.col("product_id").isNotNull())
+            .groupBy("instance_id", "sku").agg(F.min_by("product_id", "listing_id").alias("product_id")))
+
+
+def conversion_lines(orders: DataFrame, lines: DataFrame, listings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(sales-order lines of convertible orders, skipped orders with a reason).
+
+    An order converts when it has lines and every line's SKU names a mapped
+    listing of its account. Output rows are keyed by order item, so writing
+    them by key converts an order once however often the job runs.
+    """
+    l = lines.join(_mapped_listings(listings), ["instance_id", "sku"], "left")
+    per_order = l.groupBy(*ORDER_KEY).agg(F.count(F.lit(1)).alias("n"),
+                                         F.count(F.when(F.col("product_id").isNull(), 1)).alias("unmapped"))
+    o = orders.select(*ORDER_KEY, "channel").join(per_order, ORDER_KEY, "left")
+    reason = F.when(F.coalesce("n", F.lit(0)) == 0, "no_lines").when(F.col("unmapped") > 0, "unmapped_line")
+    o = o.withColumn("reason", reason)
+    ok = o.where(F.col("reason").isNull()).select(*ORDER_KEY, "channel")
+    out = l.join(ok, ORDER_KEY)
+    unit = F.round(F.when(F.col("quantity") == 0, F.col("price")).otherwise(F.col("price") / F.col("quantity")), 4)
+    converted = out.select(*ORDER_KEY, "order_item_id", "product_id", "quantity", unit.cast(MONEY).alias("unit_price"),
+                           F.when(F.col("channel") == "AFN", "marketplace").otherwise("seller").alias("warehouse"))
+    skipped = o.where(F.col("reason").isNotNull()).select(*ORDER_KEY, "reason")
+    return converted, skipped
+
+
+def sales_order_conversion(spark: SparkSession, base: str) -> DataFrame:
+    """Sales-order lines of every order whose lines all map to ERP products."""
+    converted, _ = conversion_lines(load_orders(spark, base), order_lines(read_table(spark, base, "marketplace_orders")),
+                                    read_table(spark, base, "listings"))
+    return converted

@@ -238,6 +238,26 @@ def economics(listings: DataFrame, products: DataFrame, units: DataFrame, referr
                      tier.alias("tier"))
 
 
+DEFAULT_FORECAST_CUTOFF = dt.datetime(2026, 6, 3)
+HISTORY_WEEKS = 13
+
+
+def forecast_demand(orders: DataFrame, lines: DataFrame, cutoff=DEFAULT_FORECAST_CUTOFF,
+                    horizon_weeks: int = 4) -> DataFrame:
+    """Confirmed units expected per SKU in the weeks after ``cutoff``.
+
+    The forecast is the median weekly quantity of the thirteen weeks before
+    the cutoff times the horizon. Demand per SKU is intermittent, and the
+    median is the point forecast that minimises absolute error (the WAPE
+    used to judge restocking forecasts); it also ignores one-off spikes.
+    Only history before the cutoff is used, and the result is deterministic.
+    """
+    hist = demand(orders, lines, cutoff)
+    median_week = F.get(F.array_sort("weekly"), HISTORY_WEEKS // 2)
+    return hist.select("instance_id", "sku",
+                       (median_week.cast("double") * F.lit(float(horizon_weeks))).alias("forecast"))
+
+
 # --------------------------------------------------------------------------
 # Jobs over a folder of landed tables
 # --------------------------------------------------------------------------
@@ -278,3 +298,7 @@ def demand_history(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataF
 def unit_economics(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     units = demand_history(spark, base, as_of)
     return economics(read_table(spark, base, "listings"), read_table(spark, base, "products"), units)
+
+
+def demand_forecast(spark: SparkSession, base: str, cutoff=DEFAULT_FORECAST_CUTOFF) -> DataFrame:
+    return forecast_demand(load_orders(spark, base), order_lines(read_table(spark, base, "marketplace_orders")), cutoff)
