@@ -81,7 +81,7 @@ def normalise_cells(rows: DataFrame) -> DataFrame:
              .groupBy("file").agg(F.array_sort(F.collect_list("name")).alias("names")))
     j = r.join(names, "file")
     full = F.map_from_arrays(F.col("names"),
-                             F.transform("names", lambda n: F.coalesce(F.col("c").getItem(n), F.lit(""))))
+                             F.transform("names", lambda n: F.coalesce(F.col("c")[n], F.lit(""))))
     return j.select("report_type", "instance_id", "file", "row_no", full.alias("cells"))
 
 
