@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercatus.functions.text import strip_text
+from mercatus.session import checkpointed
 from mercatus.sources.tables import read_table
 
 SHIPMENT_KEY = ["instance_id", "shipment_id"]
@@ -199,8 +200,8 @@ def rejected_shipments(lines: DataFrame, listings: DataFrame, products: DataFram
 # --------------------------------------------------------------------------
 
 def _matched(spark: SparkSession, base: str) -> DataFrame:
-    return match_items(read_table(spark, base, "receiving_polls"), read_table(spark, base, "inbound_lines"),
-                       read_table(spark, base, "listings"), read_table(spark, base, "products"))
+    return checkpointed(match_items(read_table(spark, base, "receiving_polls"), read_table(spark, base, "inbound_lines"),
+                       read_table(spark, base, "listings"), read_table(spark, base, "products")))
 
 
 def receiving_item_match(spark: SparkSession, base: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from mercatus.functions.amounts import MONEY
 from mercatus.functions.text import strip_text
 from mercatus.functions.timestamps import parse_iso_utc
+from mercatus.session import checkpointed
 from mercatus.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1)
@@ -155,8 +156,8 @@ def balances_at_runs(moves: DataFrame, runs: DataFrame) -> DataFrame:
 
 def audit(pages: DataFrame, listings: DataFrame, products: DataFrame, moves: DataFrame) -> DataFrame:
     """Remote versus book stock per accepted run and SKU, classified."""
-    snap = snapshot(pages)
-    runs = snap.select("instance_id", "run_id", "run_at").distinct()
+    snap = checkpointed(snapshot(pages))
+    runs = checkpointed(snap.select("instance_id", "run_id", "run_at").distinct())
     lst = listings.select("instance_id", strip_text("sku").alias("sku"), "channel")
     afn = lst.where(F.col("channel") == "AFN").select("instance_id", "sku").distinct()
     remote = snap.select(

@@ -18,6 +18,7 @@ from mercatus.functions.text import clean_text, strip_text
 from mercatus.plans import reports as R
 from mercatus.plans import settlements as S
 from mercatus.plans.orders import load_orders, order_lines
+from mercatus.session import checkpointed
 from mercatus.sources.tables import read_table
 
 
@@ -117,16 +118,16 @@ def _lines(spark: SparkSession, base: str) -> DataFrame:
     return S.lines_from_latest(S.latest_rows(prepared), extra=("merchant_adjustment_item_id",))
 
 
-def _return_links(spark: SparkSession, base: str) -> DataFrame:
+def _return_links(spark: SparkSession, base: str, rows: DataFrame) -> DataFrame:
     mo = read_table(spark, base, "marketplace_orders")
-    return R.link_returns_to_lines(read_table(spark, base, "fba_report_rows"), load_orders(spark, base),
-                                   order_lines(mo), read_table(spark, base, "listings"),
-                                   read_table(spark, base, "inventory_pages"))
+    return checkpointed(R.link_returns_to_lines(rows, load_orders(spark, base), order_lines(mo),
+                                                read_table(spark, base, "listings"),
+                                                read_table(spark, base, "inventory_pages")))
 
 
 def settlement_refund_links(spark: SparkSession, base: str) -> DataFrame:
-    rows = read_table(spark, base, "fba_report_rows")
-    return link_refunds(_lines(spark, base), R.import_returns(rows), _return_links(spark, base))
+    rows = R.canonical_rows(read_table(spark, base, "fba_report_rows"))
+    return link_refunds(_lines(spark, base), R.import_returns(rows), _return_links(spark, base, rows))
 
 
 def settlement_reimbursement_links(spark: SparkSession, base: str) -> DataFrame:
@@ -140,7 +141,7 @@ def original_reimbursement_links(spark: SparkSession, base: str) -> DataFrame:
 
 
 def return_triage(spark: SparkSession, base: str) -> DataFrame:
-    rows = read_table(spark, base, "fba_report_rows")
+    rows = R.canonical_rows(read_table(spark, base, "fba_report_rows"))
     resolution = R.resolve_products(R._events_for_resolution(rows), rows, read_table(spark, base, "listings"),
                                     read_table(spark, base, "inventory_pages"))
-    return triage(R.import_returns(rows), resolution, _return_links(spark, base))
+    return triage(R.import_returns(rows), resolution, _return_links(spark, base, rows))

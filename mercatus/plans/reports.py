@@ -22,6 +22,7 @@ from mercatus.functions.amounts import MONEY, parse_plain_decimal
 from mercatus.functions.text import strip_text
 from mercatus.functions.timestamps import parse_utc_timestamp
 from mercatus.plans.orders import load_orders, order_lines
+from mercatus.session import checkpointed
 from mercatus.sources.tables import read_table
 
 ROW_ORDER = ["landed_at", "file", "row_no"]
@@ -47,10 +48,21 @@ def canonical_cells(cells: Column, trim: bool = True) -> Column:
 
 
 def report_rows(rows: DataFrame, report_type: str | None = None) -> DataFrame:
-    """Distinct landed rows (copies of a file line count once) with canonical cells ``c``."""
+    """Distinct landed rows (copies of a file line count once) with canonical cells ``c``.
+
+    The canonical map is built before the de-duplicating aggregate, so the
+    aggregate materialises it once per row; later filters on cells cannot be
+    pushed below the aggregate and so never re-evaluate the map expression.
+    """
     r = rows if report_type is None else rows.where(F.col("report_type") == report_type)
-    r = r.dropDuplicates(["file", "row_no"])
-    return r.withColumn("c", canonical_cells(F.col("cells")))
+    if "c" in r.columns:
+        return r
+    return r.withColumn("c", canonical_cells(F.col("cells"))).dropDuplicates(["file", "row_no"])
+
+
+def canonical_rows(rows: DataFrame) -> DataFrame:
+    """All distinct report rows with canonical cells, materialised once for jobs reading several types."""
+    return checkpointed(report_rows(rows))
 
 
 def cell(name: str) -> Column:
@@ -75,7 +87,7 @@ def _latest(df: DataFrame, key: list[str], cols: list[str]) -> DataFrame:
 
 def normalise_cells(rows: DataFrame) -> DataFrame:
     """Every row with canonical names and the full set of its file's columns ('' when absent)."""
-    r = rows.dropDuplicates(["file", "row_no"]).withColumn("c", canonical_cells(F.col("cells")))
+    r = rows.withColumn("c", canonical_cells(F.col("cells"))).dropDuplicates(["file", "row_no"])
     names = (r.select("file", F.explode(F.map_keys("cells")).alias("raw"))
              .select("file", canonical_name(F.col("raw")).alias("name")).distinct()
              .groupBy("file").agg(F.array_sort(F.collect_list("name")).alias("names")))
@@ -651,7 +663,7 @@ def removal_deltas(spark: SparkSession, base: str) -> DataFrame:
 
 
 def removal_shipment_links(spark: SparkSession, base: str) -> DataFrame:
-    return link_removal_shipments(_rows(spark, base), read_table(spark, base, "listings"))
+    return link_removal_shipments(canonical_rows(_rows(spark, base)), read_table(spark, base, "listings"))
 
 
 def removal_packages(spark: SparkSession, base: str) -> DataFrame:
@@ -671,17 +683,17 @@ def shipped_from_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def product_resolution(spark: SparkSession, base: str) -> DataFrame:
-    rows = _rows(spark, base)
+    rows = canonical_rows(_rows(spark, base))
     return resolve_products(_events_for_resolution(rows), rows, read_table(spark, base, "listings"),
                             read_table(spark, base, "inventory_pages"))
 
 
 def reimbursement_import(spark: SparkSession, base: str) -> DataFrame:
-    return import_reimbursements(_rows(spark, base), load_orders(spark, base), read_table(spark, base, "listings"),
-                                 read_table(spark, base, "inventory_pages"))
+    return import_reimbursements(canonical_rows(_rows(spark, base)), load_orders(spark, base),
+                                 read_table(spark, base, "listings"), read_table(spark, base, "inventory_pages"))
 
 
 def return_line_links(spark: SparkSession, base: str) -> DataFrame:
     mo = read_table(spark, base, "marketplace_orders")
-    return link_returns_to_lines(_rows(spark, base), load_orders(spark, base), order_lines(mo),
+    return link_returns_to_lines(canonical_rows(_rows(spark, base)), load_orders(spark, base), order_lines(mo),
                                  read_table(spark, base, "listings"), read_table(spark, base, "inventory_pages"))

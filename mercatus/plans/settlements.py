@@ -164,7 +164,7 @@ def prepare_rows(rows: DataFrame) -> DataFrame:
         F.col("amount").alias("amount_raw"), F.col("total_amount").alias("total_raw"),
         "posted_date_time", "posted_date", "settlement_end_date", "deposit_date",
     )
-    prepared = prepared.dropDuplicates(ROW_KEY).withColumns({
+    prepared = prepared.withColumns({
         **posted_columns(),
         "period_end": parse_utc_timestamp("settlement_end_date"),
         "deposit_at": parse_utc_timestamp("deposit_date"),
@@ -175,7 +175,10 @@ def prepare_rows(rows: DataFrame) -> DataFrame:
     keep = [c for c in prepared.columns if c not in (
         "posted_date_time", "posted_date", "settlement_end_date", "deposit_date", "posted_ok", "amount_raw",
         "total_raw")]
-    return prepared.select(*keep, F.max("orphan").over(whole_file).alias("file_has_orphans"))
+    # parsed cells are computed before the de-duplicating aggregate, which
+    # materialises them; filters on them then stay above it
+    prepared = prepared.select(*keep).dropDuplicates(ROW_KEY)
+    return prepared.withColumn("file_has_orphans", F.max("orphan").over(whole_file))
 
 
 def latest_rows(prepared: DataFrame) -> DataFrame:

@@ -15,8 +15,13 @@ BASE_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # keep small shuffles spread over the cores: the stages after a shuffle
+    # do the parsing and matching work, which is CPU-bound
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # checkpoint files of intermediate results are removed once unused
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -59,3 +64,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
     return root
+
+
+def checkpointed(df):
+    """Materialise an intermediate result that several branches of a job reuse.
+
+    The rows are written to the shared checkpoint folder and read back, so
+    each consumer reads them instead of recomputing the whole lineage, and
+    the plan of the job stays small. Lost executors are recovered from the
+    written files rather than by recomputation.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(checkpoint_root(spark) + "/rdd")
+    return df.checkpoint(eager=True)
+
