@@ -254,3 +254,61 @@ def sales_order_conversion(spark: SparkSession, base: str) -> DataFrame:
     converted, _ = conversion_lines(load_orders(spark, base), order_lines(read_table(spark, base, "marketplace_orders")),
                                     read_table(spark, base, "listings"))
     return converted
+
+
+# --------------------------------------------------------------------------
+# Actions on the linked ERP sales order
+# --------------------------------------------------------------------------
+
+REVIEW_STATUSES = ("PartiallyShipped", "InvoiceUnconfirmed", "Unfulfillable")
+KNOWN_STATUSES = ("Pending", "Unshipped", "PartiallyShipped", "Shipped", "InvoiceUnconfirmed", "Canceled",
+                  "Unfulfillable")
+
+
+def _decide(status: Column, erp: Column) -> Column:
+    """(action, ERP state after) for one status change given the ERP state before."""
+    def out(action: str, state) -> Column:
+        return F.struct(F.lit(action).alias("action"), (state if isinstance(state, Column) else F.lit(state))
+                        .alias("state"))
+
+    return (F.when(erp.isNull(), out("skip", erp))
+            .when(~status.isin(*KNOWN_STATUSES) | status.isin(*REVIEW_STATUSES), out("review", erp))
+            .when(status == "Pending", out("skip", erp))
+            .when(status == "Unshipped", F.when(erp == "draft", out("confirm", "confirmed")).otherwise(out("skip", erp)))
+            .when(status == "Shipped", F.when(erp == "draft", out("confirm", "confirmed"))
+                  .when(erp == "confirmed", out("invoice", "invoiced")).otherwise(out("skip", erp)))
+            .when(status == "Canceled", F.when(erp.isin("draft", "confirmed"), out("cancel", "cancelled"))
+                  .when(erp == "cancelled", out("skip", erp)).otherwise(out("review", erp)))
+            .otherwise(out("skip", erp)))
+
+
+def decide_actions(changes: DataFrame, converted_orders: DataFrame) -> DataFrame:
+    """Confirm, invoice, cancel, review or skip per status change of each order.
+
+    Orders that converted into an ERP sales order start as a draft; others
+    have no sales order and every change is skipped. The ERP state is
+    carried through an order's changes in sequence with a JVM-side fold
+    over the order's few changes.
+    """
+    start = converted_orders.select(*ORDER_KEY).distinct().withColumn("erp0", F.lit("draft"))
+    per_order = (changes.groupBy(*ORDER_KEY)
+                 .agg(F.array_sort(F.collect_list(F.struct("seq", "status", "changed_at"))).alias("steps"))
+                 .join(start, ORDER_KEY, "left"))
+    row_t = "struct<seq:int,status:string,erp_before:string,action:string>"
+
+    def step(acc, x):
+        d = _decide(x["status"], acc["erp"])
+        row = F.struct(x["seq"].alias("seq"), x["status"].alias("status"), acc["erp"].alias("erp_before"),
+                       d["action"].alias("action"))
+        return F.struct(d["state"].alias("erp"), F.concat(acc["rows"], F.array(row)).alias("rows"))
+
+    init = F.struct(F.col("erp0").alias("erp"), F.array().cast(f"array<{row_t}>").alias("rows"))
+    walked = per_order.select(*ORDER_KEY, F.explode(F.aggregate("steps", init, step)["rows"]).alias("r"))
+    return walked.select(*ORDER_KEY, "r.seq", "r.status", "r.erp_before", "r.action")
+
+
+def order_actions(spark: SparkSession, base: str) -> DataFrame:
+    """Action on the linked ERP sales order for every real status change."""
+    docs = read_table(spark, base, "marketplace_orders")
+    converted, _ = conversion_lines(load_orders(spark, base), order_lines(docs), read_table(spark, base, "listings"))
+    return decide_actions(status_changes(docs), converted)
