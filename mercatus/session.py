@@ -74,9 +74,17 @@ def checkpointed(df):
     the plan of the job stays small. Lost executors are recovered from the
     written files rather than by recomputation.
     """
+    from pyspark import StorageLevel
+
     spark = df.sparkSession
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(checkpoint_root(spark) + "/rdd")
-    return df.checkpoint(eager=True)
+    # computed once: the checkpoint writer reads the cached rows instead of
+    # recomputing them, and the cache is dropped once the files exist
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
