@@ -217,6 +217,34 @@ def newest_calls(calls: DataFrame, k: int = 10) -> DataFrame:
                          F.substring(F.concat_ws(" ", "operation", msg), 1, 60).alias("summary"))
 
 
+# The ten newest calls per account with their summary line, in DuckDB SQL
+# over the ``api_calls`` table; a test compares it with :func:`newest_calls`.
+NEWEST_CALLS_SQL = """
+SELECT instance_id, CAST(rank AS INTEGER) AS rank, log_id, called_at, summary
+FROM (
+    SELECT instance_id, log_id, called_at,
+           substr(operation || ' ' || CASE WHEN length(trim(coalesce(error_message, ''))) > 0
+                                           THEN error_message ELSE 'ok' END, 1, 60) AS summary,
+           row_number() OVER (PARTITION BY instance_id ORDER BY called_at DESC, log_id DESC) AS rank
+    FROM api_calls
+) AS ranked
+WHERE rank <= 10
+"""
+
+# Requests, errors and throttles per account and operation over the day
+# before 2026-07-01 00:00 UTC, in DuckDB SQL over ``api_calls``.
+DAILY_API_COUNTS_SQL = """
+SELECT instance_id, operation, COUNT(*) AS requests,
+       COUNT(*) FILTER (WHERE status IS NULL OR status >= 400
+                        OR length(trim(coalesce(error_message, ''))) > 0) AS errors,
+       COUNT(*) FILTER (WHERE status = 429) AS throttles_24h,
+       COUNT(*) FILTER (WHERE status = 429 AND called_at >= TIMESTAMPTZ '2026-06-30 23:00:00+00') AS throttles_1h
+FROM api_calls
+WHERE called_at >= TIMESTAMPTZ '2026-06-30 00:00:00+00' AND called_at < TIMESTAMPTZ '2026-07-01 00:00:00+00'
+GROUP BY instance_id, operation
+"""
+
+
 # Weights of the connection score.
 TOKEN_POINTS = {"healthy": 25, "warning": 12}
 AUTH_POINTS = {"healthy": 35, "warning": 17}

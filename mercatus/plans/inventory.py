@@ -49,6 +49,22 @@ def balances(moves: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
             .agg(F.sum("delta").cast(MONEY).alias("on_hand")))
 
 
+# Book stock per account, product and bucket as of 2026-07-01 00:00 UTC, in
+# DuckDB SQL over the ``stock_moves`` table; a test compares it with
+# :func:`balances`.
+BOOK_STOCK_SQL = """
+SELECT instance_id, product_id, bucket, CAST(SUM(delta) AS DECIMAL(18,4)) AS on_hand
+FROM (
+    SELECT instance_id, product_id, to_bucket AS bucket, quantity AS delta
+    FROM stock_moves WHERE state = 'done' AND done_at < TIMESTAMPTZ '2026-07-01 00:00:00+00'
+    UNION ALL
+    SELECT instance_id, product_id, from_bucket AS bucket, -quantity AS delta
+    FROM stock_moves WHERE state = 'done' AND done_at < TIMESTAMPTZ '2026-07-01 00:00:00+00'
+) AS legs
+GROUP BY instance_id, product_id, bucket
+"""
+
+
 # --------------------------------------------------------------------------
 # Snapshots
 # --------------------------------------------------------------------------
