@@ -11,6 +11,8 @@ id) are exploded into one row each, so the join stays an equi-join.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,9 @@ from mercatus.session import checkpointed
 from mercatus.sources.tables import read_table
 
 
+DEFAULT_AS_OF = dt.datetime(2026, 7, 1)
+
+
 def _status(n: Column, linked: str = "linked", none: str = "not_found") -> Column:
     return F.when(n == 1, linked).when(n > 1, "ambiguous").otherwise(none)
 
@@ -109,6 +114,29 @@ def triage(returns: DataFrame, resolution: DataFrame, line_links: DataFrame) ->
                     "disposition_class")
 
 
+def return_rates(orders: DataFrame, lines: DataFrame, returns: DataFrame, as_of=None, days: int = 90) -> DataFrame:
+    """Returns per hundred orders per SKU over the window, with a risk level and the top reason."""
+    ts = F.lit(as_of or DEFAULT_AS_OF).cast("timestamp")
+    start = ts - F.make_dt_interval(days=F.lit(days))
+    o = orders.where((F.col("purchased_at") >= start) & (F.col("purchased_at") < ts)).select("instance_id", "order_id")
+    sold = (lines.join(o, ["instance_id", "order_id"], "left_semi").where(F.length(F.coalesce("sku", F.lit(""))) > 0)
+            .groupBy("instance_id", "sku").agg(F.countDistinct("order_id").alias("orders")))
+    r = (returns.where((F.col("returned_at") >= start) & (F.col("returned_at") < ts))
+         .select("instance_id", strip_text("sku").alias("sku"), F.nullif(strip_text("reason"), F.lit("")).alias("reason"))
+         .where(F.length(F.coalesce("sku", F.lit(""))) > 0))
+    per_reason = r.groupBy("instance_id", "sku", "reason").agg(F.count(F.lit(1)).alias("n"))
+    top = (per_reason.where(F.col("reason").isNotNull()).groupBy("instance_id", "sku")
+           .agg(F.min_by("reason", F.struct(-F.col("n"), F.col("reason"))).alias("top_reason")))
+    counts = per_reason.groupBy("instance_id", "sku").agg(F.sum("n").alias("returns"))
+    j = sold.join(counts, ["instance_id", "sku"], "full").join(top, ["instance_id", "sku"], "left")
+    orders_n, returns_n = F.coalesce("orders", F.lit(0)), F.coalesce("returns", F.lit(0))
+    rate = F.when(orders_n > 0, returns_n.cast("double") / orders_n * 100).otherwise(F.lit(0.0))
+    level = (F.when(rate >= 20, "critical").when(rate >= 10, "high").when(rate >= 5, "medium").otherwise("low"))
+    return j.select("instance_id", "sku", orders_n.cast("bigint").alias("orders"),
+                    returns_n.cast("bigint").alias("returns"), rate.alias("rate"), level.alias("level"),
+                    F.when(returns_n > 0, F.col("top_reason")).alias("top_reason"))
+
+
 # --------------------------------------------------------------------------
 # Jobs over a folder of landed tables
 # --------------------------------------------------------------------------
@@ -145,3 +173,10 @@ def return_triage(spark: SparkSession, base: str) -> DataFrame:
     resolution = R.resolve_products(R._events_for_resolution(rows), rows, read_table(spark, base, "listings"),
                                     read_table(spark, base, "inventory_pages"))
     return triage(R.import_returns(rows), resolution, _return_links(spark, base, rows))
+
+
+def return_risk(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    mo = read_table(spark, base, "marketplace_orders")
+    returns = R.import_returns(read_table(spark, base, "fba_report_rows"))
+    return return_rates(load_orders(spark, base), order_lines(mo), returns, as_of)
+
