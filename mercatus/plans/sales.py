@@ -249,7 +249,7 @@ def forecast_demand(orders: DataFrame, lines: DataFrame, cutoff=DEFAULT_FORECAST
     The forecast is the median weekly quantity of the thirteen weeks before
     the cutoff times the horizon. Demand per SKU is intermittent, and the
     median is the point forecast that minimises absolute error (the WAPE
-    used to judge restocking forecasts); it also ignores one-off spikes.
+    used to score restocking forecasts); it also ignores one-off spikes.
     Only history before the cutoff is used, and the result is deterministic.
     """
     hist = demand(orders, lines, cutoff)
