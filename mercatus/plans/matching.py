@@ -137,6 +137,111 @@ def return_rates(orders: DataFrame, lines: DataFrame, returns: DataFrame, as_of=
                     F.when(returns_n > 0, F.col("top_reason")).alias("top_reason"))
 
 
+# Reimbursement class and the ledger category of the event that causes it.
+COMPATIBLE = {"lost_inventory": "lost", "damaged_inventory": "damaged", "removal": "destroyed", "reversal": "found"}
+WINDOW_DAYS = 45
+
+
+def _same_product() -> Column:
+    """Equal on the first of FNSKU, SKU, ASIN that both sides carry, else on the resolved listing."""
+    def both(a: str) -> Column:
+        return (F.length(F.coalesce(F.col(f"r_{a}"), F.lit(""))) > 0) & (F.length(F.coalesce(F.col(f"e_{a}"), F.lit(""))) > 0)
+
+    return (F.when(both("fnsku"), F.col("r_fnsku") == F.col("e_fnsku"))
+            .when(both("sku"), F.col("r_sku") == F.col("e_sku"))
+            .when(both("asin"), F.col("r_asin") == F.col("e_asin"))
+            .otherwise(F.coalesce(F.col("r_listing") == F.col("e_listing"), F.lit(False))))
+
+
+def _same_quantity() -> Column:
+    return (F.col("r_reported") & F.coalesce(F.abs(F.abs(F.col("r_qty")) - F.abs(F.col("e_qty"))) < F.lit(0.00001),
+                                             F.lit(False)))
+
+
+def match_reimbursements(reimbursements: DataFrame, events: DataFrame, returns: DataFrame, removal_lines: DataFrame,
+                         resolution: DataFrame, originals: DataFrame, found_links: DataFrame) -> DataFrame:
+    """Five-tier evidence cascade per reimbursement: matched, ambiguous or unmatched, with tier and target.
+
+    Each tier is an equi-join on the account and an identifier, with the
+    product, quantity or date tests as residual conditions; the first tier
+    with any candidate decides, and several candidates stop the cascade as
+    ambiguous. Reversals (tier 1) follow the found event that reverses the
+    loss their original reimbursement matched, so they are decided after a
+    first pass over tiers 2-5.
+    """
+    lst = resolution.select("kind", "event_key", F.col("listing_id"))
+    compat = F.create_map(*[x for k, v in COMPATIBLE.items() for x in (F.lit(k), F.lit(v))])
+    r = (reimbursements.join(lst.where(F.col("kind") == "reimbursements")
+                             .select(F.col("event_key").alias("reimbursement_key"), "listing_id"), "reimbursement_key",
+                             "left")
+         .select("reimbursement_key", F.col("instance_id").alias("r_instance"), "class", "case_id", "order_id",
+                 "reimbursement_id", "approved_at",
+                 strip_text("sku").alias("r_sku"), strip_text("fnsku").alias("r_fnsku"),
+                 strip_text("asin").alias("r_asin"), F.col("listing_id").alias("r_listing"),
+                 F.col("quantity_total").alias("r_qty"),
+                 (F.col("total_text").isNotNull() & ~F.array_contains("issues", "total_mismatch")).alias("r_reported"),
+                 compat[F.col("class")].alias("r_category")))
+    ev = (events.join(lst.where(F.col("kind") == "ledger").select("event_key", "listing_id"), "event_key", "left")
+          .select("event_key", F.col("instance_id").alias("e_instance"), "category", "reference_id", "event_at",
+                  strip_text("sku").alias("e_sku"), strip_text("fnsku").alias("e_fnsku"),
+                  strip_text("asin").alias("e_asin"), F.col("listing_id").alias("e_listing"),
+                  F.col("quantity").alias("e_qty")))
+    ids = F.array_distinct(F.array_compact(F.array("case_id", "reimbursement_id", "order_id")))
+    r_ids = r.withColumn("ident", F.explode(ids))
+    t2 = (r_ids.join(ev, (F.col("r_instance") == F.col("e_instance")) & (F.col("ident") == F.col("reference_id"))
+                     & (F.col("r_category") == F.col("category")))
+          .where(_same_product()).select("reimbursement_key", F.lit(2).alias("tier"),
+                                         F.col("event_key").alias("target")))
+    ret = returns.select(F.col("return_key").alias("target"), F.col("instance_id").alias("e_instance"),
+                         F.col("order_id").alias("e_order"), strip_text("sku").alias("e_sku"),
+                         strip_text("fnsku").alias("e_fnsku"), strip_text("asin").alias("e_asin"),
+                         F.lit(None).cast("long").alias("e_listing"), F.col("quantity").alias("e_qty"))
+    t3 = (r.where(F.col("class") == "customer_return")
+          .join(ret, (F.col("r_instance") == F.col("e_instance")) & (F.col("order_id") == F.col("e_order")))
+          .where(_same_product() & _same_quantity()).select("reimbursement_key", F.lit(3).alias("tier"), "target"))
+    rem = removal_lines.select(F.col("instance_id").alias("e_instance"), F.col("removal_id").alias("e_removal"),
+                               strip_text("sku").alias("e_sku"), strip_text("fnsku").alias("e_fnsku"))
+    rem_ids = r.where(F.col("class") == "removal").withColumn(
+        "ident", F.explode(F.array_distinct(F.array_compact(F.array("case_id", "order_id")))))
+    shares = (F.coalesce((F.length("r_fnsku") > 0) & (F.col("r_fnsku") == F.col("e_fnsku")), F.lit(False))
+              | F.coalesce((F.length("r_sku") > 0) & (F.col("r_sku") == F.col("e_sku")), F.lit(False)))
+    t4 = (rem_ids.join(rem, (F.col("r_instance") == F.col("e_instance")) & (F.col("ident") == F.col("e_removal")))
+          .where(shares).select("reimbursement_key", F.lit(4).alias("tier"), F.col("e_removal").alias("target")))
+    best_id = F.coalesce(F.nullif("r_fnsku", F.lit("")), F.nullif("r_sku", F.lit("")), F.nullif("r_asin", F.lit("")))
+    ev_ids = ev.select("*", F.explode(F.array_distinct(F.array_compact(F.array(
+        F.nullif("e_fnsku", F.lit("")), F.nullif("e_sku", F.lit("")), F.nullif("e_asin", F.lit("")))))).alias("e_id"))
+    near = F.abs(F.datediff(F.to_date("approved_at"), F.to_date("event_at"))) <= WINDOW_DAYS
+    t5 = (r.withColumn("r_id", best_id)
+          .join(ev_ids, (F.col("r_instance") == F.col("e_instance")) & (F.col("r_id") == F.col("e_id"))
+                & (F.col("r_category") == F.col("category")))
+          .where(near & _same_product() & _same_quantity())
+          .select("reimbursement_key", F.lit(5).alias("tier"), F.col("event_key").alias("target")))
+
+    def decide(cands: DataFrame) -> DataFrame:
+        per_tier = cands.groupBy("reimbursement_key", "tier").agg(F.countDistinct("target").alias("n"),
+                                                                  F.min("target").alias("target"))
+        return per_tier.groupBy("reimbursement_key").agg(
+            F.min_by(F.struct("tier", "n", "target"), "tier").alias("d")).select(
+            "reimbursement_key", F.col("d.tier").alias("tier"), F.col("d.n").alias("n"), F.col("d.target").alias("target"))
+
+    first = decide(t2.unionByName(t3).unionByName(t4).unionByName(t5))
+    matched_loss = first.where(F.col("n") == 1).select(F.col("reimbursement_key").alias("original_key"),
+                                                       F.col("target").alias("lost_event_key"))
+    rev = (originals.where(F.col("link_status") == "linked").select("reimbursement_key", "original_key")
+           .join(matched_loss, "original_key")
+           .join(found_links.where(F.col("link_status") == "linked").select(F.col("event_key").alias("found_key"),
+                                                                            "lost_event_key"), "lost_event_key"))
+    t1 = (rev.join(r.where(F.col("class") == "reversal"), "reimbursement_key")
+          .join(ev, F.col("found_key") == F.col("event_key"))
+          .where(_same_product() & (~F.col("r_reported") | _same_quantity()))
+          .select("reimbursement_key", F.lit(1).alias("tier"), F.col("event_key").alias("target")))
+    final = decide(t1.unionByName(t2).unionByName(t3).unionByName(t4).unionByName(t5))
+    out = reimbursements.select("reimbursement_key").join(final, "reimbursement_key", "left")
+    state = F.when(F.col("n") == 1, "matched").when(F.col("n") > 1, "ambiguous").otherwise("unmatched")
+    return out.select("reimbursement_key", state.alias("state"), F.col("tier").cast("int").alias("tier"),
+                      F.when(F.col("n") == 1, F.col("target")).alias("target_key"))
+
+
 # --------------------------------------------------------------------------
 # Jobs over a folder of landed tables
 # --------------------------------------------------------------------------
@@ -180,3 +285,18 @@ def return_risk(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFram
     returns = R.import_returns(read_table(spark, base, "fba_report_rows"))
     return return_rates(load_orders(spark, base), order_lines(mo), returns, as_of)
 
+
+def reimbursement_matching(spark: SparkSession, base: str) -> DataFrame:
+    rows = R.canonical_rows(read_table(spark, base, "fba_report_rows"))
+    reimb = checkpointed(R.import_reimbursements(rows, load_orders(spark, base), read_table(spark, base, "listings"),
+                                                 read_table(spark, base, "inventory_pages")))
+    base_r = R.merge_reimbursements(R.reimbursement_rows(rows)).select("reimbursement_key", "sku", "fnsku", "asin",
+                                                                        "total_text")
+    reimb = reimb.join(base_r, "reimbursement_key")
+    events = checkpointed(R.import_ledger_events(rows))
+    resolution = R.resolve_products(R._events_for_resolution(rows), rows, read_table(spark, base, "listings"),
+                                    read_table(spark, base, "inventory_pages"))
+    originals = link_originals(R.merge_reimbursements(R.reimbursement_rows(rows)))
+    return match_reimbursements(reimb, events, R.import_returns(rows), R.merge_removal_lines(R.removal_rows(rows)),
+                                checkpointed(resolution), originals, R.link_found_to_lost(events))
+
