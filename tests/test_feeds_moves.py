@@ -76,3 +76,32 @@ def test_catalog_groups(spark):
          (5, 1, "e", None)], "listing_id long, instance_id long, sku string, product_type string")
     got = {r["listing_id"]: r["product_type_group"] for r in C.categorize_listings(listings).collect()}
     assert got == {1: "footwear", 2: "electronics", 3: "electronics", 4: "general", 5: "general"}
+
+
+def test_reimbursement_cascade_tiers_and_ambiguity(spark):
+    reimb = spark.createDataFrame([
+        ("k1", 1, "lost_inventory", None, None, "R1", T0, "A", "X1", None, Decimal("2"), "2", []),
+        ("k2", 1, "lost_inventory", None, None, "R2", T0, "B", "X2", None, Decimal("1"), "1", []),
+        ("k3", 1, "customer_return", None, "O1", "R3", T0, "C", None, None, Decimal("1"), "1", []),
+        ("k4", 1, "other", None, None, "R4", T0, "D", None, None, Decimal("1"), "1", [])],
+        "reimbursement_key string, instance_id long, class string, case_id string, order_id string,"
+        " reimbursement_id string, approved_at timestamp, sku string, fnsku string, asin string,"
+        " quantity_total decimal(18,4), total_text string, issues array<string>")
+    events = spark.createDataFrame([
+        ("e1", 1, "lost", "R1", T0 - dt.timedelta(days=3), "A", "X1", None, Decimal("-2")),
+        ("e2", 1, "lost", "9", T0 - dt.timedelta(days=10), "B", "X2", None, Decimal("-1")),
+        ("e3", 1, "lost", "8", T0 - dt.timedelta(days=20), "B", "X2", None, Decimal("-1")),
+        ("e4", 1, "lost", "7", T0 - dt.timedelta(days=90), "B", "X2", None, Decimal("-1"))],
+        "event_key string, instance_id long, category string, reference_id string, event_at timestamp,"
+        " sku string, fnsku string, asin string, quantity decimal(18,4)")
+    returns = spark.createDataFrame([("r1", 1, "O1", "C", None, None, Decimal("1"))],
+                                    "return_key string, instance_id long, order_id string, sku string, fnsku string,"
+                                    " asin string, quantity decimal(18,4)")
+    removals = spark.createDataFrame([], "instance_id long, removal_id string, sku string, fnsku string")
+    resolution = spark.createDataFrame([], "kind string, event_key string, listing_id long")
+    originals = spark.createDataFrame([], "reimbursement_key string, link_status string, original_key string")
+    found = spark.createDataFrame([], "event_key string, link_status string, lost_event_key string")
+    got = {r["reimbursement_key"]: (r["state"], r["tier"], r["target_key"]) for r in
+           M.match_reimbursements(reimb, events, returns, removals, resolution, originals, found).collect()}
+    assert got == {"k1": ("matched", 2, "e1"), "k2": ("ambiguous", 5, None), "k3": ("matched", 3, "r1"),
+                   "k4": ("unmatched", None, None)}
