@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from mercatus.functions.text import strip_text
 from mercatus.plans.inventory import balances
-from mercatus.sources.tables import read_table
+from mercatus.sources.tables import read_table, write_version
 
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1)
 MAX_IMAGES = 9
@@ -84,10 +84,10 @@ def listing_documents(listings: DataFrame, products: DataFrame) -> DataFrame:
     return df.select("instance_id", "message_id", "sku", F.to_json(doc).alias("document"))
 
 
-def write_feed_files(messages: DataFrame, path: str) -> None:
-    """One JSON-lines file set per seller account, replaced as a whole on rerun."""
-    (messages.repartition("instance_id").sortWithinPartitions("message_id").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("instance_id").json(path))
+def write_feed_files(messages: DataFrame, path: str, version: str) -> str:
+    """One JSON-lines file set per seller account, as a new version of ``path``."""
+    ordered = messages.repartition("instance_id").sortWithinPartitions("message_id")
+    return write_version(ordered, path, version, "instance_id", fmt="json")
 
 
 # --------------------------------------------------------------------------

@@ -28,7 +28,7 @@ from mercatus.functions.money import round_money
 from mercatus.functions.text import clean_text, strip_text
 from mercatus.functions.timestamps import parse_utc_timestamp, with_timestamp
 from mercatus.operators.keys import spread_null_key
-from mercatus.sources.tables import read_table
+from mercatus.sources.tables import read_table, write_version
 
 ROW_KEY = ["file", "row_no"]
 SETTLEMENT_KEY = ["instance_id", "settlement_id"]
@@ -442,15 +442,14 @@ def scope_lines(lines: DataFrame, instances: DataFrame, instance_ids=(), company
 # Sinks
 # --------------------------------------------------------------------------
 
-def write_partitioned(df: DataFrame, path: str, partition_by: str = "instance_id") -> None:
-    """Write a result partitioned by seller account.
+def write_partitioned(df: DataFrame, path: str, version: str, partition_by: str = "instance_id") -> str:
+    """Write a result partitioned by seller account as version ``version`` of ``path``.
 
-    Dynamic partition overwrite replaces exactly the partitions present in
-    ``df``: rerunning a batch or resuming after a stop rewrites the same
-    rows instead of appending a second copy.
+    A rerun or a resumed job with the same version finds the committed
+    folder and writes nothing, so no line is written twice; nothing is
+    overwritten.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(partition_by).parquet(path))
+    return write_version(df, path, version, partition_by)
 
 
 # --------------------------------------------------------------------------

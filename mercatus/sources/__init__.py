@@ -1,5 +1,5 @@
 """Readers for landed tables and writers for job results."""
 
-from mercatus.sources.tables import read_table
+from mercatus.sources.tables import read_latest_version, read_table, write_version
 
-__all__ = ["read_table"]
+__all__ = ["read_latest_version", "read_table", "write_version"]
