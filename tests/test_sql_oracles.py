@@ -9,6 +9,7 @@ import pytest
 
 from mercatus.plans import apilog as A
 from mercatus.plans import inventory as INV
+from mercatus.plans import payouts as P
 
 
 def _duck(base, sql, tables):
@@ -53,3 +54,9 @@ def test_newest_calls_match_sql(spark, base):
 def test_daily_api_counts_match_sql(spark, base):
     cols, rows = _duck(base, A.DAILY_API_COUNTS_SQL, ["api_calls"])
     _compare(A.api_metrics(spark, base).select(*cols), cols, rows)
+
+
+def test_receipt_legs_match_sql(spark, base):
+    cols, rows = _duck(base, P.RECEIPT_LEGS_SQL, ["payouts"])
+    _compare(P.payout_journal(spark, base), cols, rows)
+
