@@ -420,6 +420,29 @@ def return_packages(rows: DataFrame, listings: DataFrame) -> DataFrame:
 # Feedback, tax invoices, fulfilled shipments
 # --------------------------------------------------------------------------
 
+# Ratings per feedback file and seller account, in DuckDB SQL over the
+# ``fba_report_rows`` table; a test compares it with :func:`ratings`.
+FEEDBACK_RATINGS_SQL = """
+WITH rows AS (
+    SELECT DISTINCT ON (file, row_no) instance_id, file, row_no,
+           trim(list_filter(map_entries(cells),
+                            lambda e: replace(replace(replace(lower(e.key), ' ', ''), '-', ''), '_', '') = 'rating'
+                                      AND length(trim(e.value)) > 0)[1].value) AS rating
+    FROM fba_report_rows
+    WHERE report_type = 'feedback'
+), typed AS (
+    SELECT instance_id, file,
+           CASE WHEN regexp_full_match(rating, '[+-]?[0-9]+') AND TRY_CAST(rating AS BIGINT) > 0
+                THEN TRY_CAST(rating AS BIGINT) END AS rating
+    FROM rows
+)
+SELECT instance_id, file, COUNT(*) AS row_count, COUNT(rating) AS rating_count,
+       COALESCE(AVG(rating), 0.0) AS mean_rating
+FROM typed
+GROUP BY instance_id, file
+"""
+
+
 def ratings(rows: DataFrame) -> DataFrame:
     r = report_rows(rows, "feedback")
     rating = F.when(cell("rating").rlike(r"^[+-]?\d+$"), cell("rating").try_cast("bigint"))

@@ -10,6 +10,7 @@ import pytest
 from mercatus.plans import apilog as A
 from mercatus.plans import inventory as INV
 from mercatus.plans import payouts as P
+from mercatus.plans import reports as R
 
 
 def _duck(base, sql, tables):
@@ -60,3 +61,8 @@ def test_receipt_legs_match_sql(spark, base):
     cols, rows = _duck(base, P.RECEIPT_LEGS_SQL, ["payouts"])
     _compare(P.payout_journal(spark, base), cols, rows)
 
+
+def test_feedback_ratings_match_sql(spark, base):
+    cols, rows = _duck(base, R.FEEDBACK_RATINGS_SQL, ["fba_report_rows"])
+    _compare(R.rating_summary(spark, base), cols, rows)
+
