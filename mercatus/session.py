@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC everywhere (timestamps in the data are
 # UTC instants) and adaptive execution so that skewed keys and small
@@ -88,3 +89,14 @@ def checkpointed(df):
     finally:
         cached.unpersist()
 
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table under ``spark.checkpoint.dir`` and read it back.
+
+    Several branches of a job then share the rows without computing them
+    again, numbered rows keep their numbers, and a lost executor costs only a
+    reread. The folder is new in every run.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
