@@ -203,4 +203,4 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark passage, with all their columns."""
     keyed = docs.select(document_key(docs).alias("doc_id"), "text")
     hits = benchmark_hits(keyed, benchmark).where("contaminated").select(F.col("doc_id").alias("hit_key"))
-    return docs.join(hits, document_key(docs) == F.col("hit_key"), "left_anti")
+    return docs.join(hits, document_key(docs) == hits["hit_key"], "left_anti")

@@ -142,4 +142,4 @@ def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
 def kept_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that importance resampling keeps, with all their columns."""
     kept = resample(docs, good_documents(labels)).where("kept").select(F.col("key").alias("kept_key")).distinct()
-    return docs.join(kept, document_key(docs) == F.col("kept_key"), "left_semi")
+    return docs.join(kept, document_key(docs) == kept["kept_key"], "left_semi")

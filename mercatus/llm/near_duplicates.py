@@ -173,8 +173,9 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id, and one of its rows if it has several."""
-    numbered = stored(docs.withColumn("doc_row", F.monotonically_increasing_id()), "documents")
-    member = F.struct(numbered["doc_id"], "doc_row").alias("doc_id")
-    prints = stored(fingerprints(numbered.select(member, "text")), "simhashes")
-    first = near_duplicate_groups(prints).select(F.col("component_id.doc_row").alias("doc_row")).distinct()
-    return numbered.join(first, "doc_row", "left_semi").select(docs.columns)
+    numbered = stored(docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("record"),
+                                  F.monotonically_increasing_id().alias("row")), "documents")
+    members = numbered.select(F.struct("record.doc_id", "row").alias("doc_id"), "record.text")
+    first = near_duplicate_groups(stored(fingerprints(members), "simhashes"))
+    first = first.select(F.col("component_id.row").alias("row")).distinct()
+    return numbered.join(first, "row", "left_semi").select("record.*")

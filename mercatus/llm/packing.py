@@ -125,13 +125,14 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Give every piece a sequence_id and its offset there; offsets leave no gaps."""
     spark = pieces.sparkSession
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # capacity rows at most
-    slots = spark.createDataFrame(plan_slots(counts, capacity),
-                                  "length long, from_rank long, to_rank long, sequence long, each long, base long")
+    names = ["length", "from_rank", "to_rank", "sequence", "each", "base"]
+    plan = np.array(plan_slots(counts, capacity), np.int64).reshape(-1, len(names))
+    slots = spark.createDataFrame(pa.table(dict(zip(names, plan.T))))
     nth = F.col("rank") - F.col("from_rank")
     return (ranked(pieces).join(F.broadcast(slots), "length").where("rank >= from_rank AND rank < to_rank")
             .withColumn("sequence_id", F.col("sequence") + F.floor(nth / F.col("each")))
             .withColumn("offset", F.col("base") + nth % F.col("each") * F.col("length"))
-            .drop("rank", "from_rank", "to_rank", "sequence", "each", "base"))
+            .drop("rank", *names[1:]))
 
 
 def pack_documents(docs: DataFrame, tokenizers: str | None = None, with_ids: bool = False) -> DataFrame:
