@@ -10,10 +10,14 @@ credential's name, and plain words.
 
 from __future__ import annotations
 
+import base64
+import os
+
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercatus.llm.storage import document_key, read_table
@@ -31,9 +35,9 @@ LIKELY = 0.5
 # labelled findings of each kind that the forest is fitted on, chosen by a hash
 SAMPLE = 10_000
 SEED = 42
-# a dictionary word occurs in the text outside candidates; shorter runs of letters don't count
+# shorter runs of letters don't count as dictionary words
 WORD_LENGTH = 4
-HASHED = 128
+HASHED = 32
 TREES = 20
 DEPTH = 6
 REPLACEMENT = "[secret]"
@@ -51,10 +55,107 @@ def findings(docs: DataFrame) -> DataFrame:
                    F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("found")))
     # the end of each candidate, summed up from the parts before it
     ends = F.aggregate(F.arrays_zip("parts", "found"), F.array().cast("array<int>"), lambda done, x: F.concat(
-        done, F.array(F.coalesce(F.element_at(done, F.lit(-1)) if False else F.get(done, F.size(done) - 1), F.lit(0))
+        done, F.array(F.coalesce(F.get(done, F.size(done) - 1), F.lit(0))
                       + F.length(x["parts"]) + F.coalesce(F.length(x["found"]), F.lit(0)))))
     around = F.transform("found", lambda candidate, i: F.struct(
         i.alias("nth"), candidate.alias("candidate"), F.right(F.get("parts", i), F.lit(AROUND)).alias("before"),
         F.left(F.get("parts", i + 1), F.lit(AROUND)).alias("after"),
         (F.get("ends", i) - F.length(candidate)).alias("start")))
     return cut.withColumn("ends", ends).select("doc_id", "key", "path", F.inline(around))
+
+
+def dictionary(spark: SparkSession, tokenizers: str | None = None) -> DataFrame:
+    """Words of a public vocabulary as (word): its pieces of four or more letters, in lower case."""
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(path, "rb") as lines:
+        pieces = {base64.b64decode(line.split()[0]).strip().lower() for line in lines}
+    words = sorted(p.decode() for p in pieces if len(p) >= WORD_LENGTH and p.isalpha())
+    return spark.createDataFrame(pa.table({"word": words}))
+
+
+def with_features(found: DataFrame, words: DataFrame) -> DataFrame:
+    """Add what the forest looks at to findings, which need a unique ``finding`` number."""
+    candidate = F.col("candidate")
+    kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace(candidate, "[a-z]", "a"), "[A-Z]", "A"), "[0-9]", "0")
+    changes = F.length(F.regexp_replace(kinds, r"(.)\1+", "$1")) - 1
+    runs = F.regexp_extract_all(candidate, F.lit(f"[A-Za-z][a-z]{{{WORD_LENGTH - 1},}}"), F.lit(0))
+    known = (found.select("finding", F.explode(runs).alias("run")).join(words, F.lower("run") == F.col("word"))
+             .groupBy("finding").agg(F.sum(F.length("run")).alias("covered")))
+    name = lambda text: F.lower(F.regexp_extract(text, NAME, 1))
+    return (found.join(known, "finding", "left")
+            .withColumn("length", F.length(candidate).cast("double"))
+            .withColumn("changes", (changes / F.length(candidate)).cast("double"))
+            .withColumn("digits", F.length(F.regexp_replace(candidate, "[^0-9]", "")) / F.length(candidate))
+            .withColumn("coverage", F.coalesce(F.col("covered") / F.length(candidate), F.lit(0.0)))
+            .withColumn("word_before", name(F.col("before")))
+            .withColumn("word_after", F.lower(F.regexp_extract("after", r"^[^\pL_]*([\pL_]+)", 1)))
+            .drop("covered"))
+
+
+def self_evident(found: DataFrame) -> DataFrame:
+    """Findings with ``label`` 1 for issuers' formats and named credentials, 0 for plain words, else null."""
+    candidate = F.col("candidate")
+    plain = candidate.rlike(PLAIN)
+    return found.withColumn("label", F.when(candidate.rlike(ISSUED), 1.0)
+                            .when(F.col("before").rlike(NAMED) & ~plain, 1.0).when(plain, 0.0))
+
+
+def fit_forest(labelled: DataFrame) -> PipelineModel | None:
+    """Random forest over labelled findings with features, or None if they are all of one kind.
+
+    At most ``SAMPLE`` findings of each kind are used.
+    """
+    chosen = None
+    for label in (0.0, 1.0):
+        part = labelled.where(F.col("label") == label).orderBy(F.xxhash64("finding", F.lit(SEED))).limit(SAMPLE)
+        chosen = part if chosen is None else chosen.union(part)
+    chosen = stored(chosen, "labelled-findings")
+    if chosen.select("label").distinct().count() < 2:
+        return None
+    hasher = FeatureHasher(inputCols=["path", "word_before", "word_after"], outputCol="names", numFeatures=HASHED)
+    columns = VectorAssembler(inputCols=["length", "changes", "digits", "coverage", "names"], outputCol="features")
+    forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=SEED)
+    return Pipeline(stages=[hasher, columns, forest]).fit(chosen)
+
+
+def judged_findings(docs: DataFrame, words: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
+    """Every candidate with ``probability``, its chance to be a secret.
+
+    ``labelled`` are findings with features and a label of 0 or 1; by default
+    the self-evident ones of ``docs``. If they are all of one kind, nothing can
+    be learned and labels decide: unlabelled candidates count as secrets. Null
+    and empty texts have no candidates. Rows that repeat an id and text repeat
+    their findings. Only doc_id, text and source are read.
+    """
+    found = stored(findings(docs).withColumn("finding", F.monotonically_increasing_id()), "findings")
+    found = stored(self_evident(with_features(found, words)), "findings-with-features")
+    forest = fit_forest(found if labelled is None else labelled)
+    if forest is None:
+        return found.withColumn("probability", F.coalesce("label", F.lit(1.0)))
+    from pyspark.ml.functions import vector_to_array
+
+    return (forest.transform(found).withColumn("probability", vector_to_array("probability")[1])
+            .drop("names", "features", "rawPrediction", "prediction"))
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every secret found in ``documents``: where it stands and how sure that is; of itself only a digest."""
+    found = judged_findings(read_table(spark, folder, "documents"), dictionary(spark))
+    return (found.where(F.col("probability") >= LIKELY)
+            .select("doc_id", "nth", "start", F.length("candidate").alias("length"),
+                    F.sha2("candidate", 256).alias("secret_sha256"), "word_before", "probability"))
+
+
+def without_secrets(docs: DataFrame) -> DataFrame:
+    """All documents with their columns; secrets in the text are replaced and n_chars counts what is there then."""
+    found = judged_findings(docs, dictionary(docs.sparkSession)).where(F.col("probability") >= LIKELY)
+    hits = found.groupBy(F.col("key").alias("hit_key")).agg(F.collect_set("nth").alias("hit_nth"))
+    parts = F.split(docs["text"], CANDIDATE, -1)
+    kept = F.regexp_extract_all(docs["text"], F.lit(CANDIDATE), F.lit(0))
+    hidden = F.transform(kept, lambda c, i: F.when(F.array_contains(hits["hit_nth"], i), REPLACEMENT).otherwise(c))
+    clean = F.array_join(F.transform(F.arrays_zip(parts.alias("part"), hidden.alias("found")), lambda x: F.concat(
+        x["part"], F.coalesce(x["found"], F.lit("")))), "")
+    text = F.when(hits["hit_key"].isNotNull(), clean).otherwise(docs["text"])
+    joined = docs.join(hits, document_key(docs) == hits["hit_key"], "left")
+    columns = {"text": text, "n_chars": F.when(hits["hit_key"].isNotNull(), F.length(text)).otherwise(docs["n_chars"])}
+    return joined.select(*[columns.get(c, docs[c]).alias(c) for c in docs.columns])
