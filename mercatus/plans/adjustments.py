@@ -28,7 +28,7 @@ from mercatus.plans import reports as R
 from mercatus.plans.inventory import balances
 from mercatus.sources.tables import read_table
 
-DEFAULT_AS_OF = dt.datetime(2026, 7, 1)
+DEFAULT_AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 
 # Ledger category and the bucket route of its move.
 ROUTES = {

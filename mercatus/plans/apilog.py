@@ -24,7 +24,7 @@ from pyspark.sql.types import StringType
 from mercatus.functions.text import strip_text
 from mercatus.sources.tables import read_table
 
-DEFAULT_AS_OF = dt.datetime(2026, 7, 1)
+DEFAULT_AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 
 # Words that mark a header, JSON key or text as carrying a credential.
 SECRET_WORDS = ("token", "secret", "password", "authorization", "signature", "aws_access_key")
@@ -191,21 +191,30 @@ def incidents(typed: DataFrame, classified: DataFrame) -> DataFrame:
     hour up to the call. Authorization is healthy when the latest call at or
     before it with a 2xx, 401 or 403 status was 2xx.
     """
-    svc = classified.where(F.col("category") == "marketplace_service").select(
-        "log_id", "instance_id", "called_at", "operation")
-    secs = F.unix_seconds("called_at")
-    hour = Window.partitionBy("instance_id").orderBy(secs).rangeBetween(-3600, 0)
-    svc = svc.withColumn("distinct_ops", F.size(F.collect_set("operation").over(hour)).cast("bigint"))
-    relevant = (F.col("status").between(200, 299)) | F.col("status").isin(401, 403)
-    upto = Window.partitionBy("instance_id").orderBy(secs).rangeBetween(Window.unboundedPreceding, 0)
-    order = F.when(relevant, F.struct("called_at", "log_id"))
-    auth = typed.select(
-        "log_id", "instance_id",
-        F.max_by(F.when(relevant, F.col("status").between(200, 299)), order).over(upto).alias("latest_ok"))
-    out = svc.join(auth.select("log_id", "latest_ok"), "log_id")
+    hour = F.lit(3_600_000_000)
+    at = F.unix_micros("called_at")
+    # each error is also shown to the next hour's bucket, so that no window spans a whole account
+    service = classified.where(F.col("category") == "marketplace_service").select(
+        "log_id", "instance_id", "called_at", "operation", at.alias("at"), F.floor(at / hour).alias("own"))
+    within = Window.partitionBy("instance_id", "bucket").orderBy("at").rangeBetween(-3_600_000_000, 0)
+    service = (service.withColumn("bucket", F.explode(F.array("own", F.col("own") + 1)))
+               .withColumn("distinct_ops", F.size(F.collect_set("operation").over(within)).cast("bigint"))
+               .where("bucket = own"))
+    # the latest decisive call: within the hour if there is one, else from the hours before
+    ok = F.col("status").between(200, 299)
+    decisive = F.when(ok | F.col("status").isin(401, 403), F.struct(at.alias("at"), "log_id", ok.alias("ok")))
+    marked = typed.select("log_id", "instance_id", at.alias("at"), F.floor(at / hour).alias("own"),
+                          decisive.alias("decisive"))
+    earlier = Window.partitionBy("instance_id").orderBy("own").rowsBetween(Window.unboundedPreceding, -1)
+    hours = (marked.groupBy("instance_id", "own").agg(F.max("decisive").alias("newest"))
+             .select("instance_id", "own", F.max("newest").over(earlier).alias("before")))
+    upto = Window.partitionBy("instance_id", "own").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
+    authorized = (marked.withColumn("newest", F.max("decisive").over(upto)).join(hours, ["instance_id", "own"])
+                  .select("log_id", F.coalesce("newest", "before")["ok"].alias("latest_ok")))
     healthy = F.coalesce("latest_ok", F.lit(True))
-    return out.select("log_id", "instance_id", "called_at", "distinct_ops", healthy.alias("auth_healthy"),
-                      ((F.col("distinct_ops") >= 2) & healthy).alias("incident"))
+    return service.join(authorized, "log_id").select(
+        "log_id", "instance_id", "called_at", "distinct_ops", healthy.alias("auth_healthy"),
+        ((F.col("distinct_ops") >= 2) & healthy).alias("incident"))
 
 
 def newest_calls(calls: DataFrame, k: int = 10) -> DataFrame:

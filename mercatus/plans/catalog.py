@@ -23,7 +23,7 @@ from mercatus.plans.orders import load_orders, order_lines
 from mercatus.plans.sales import demand
 from mercatus.sources.tables import read_table
 
-DEFAULT_AS_OF = dt.datetime(2026, 7, 1)
+DEFAULT_AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 
 
 def _ts(value) -> Column:

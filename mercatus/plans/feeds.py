@@ -17,7 +17,7 @@ from mercatus.functions.text import strip_text
 from mercatus.plans.inventory import balances
 from mercatus.sources.tables import read_table, write_version
 
-DEFAULT_AS_OF = dt.datetime(2026, 7, 1)
+DEFAULT_AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 MAX_IMAGES = 9
 
 

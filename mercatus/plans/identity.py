@@ -5,12 +5,8 @@ when they appear in the same catalog row, report row or inventory summary.
 A product identity is a connected component, labelled by its smallest
 ``kind:value``.
 
-Components are found by iterated minimum-label propagation over the edge
-list: each round is a join and a grouped ``min`` (both partitioned by
-node), and the labels are checkpointed to the shared checkpoint folder
-every round so lineage stays short. The number of rounds is the longest
-shortest path in any component, which is small for identifier graphs.
-A row contributes at most three edges, so no group ever emits pairs.
+Chains of any length are followed. A row contributes at most three edges, so
+no group ever emits pairs.
 """
 
 from __future__ import annotations
@@ -19,12 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercatus.functions.text import strip_text
+from mercatus.operators import connected_components
 from mercatus.plans.reports import cell, report_rows
-from mercatus.session import checkpoint_root
 from mercatus.sources.tables import read_table
 
-MAX_ROUNDS = 100
-
 
 def _node(kind: str, value: Column) -> Column:
     v = strip_text(value)
@@ -66,29 +60,13 @@ def graph(listings: DataFrame, rows: DataFrame, pages: DataFrame) -> tuple[DataF
     return nodes, edges
 
 
-def _ensure_checkpoint_dir(spark: SparkSession) -> None:
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(checkpoint_root(spark) + "/rdd")
-
-
-def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(instance_id, node, label): the smallest node of each node's connected component."""
-    spark = nodes.sparkSession
-    _ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint()
-    labels = nodes.select("instance_id", "node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("node", "src"), ["instance_id", "src"]).select(
-            "instance_id", F.col("dst").alias("node"), "label")
-        new = (labels.unionByName(offered).groupBy("instance_id", "node").agg(F.min("label").alias("label"))
-               .checkpoint())
-        changed = (new.join(labels.withColumnRenamed("label", "old"), ["instance_id", "node"])
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError("identifier graph did not converge; raise max_rounds")
+    links = edges.select(F.struct("instance_id", F.col("src").alias("node")).alias("a"),
+                         F.struct("instance_id", F.col("dst").alias("node")).alias("b"))
+    linked = connected_components(links).select("node.*", F.col("component.node").alias("label"))
+    return (nodes.join(linked, ["instance_id", "node"], "left")
+            .select("instance_id", "node", F.coalesce("label", "node").alias("label")))
 
 
 def clusters(listings: DataFrame, rows: DataFrame, pages: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 Each feed (settlement rows, order fetches, each report type) carries a
 landing or fetch time. A run selects, per seller account and feed, the rows
 since the stored cursor minus an overlap (late arrivals are picked up
-again; imports are idempotent, so re-reading is harmless), never reaching
-further back than the look-back cap. The cursor advances to the newest
+again; imports are idempotent, so re-reading is harmless). A feed without a
+cursor starts at the look-back cap. The cursor advances to the newest
 selected row unless the slice holds rejected rows, which keep it in place
 until they are resolved.
 """
@@ -20,7 +20,7 @@ from mercatus.functions.amounts import amount_parts
 from mercatus.plans.orders import prepare_documents
 from mercatus.sources.tables import read_table
 
-DEFAULT_AS_OF = dt.datetime(2026, 7, 1)
+DEFAULT_AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 OVERLAP_HOURS = 2
 LOOKBACK_DAYS = 30
 CURSOR_SCHEMA = "instance_id long, feed string, cursor timestamp"
@@ -44,12 +44,12 @@ def slice_feeds(rows: DataFrame, cursors: DataFrame, as_of=DEFAULT_AS_OF, overla
     end = F.lit(as_of).cast("timestamp")
     floor = end - F.make_dt_interval(days=F.lit(lookback_days))
     keys = rows.select("instance_id", "feed").distinct().join(cursors, ["instance_id", "feed"], "left")
-    start: Column = F.greatest(F.coalesce(F.col("cursor") - F.make_dt_interval(hours=F.lit(overlap_hours)), floor),
-                               floor)
+    start: Column = F.coalesce(F.col("cursor") - F.make_dt_interval(hours=F.lit(overlap_hours)), floor)
     keys = keys.withColumn("slice_start", start)
-    # rows older than the look-back cap can never fall in a slice; the bound
-    # reaches the scans as a pushed filter on the landing time
-    recent = rows.where((F.col("at") >= floor) & (F.col("at") < end))
+    # no slice begins before the earliest of all starts; the bound reaches the
+    # scans as a pushed filter on the landing time
+    earliest = keys.agg(F.min("slice_start")).first()[0] or as_of
+    recent = rows.where((F.col("at") >= F.lit(earliest)) & (F.col("at") < end))
     j = keys.join(recent, ["instance_id", "feed"], "left")
     inside = (F.col("at") >= F.col("slice_start")) & (F.col("at") < end)
     agg = j.groupBy("instance_id", "feed", "slice_start", "cursor").agg(

@@ -26,7 +26,7 @@ from mercatus.functions.timestamps import parse_iso_utc
 from mercatus.session import checkpointed
 from mercatus.sources.tables import read_table
 
-DEFAULT_AS_OF = dt.datetime(2026, 7, 1)
+DEFAULT_AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 
 # Marketplace buckets compared by the audit.
 AUDIT_BUCKETS = ("sellable", "reserved", "unsellable", "transit")
@@ -173,7 +173,8 @@ def balances_at_runs(moves: DataFrame, runs: DataFrame) -> DataFrame:
 def audit(pages: DataFrame, listings: DataFrame, products: DataFrame, moves: DataFrame) -> DataFrame:
     """Remote versus book stock per accepted run and SKU, classified."""
     snap = checkpointed(snapshot(pages))
-    runs = checkpointed(snap.select("instance_id", "run_id", "run_at").distinct())
+    # an accepted run may have no summaries at all
+    runs = checkpointed(run_verdicts(pages).where("accepted").select("instance_id", "run_id", "run_at"))
     lst = listings.select("instance_id", strip_text("sku").alias("sku"), "channel")
     afn = lst.where(F.col("channel") == "AFN").select("instance_id", "sku").distinct()
     remote = snap.select(

@@ -24,7 +24,7 @@ from mercatus.session import checkpointed
 from mercatus.sources.tables import read_table
 
 
-DEFAULT_AS_OF = dt.datetime(2026, 7, 1)
+DEFAULT_AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 
 
 def _status(n: Column, linked: str = "linked", none: str = "not_found") -> Column:

@@ -25,7 +25,7 @@ from mercatus.plans.inventory import balances
 from mercatus.session import checkpointed
 from mercatus.sources.tables import read_table
 
-DEFAULT_AS_OF = dt.datetime(2026, 7, 1)
+DEFAULT_AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 
 # Thresholds of the monitoring conditions.
 FAILURE_STREAK_LIMIT = 5

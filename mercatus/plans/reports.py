@@ -226,7 +226,9 @@ def link_found_to_lost(events: DataFrame) -> DataFrame:
         "event_key", "instance_id", "fnsku", "event_at", F.col("quantity").alias("size"), F.lit(1).alias("is_found"))
     lost = events.where(F.col("category") == "lost").select(
         "event_key", "instance_id", "fnsku", "event_at", (-F.col("quantity")).alias("size"), F.lit(0).alias("is_found"))
-    both = found.unionByName(lost).where(F.length(F.coalesce("fnsku", F.lit(""))) > 0)
+    # events without a readable date or quantity can't be matched
+    both = found.unionByName(lost).where((F.length(F.coalesce("fnsku", F.lit(""))) > 0)
+                                         & F.col("event_at").isNotNull() & F.col("size").isNotNull())
     w = (Window.partitionBy("instance_id", "fnsku", "size").orderBy("event_at", "is_found", "event_key")
          .rowsBetween(Window.unboundedPreceding, 0))
     walked = both.select(
@@ -391,9 +393,17 @@ def link_removal_shipments(rows: DataFrame, listings: DataFrame) -> DataFrame:
     lst = (listings.groupBy("instance_id", strip_text("sku").alias("sku"))
            .agg(F.max(F.col("product_id").isNotNull()).alias("mapped")))
     keys = ["instance_id", "removal_id", "line_sku", "line_fnsku", "line_disposition"]
-    full = (per.join(orders, ["instance_id", "removal_id"], "left")
-            .join(dec, keys, "left")
-            .join(shipped_per_line, keys, "left")
+
+    def same_line(other: DataFrame) -> Column:
+        # blank line keys are null and belong to one line all the same
+        same = F.lit(True)
+        for k in keys:
+            same = same & per[k].eqNullSafe(other[k])
+        return same
+
+    full = (per.join(dec, same_line(dec), "left").join(shipped_per_line, same_line(shipped_per_line), "left")
+            .select(*[per[c] for c in per.columns], "line_decreased", "line_shipped")
+            .join(orders, ["instance_id", "removal_id"], "left")
             .join(lst, ["instance_id", "sku"], "left"))
     flag = (F.when(F.col("known_order").isNull(), "unknown_order")
             .when(F.coalesce("line_decreased", F.lit(False)), "decreased")

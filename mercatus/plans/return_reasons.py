@@ -24,7 +24,7 @@ from mercatus.functions.text import strip_text
 from mercatus.plans import reports as R
 from mercatus.sources.tables import read_table
 
-DEFAULT_SPLIT = dt.datetime(2026, 1, 1)
+DEFAULT_SPLIT = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 NUM_FEATURES = 1 << 18
 
 

@@ -19,7 +19,7 @@ from mercatus.functions.text import strip_text
 from mercatus.plans.orders import CONFIRMED_STATUSES, load_orders, order_lines
 from mercatus.sources.tables import read_table
 
-DEFAULT_AS_OF = dt.datetime(2026, 7, 1)
+DEFAULT_AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 
 
 def _ts(value) -> Column:
@@ -142,7 +142,7 @@ def best_worst(orders: DataFrame, lines: DataFrame, as_of=DEFAULT_AS_OF, windows
     sku = F.nullif(strip_text("sku"), F.lit(""))
     lw = lines.where(sku.isNotNull()).withColumn("sku", sku).join(
         ow.select("instance_id", "order_id", "window_days"), ["instance_id", "order_id"])
-    units = lw.groupBy("instance_id", "window_days", "sku").agg(F.sum("quantity").alias("units"))
+    units = lw.groupBy("instance_id", "window_days", "sku").agg(F.sum("quantity").alias("units")).where("units > 0")
     picks = units.groupBy("instance_id", "window_days").agg(
         F.min_by(F.struct("sku", "units"), F.struct(-F.col("units"), F.col("sku"))).alias("best"),
         F.min_by(F.struct("sku", "units"), F.struct(F.col("units"), F.col("sku"))).alias("worst"),
@@ -167,29 +167,20 @@ def status_breakdown(orders: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("bigint").alias("orders")))
 
 
-# Groups whose sketch estimate lies below this get an exact count instead.
-EXACT_BELOW = 1000
+# log2 of the distinct values a sketch holds exactly; beyond it the error is about 0.8 %
+BUYER_SKETCH = 14
 
 
-def distinct_buyers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Orders and approximate distinct buyers per account and month.
+def distinct_buyers(orders: DataFrame) -> DataFrame:
+    """Orders and approximate distinct buyers per account and month, from one pass over the orders.
 
-    A HyperLogLog++ sketch per group (relative error ``rsd``) handles large
-    groups cheaply; groups estimated below ``EXACT_BELOW`` buyers are
-    recounted exactly from only their own rows, so small counts are exact.
+    A theta sketch per group counts up to 16,384 buyers exactly.
     """
     buyer = F.nullif(F.lower(strip_text("ship_name")), F.lit(""))
     month = F.to_date(F.date_trunc("month", "purchased_at"))
-    o = orders.select("instance_id", month.alias("month"), buyer.alias("buyer"))
-    sketch = o.groupBy("instance_id", "month").agg(F.count(F.lit(1)).alias("orders"),
-                                                   F.approx_count_distinct("buyer", rsd).alias("approx"))
-    small = sketch.where(F.col("approx") < EXACT_BELOW).select("instance_id", "month")
-    exact = (o.join(small, ["instance_id", "month"], "left_semi").where(F.col("buyer").isNotNull())
-             .groupBy("instance_id", "month").agg(F.countDistinct("buyer").alias("exact")))
-    out = sketch.join(exact, ["instance_id", "month"], "left")
-    buyers = F.when(F.col("approx") < EXACT_BELOW, F.coalesce("exact", F.lit(0))).otherwise(F.col("approx"))
-    return out.select("instance_id", "month", F.col("orders").cast("bigint").alias("orders"),
-                      buyers.cast("bigint").alias("buyers"))
+    sketch = F.theta_sketch_agg(buyer, BUYER_SKETCH)
+    return orders.groupBy("instance_id", month.alias("month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("orders"), F.theta_sketch_estimate(sketch).cast("bigint").alias("buyers"))
 
 
 def demand(orders: DataFrame, lines: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -238,7 +229,7 @@ def economics(listings: DataFrame, products: DataFrame, units: DataFrame, referr
                      tier.alias("tier"))
 
 
-DEFAULT_FORECAST_CUTOFF = dt.datetime(2026, 6, 3)
+DEFAULT_FORECAST_CUTOFF = dt.datetime(2026, 6, 3, tzinfo=dt.timezone.utc)
 HISTORY_WEEKS = 13
 
 
