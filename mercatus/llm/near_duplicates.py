@@ -22,7 +22,8 @@ from mercatus.session import stored
 SHINGLE = 4
 DISTANCE = 4
 SEED = 42
-BATCH_BYTES = 4 << 20
+# small enough for the arrays of a slice to stay in the processor's cache
+BATCH_BYTES = 1 << 19
 # up to this many entries under one key are compared pair by pair in one sweep
 SMALL_GROUP = 16
 

@@ -23,7 +23,8 @@ LENGTH = 200
 GRAM = 64
 # snippets under pieces that occur once are left out with the help of a bitmap of this many bits (8 MB)
 FILTER_BITS = 26
-BATCH_BYTES = 2 << 20
+# small enough for the arrays of a slice to stay in the processor's cache
+BATCH_BYTES = 1 << 19
 SHARD_BYTES = 2 << 20
 PLACE_BITS = 24
 
