@@ -394,15 +394,15 @@ def link_removal_shipments(rows: DataFrame, listings: DataFrame) -> DataFrame:
            .agg(F.max(F.col("product_id").isNotNull()).alias("mapped")))
     keys = ["instance_id", "removal_id", "line_sku", "line_fnsku", "line_disposition"]
 
-    def same_line(other: DataFrame) -> Column:
+    def with_line(left: DataFrame, right: DataFrame) -> DataFrame:
         # blank line keys are null and belong to one line all the same
+        right = right.withColumnsRenamed({k: f"of_{k}" for k in keys})
         same = F.lit(True)
         for k in keys:
-            same = same & per[k].eqNullSafe(other[k])
-        return same
+            same = same & F.col(k).eqNullSafe(F.col(f"of_{k}"))
+        return left.join(right, same, "left").drop(*[f"of_{k}" for k in keys])
 
-    full = (per.join(dec, same_line(dec), "left").join(shipped_per_line, same_line(shipped_per_line), "left")
-            .select(*[per[c] for c in per.columns], "line_decreased", "line_shipped")
+    full = (with_line(with_line(per, dec), shipped_per_line)
             .join(orders, ["instance_id", "removal_id"], "left")
             .join(lst, ["instance_id", "sku"], "left"))
     flag = (F.when(F.col("known_order").isNull(), "unknown_order")

@@ -62,3 +62,15 @@ def test_skus_without_units_are_not_the_worst_seller(spark):
 def test_default_instants_name_their_zone():
     for module in (apilog, inventory, sales):
         assert module.DEFAULT_AS_OF == dt.datetime(2026, 7, 1, tzinfo=UTC)
+
+
+def test_removal_lines_with_blank_keys_keep_their_flags(spark):
+    at = dt.datetime(2026, 2, 1, tzinfo=UTC)
+    line = {"order-id": "R1", "sku": "A", "disposition": "Sellable", "order-type": "Return", "requested-quantity": "5"}
+    ship = {"order-id": "R1", "sku": "A", "disposition": "Sellable", "shipped-quantity": "9", "carrier": "c",
+            "tracking-number": "t", "removal-order-type": "Return", "shipment-date": "2026-02-01T00:00:00Z"}
+    rows = spark.createDataFrame([("removal_orders", 1, "a", 2, at, line), ("removal_shipments", 1, "b", 2, at, ship)],
+                                 "report_type string, instance_id long, file string, row_no int, landed_at timestamp, "
+                                 "cells map<string,string>")
+    listings = spark.createDataFrame([(1, "A", 10)], "instance_id long, sku string, product_id long")
+    assert [r.flag for r in reports.link_removal_shipments(rows, listings).collect()] == ["above_requested"]
