@@ -74,8 +74,11 @@ def test_catalog_groups(spark):
     listings = spark.createDataFrame(
         [(1, 1, "a", "Running Shoes"), (2, 1, "b", "phone-case"), (3, 1, "c", "tv"), (4, 1, "d", "widget"),
          (5, 1, "e", None)], "listing_id long, instance_id long, sku string, product_type string")
-    got = {r["listing_id"]: r["product_type_group"] for r in C.categorize_listings(listings).collect()}
-    assert got == {1: "footwear", 2: "electronics", 3: "electronics", 4: "general", 5: "general"}
+    groups = {"feet": ["SHOES"], "calls": ["PHONE_CASE_LEATHER", "PHONE"], "screens": ["TV", "PHONE_CASE"]}
+    got = {r["listing_id"]: r["product_type_group"] for r in C.categorize_listings(listings, groups).collect()}
+    assert got == {1: "feet", 2: "calls", 3: "screens", 4: "general", 5: "general"}
+    defaults = {r["listing_id"]: r["product_type_group"] for r in C.categorize_listings(listings).collect()}
+    assert defaults == {1: "footwear", 2: "general", 3: "general", 4: "general", 5: "general"}
 
 
 def test_reimbursement_cascade_tiers_and_ambiguity(spark):
