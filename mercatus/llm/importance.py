@@ -1,14 +1,18 @@
 """Documents chosen by importance resampling.
 
-Words and word pairs are hashed into buckets. Two models give each bucket's
-share in the target texts (those labelled good) and in all raw text. A
-document's weight is the mean log ratio of the two over its n-grams. Documents
+Words, cut to their first bytes so that inflected forms meet, and pairs of whole
+words are hashed into buckets. Two models give each bucket's share in the target texts
+(those labelled good) and in all raw text. A document's weight is the mean log
+ratio of the two over its n-grams, in which words that the target avoids count
+more: a few insults decide about a long text that is otherwise good. Documents
 are drawn without replacement by the Gumbel top-k rule: noise is added to every
 weight and the k largest sums are kept.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +22,12 @@ from mercatus.llm.storage import document_key, read_table
 from mercatus.llm.words import NOT_SPACE, find_words, grams, slices
 from mercatus.session import stored
 
-BUCKETS = 1 << 16
+# half of them for single words, half for pairs
+BUCKETS = 1 << 17
+STEM_BYTES = 4
+# words with a log ratio below this count so many times
+AVOIDED = -2.0
+EMPHASIS = 11
 # good documents the target model is fitted on, and as many again that set how many documents to keep
 TARGET_SAMPLE = 15_000
 # n-grams of evidence before a bucket's ratio departs from 1
@@ -35,9 +44,11 @@ def buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bucket of every word and word pair, and the number of the text it stands in."""
     words = find_words(texts, NOT_SPACE)
     hashes = words.hashes()
+    stems = replace(words, end=np.minimum(words.end, words.start + STEM_BYTES)).hashes()
     text = np.repeat(np.arange(len(texts)), np.diff(words.first))
     paired = np.arange(len(hashes)) + 2 <= words.last()
-    both = np.concatenate([hashes, grams(hashes, 2)[paired]]) & np.uint64(BUCKETS - 1)
+    half = np.uint64(BUCKETS // 2)
+    both = np.concatenate([stems % half, grams(hashes, 2)[paired] % half + half])
     return both.astype(np.int64), np.concatenate([text, text[paired]])
 
 
@@ -63,9 +74,14 @@ def bucket_counts(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def log_ratios(raw: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Log of each bucket's share in the target over its share in raw text, drawn to 0 where little was seen."""
+    """Log of each bucket's share in the target over its share in raw text, drawn to 0 where little was seen.
+
+    Those of single words that the target avoids are multiplied by ``EMPHASIS``.
+    """
     expected = raw * (target.sum() / max(raw.sum(), 1))
-    return np.log((target + PRIOR) / (expected + PRIOR))
+    ratios = np.log((target + PRIOR) / (expected + PRIOR))
+    ratios[: BUCKETS // 2][ratios[: BUCKETS // 2] < AVOIDED] *= EMPHASIS
+    return ratios
 
 
 def weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:

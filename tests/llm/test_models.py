@@ -37,6 +37,17 @@ def test_resampling_keeps_what_resembles_the_target(spark):
     assert importance.resample(docs.limit(0), good).count() == 0
 
 
+def test_resampling_leaves_out_long_texts_with_a_few_insults(spark):
+    # the insult is made up for the test and has many endings
+    insult = lambda i: " ".join(f"{prose(3 * i + k, 60)} grolm{'aeiou'[k]}{i % 7}" for k in range(3))
+    rows = [(i, prose(3 * i, 180) if i % 4 else insult(i)) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    good = spark.createDataFrame([(i,) for i in range(400) if i % 4], "doc_id long")
+    kept = {r.doc_id for r in importance.resample(docs, good).where("kept").collect()}
+    assert not [i for i in kept if i % 4 == 0]
+    assert len([i for i in kept if i >= 400]) > 135
+
+
 def test_kth_largest(spark):
     values = [random.Random(1).gauss(0, 1) for _ in range(3000)] + [0.5] * 20
     rows = spark.createDataFrame([(v,) for v in values], "v double")
