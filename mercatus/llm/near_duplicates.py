@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercatus.llm.storage import read_table
@@ -160,9 +160,10 @@ def near_duplicate_groups(prints: DataFrame, distance: int = DISTANCE) -> DataFr
     distinct = stored(prints.groupBy("simhash").agg(F.min("doc_id").alias("least")), "fingerprints")
     groups = connected_components(near_links(distinct, distance))
     groups = groups.select(F.col("node").alias("simhash"), "component")
-    return (distinct.join(groups, "simhash", "left")
-            .withColumn("component", F.coalesce("component", "simhash"))
-            .select("simhash", F.min("least").over(Window.partitionBy("component")).alias("component_id")))
+    grouped = distinct.join(groups, "simhash", "left").withColumn("component", F.coalesce("component", "simhash"))
+    # summed up before the shuffle, as one group may hold a large part of all fingerprints
+    least = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
+    return grouped.join(least, "component").select("simhash", "component_id")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
