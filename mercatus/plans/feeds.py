@@ -13,12 +13,14 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mercatus.functions.text import strip_text
+from mercatus.functions.text import clean_text, strip_text
 from mercatus.plans.inventory import balances
+from mercatus.plans.orders import load_orders, order_lines
 from mercatus.sources.tables import read_table, write_version
 
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 MAX_IMAGES = 9
+OTHER_CARRIER = "Other"
 
 
 def _numbered(df: DataFrame) -> DataFrame:
@@ -84,6 +86,26 @@ def listing_documents(listings: DataFrame, products: DataFrame) -> DataFrame:
     return df.select("instance_id", "message_id", "sku", F.to_json(doc).alias("document"))
 
 
+def shipment_confirmations(orders: DataFrame, lines: DataFrame, tracking: DataFrame) -> DataFrame:
+    """One numbered message per seller-fulfilled order with a tracking number, with all its lines.
+
+    Of several numbers for an order the latest shipment's counts. Cancelled
+    orders get no message; a blank carrier becomes ``Other``.
+    """
+    sent = (tracking.select("instance_id", strip_text("order_id").alias("order_id"), "shipped_at",
+                            clean_text("tracking_number").alias("tracking_number"),
+                            F.coalesce(clean_text("carrier"), F.lit(OTHER_CARRIER)).alias("carrier"))
+            .where("tracking_number IS NOT NULL").groupBy("instance_id", "order_id")
+            .agg(F.max(F.struct("shipped_at", "tracking_number", "carrier")).alias("sent")))
+    items = (lines.where("order_item_id IS NOT NULL").groupBy("instance_id", "order_id")
+             .agg(F.sort_array(F.collect_list(F.struct("order_item_id", "quantity"))).alias("items")))
+    own = orders.where((F.col("channel") == "MFN") & ~F.col("status").eqNullSafe("Canceled"))
+    number = F.row_number().over(Window.partitionBy("instance_id").orderBy("order_id")).cast("int")
+    return (own.select("instance_id", "order_id").join(sent, ["instance_id", "order_id"])
+            .join(items, ["instance_id", "order_id"])
+            .select("instance_id", number.alias("message_id"), "order_id", "sent.*", "items"))
+
+
 def write_feed_files(messages: DataFrame, path: str, version: str) -> str:
     """One JSON-lines file set per seller account, as a new version of ``path``."""
     ordered = messages.repartition("instance_id").sortWithinPartitions("message_id")
@@ -105,3 +127,8 @@ def stock_feed(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame
 
 def listing_feed(spark: SparkSession, base: str) -> DataFrame:
     return listing_documents(read_table(spark, base, "listings"), read_table(spark, base, "products"))
+
+
+def fulfillment_feed(spark: SparkSession, base: str) -> DataFrame:
+    return shipment_confirmations(load_orders(spark, base), order_lines(read_table(spark, base, "marketplace_orders")),
+                                  read_table(spark, base, "seller_records").where("kind = 'tracking'"))
