@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 LANDED_TABLES = (
     "instances", "products", "listings", "stock_moves", "settlement_rows",
     "marketplace_orders", "fba_report_rows", "inventory_pages", "inbound_lines",
-    "receiving_polls", "api_calls", "payouts",
+    "receiving_polls", "api_calls", "payouts", "jobs", "market_notes", "landed_files",
+    "seller_records",
 )
 
 
