@@ -1,8 +1,8 @@
 """Quality rules for texts, and lines that many documents of one source share.
 
 Lines are hashed in normal form, and the distinct texts of a source that hold
-each line are counted. Lines above the limits are boilerplate; documents of
-which too little is left without them are rejected.
+each line are counted. Lines above the limits are boilerplate and removed. The
+quality rules then judge what is left of each document.
 """
 
 from __future__ import annotations
@@ -63,21 +63,30 @@ def normal_line(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[\s\d]+", " "))
 
 
+def host_of(docs: DataFrame) -> Column:
+    """The source that a document's lines are counted under; never null, as null is a host of its own."""
+    return F.coalesce(F.concat(F.lit("="), docs["source"].cast("string")), F.lit(""))
+
+
 def text_measures(docs: DataFrame) -> DataFrame:
-    """Counts over each whole text, and its lines as (hash of the normal form, words). A null text counts as empty."""
+    """Counts over each whole text, and its lines as (hash of the normal form, words, place).
+
+    A null text counts as empty. Places count blank lines too, which are left out.
+    """
     text = F.coalesce("text", F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    return (docs.select("doc_id", F.col("source").alias("host"), text.alias("text"), words_of(text).alias("words"),
+    lines = F.filter(F.transform(F.split(text, "\n"), lambda line, i: F.struct(line.alias("line"), i.alias("place"))),
+                     lambda x: x["line"].rlike(r"[^\x20\x09-\x0D]"))
+    return (docs.select("doc_id", host_of(docs).alias("host"), text.alias("text"), words_of(text).alias("words"),
                         lines.alias("lines"))
             .select("doc_id", "host", F.xxhash64("text").alias("text_hash"),
                     F.size("words").cast("long").alias("n_words"),
                     F.length(F.regexp_replace("text", SPACE, "")).cast("long").alias("word_chars"),
                     F.length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
-                    (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+                    (F.size("lines") - F.size(F.array_distinct("lines.line"))).cast("long").alias("n_dup_lines"),
                     repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
-                    F.transform("lines", lambda line: F.struct(
-                        F.xxhash64(normal_line(line)).alias("line_hash"),
-                        F.size(words_of(line)).alias("line_words"))).alias("lines")))
+                    F.transform("lines", lambda x: F.struct(
+                        F.xxhash64(normal_line(x["line"])).alias("line_hash"),
+                        F.size(words_of(x["line"])).alias("line_words"), x["place"].alias("place"))).alias("lines")))
 
 
 def boilerplate_lines(measured: DataFrame, max_texts: int = MAX_TEXTS, max_share: float = MAX_SHARE) -> DataFrame:
@@ -88,32 +97,48 @@ def boilerplate_lines(measured: DataFrame, max_texts: int = MAX_TEXTS, max_share
     """
     lines = (measured.select("host", "text_hash", F.explode("lines.line_hash").alias("line_hash")).distinct()
              .groupBy("host", "line_hash").agg(F.count("*").alias("n_texts")).where(F.col("n_texts") > max_texts))
-    hosts = measured.groupBy(F.col("host").alias("of")).agg(F.count("*").alias("n_docs"))
-    return (lines.join(hosts, F.col("host").eqNullSafe(F.col("of")))
-            .where(F.col("n_texts") > max_share * F.col("n_docs")).select("host", "line_hash"))
+    hosts = measured.groupBy("host").agg(F.count("*").alias("n_docs"))
+    return lines.join(hosts, "host").where(F.col("n_texts") > max_share * F.col("n_docs")).select("host", "line_hash")
+
+
+def fails(n_words: Column, n_repeat_words: Column) -> Column:
+    """Whether a text is too short or repeats itself too much."""
+    return (n_words < MIN_WORDS) | (100 * n_repeat_words > REPEATED_PERCENT * n_words)
 
 
 def judged(docs: DataFrame) -> DataFrame:
-    """Measures and verdict of every row: base_failed, n_boilerplate_words and kept.
+    """Measures and verdict of every row, and its text without boilerplate lines.
 
-    ``docs`` has doc_id, text and source; other columns are not read. A null
-    source is a host of its own. Texts that are null or without words fail the
-    base rules.
+    ``base_failed`` tells whether the whole text fails the rules, ``kept``
+    whether ``remaining_text`` passes them and holds enough of the words. Other
+    lines, blank ones too, stay as they are and in order. ``docs`` has doc_id,
+    text and source; other columns are not read. A null source is a host of its
+    own. Texts that are null or without words fail the rules.
     """
-    measured = stored(text_measures(docs).withColumn("row", F.monotonically_increasing_id()), "measures")
-    shared = boilerplate_lines(measured).select(F.col("host").alias("of"), "line_hash")
-    lost = (measured.select("row", "host", F.inline("lines"))
-            .join(shared.withColumnRenamed("line_hash", "hash"),
-                  (F.col("line_hash") == F.col("hash")) & F.col("host").eqNullSafe(F.col("of")))
-            .groupBy("row").agg(F.sum("line_words").alias("n_boilerplate_words")))
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > REPEATED_PERCENT * F.col("n_words"))
+    measured = stored(text_measures(docs), "measures")
+    key = ["host", "text_hash"]
+    # copies of a text in one host lose the same lines
+    lost = (measured.select(*key, F.inline("lines")).join(boilerplate_lines(measured), ["host", "line_hash"])
+            .groupBy(*key).agg(F.collect_set(F.struct("place", "line_words")).alias("lost")))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    texts = measured.groupBy(*key).agg(*[F.first(c).alias(c) for c in counts]).join(lost, key, "left")
+    n_lost = F.aggregate("lost", F.lit(0).cast("long"), lambda n, line: n + line["line_words"])
+    remaining = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("lost.place", i)), "\n")
+    cut = F.col("lost").isNotNull()
     left = F.col("n_words") - F.col("n_boilerplate_words")
-    return (measured.join(lost, "row", "left").fillna(0, ["n_boilerplate_words"])
-            .withColumn("base_failed", failed)
-            .withColumn("kept", ~failed & (left >= MIN_LEFT * F.col("n_words")))
-            .drop("row", "host", "text_hash", "lines"))
+    return (docs.select("doc_id", "text", host_of(docs).alias("host"),
+                        F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
+            .join(texts, key)
+            .select("doc_id", *counts, F.coalesce(n_lost, F.lit(0)).alias("n_boilerplate_words"), cut.alias("cut"),
+                    F.when(cut, remaining).otherwise(F.col("text")).alias("remaining_text"))
+            .withColumn("repeats_left", F.when(F.col("cut"), repeated_words(words_of(F.col("remaining_text"))))
+                        .otherwise(F.col("n_repeat_words")))
+            .select("doc_id", *counts, "n_boilerplate_words",
+                    fails(F.col("n_words"), F.col("n_repeat_words")).alias("base_failed"),
+                    (~fails(left, F.col("repeats_left")) & (left >= MIN_LEFT * F.col("n_words"))).alias("kept"),
+                    "remaining_text"))
 
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality measures and verdict of every document."""
+    """Quality measures, verdict and remaining text of every document."""
     return judged(read_table(spark, folder, "documents"))

@@ -99,6 +99,22 @@ def test_documents_made_of_shared_lines_are_rejected(spark):
     assert kept == set(range(100, 125))
 
 
+def test_shared_lines_are_removed_from_documents(spark):
+    def own(i, n):
+        # words of letters alone, different in each text
+        digest = hashlib.sha512(str(i).encode()).hexdigest().translate(str.maketrans("0123456789", "ghijklmnop"))
+        return " ".join(digest[k:k + 4] for k in range(n))
+
+    footer = "all pages of this host end with these words"
+    rows = [(i, f"{own(i, 40)}\n\n{footer}\n{own(-i - 1, 40)}\n{footer}", None) for i in range(25)]
+    # without the shared line too few words are left
+    rows += [(100 + i, f"{own(100 + i, 38)}\n{footer}\n{footer}", None) for i in range(5)]
+    docs = spark.createDataFrame([*rows, rows[0], (200, None, "other")], "doc_id long, text string, source string")
+    got = line_frequency.judged(docs).select("doc_id", "remaining_text", "n_boilerplate_words", "base_failed", "kept")
+    want = [(i, text.replace(f"\n{footer}", ""), 18, False, i < 100) for i, text, _ in [*rows, rows[0]]]
+    same(got.collect(), [*want, (200, None, 0, True, False)])
+
+
 def test_repeated_strings_are_removed(docs, rows):
     texts = [(r[0], (r[1] or "").encode()) for r in rows]
     often = Counter(t[i:i + 200] for _, t in texts for i in range(len(t) - 199))
