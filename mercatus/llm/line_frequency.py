@@ -92,13 +92,14 @@ def text_measures(docs: DataFrame) -> DataFrame:
 def boilerplate_lines(measured: DataFrame, max_texts: int = MAX_TEXTS, max_share: float = MAX_SHARE) -> DataFrame:
     """(host, line_hash) of the lines in more distinct texts of a host than both limits allow.
 
-    Whole copies of a text count once, so copying a document doesn't make its
-    lines boilerplate.
+    Whole copies of a text count once, among the texts with a line and among all
+    texts of the host. So copying a document neither makes its lines boilerplate
+    nor hides those of other texts.
     """
     lines = (measured.select("host", "text_hash", F.explode("lines.line_hash").alias("line_hash")).distinct()
              .groupBy("host", "line_hash").agg(F.count("*").alias("n_texts")).where(F.col("n_texts") > max_texts))
-    hosts = measured.groupBy("host").agg(F.count("*").alias("n_docs"))
-    return lines.join(hosts, "host").where(F.col("n_texts") > max_share * F.col("n_docs")).select("host", "line_hash")
+    hosts = measured.select("host", "text_hash").distinct().groupBy("host").agg(F.count("*").alias("of_texts"))
+    return lines.join(hosts, "host").where(F.col("n_texts") > max_share * F.col("of_texts")).select("host", "line_hash")
 
 
 def fails(n_words: Column, n_repeat_words: Column) -> Column:

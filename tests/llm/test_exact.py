@@ -115,6 +115,15 @@ def test_shared_lines_are_removed_from_documents(spark):
     same(got.collect(), [*want, (200, None, 0, True, False)])
 
 
+def test_copies_of_a_text_do_not_hide_shared_lines(spark):
+    texts = ["menu\none", "menu\ntwo", "three", *["copied"] * 10]
+    docs = spark.createDataFrame([(i, text, "host") for i, text in enumerate(texts)],
+                                 "doc_id long, text string, source string")
+    found = line_frequency.boilerplate_lines(line_frequency.text_measures(docs), max_texts=1, max_share=0.4)
+    same(found.collect(), [("=host", xxhash.xxh64_intdigest(b"menu", 42) - (1 << 64) * (
+        xxhash.xxh64_intdigest(b"menu", 42) >> 63))])
+
+
 def test_repeated_strings_are_removed(docs, rows):
     texts = [(r[0], (r[1] or "").encode()) for r in rows]
     often = Counter(t[i:i + 200] for _, t in texts for i in range(len(t) - 199))
