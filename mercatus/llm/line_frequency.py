@@ -59,8 +59,14 @@ def repeated_words(words: Column) -> Column:
 
 
 def normal_line(line: Column) -> Column:
-    """A line in lower case without digits, its white space as single spaces."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[\s\d]+", " "))
+    """A line in lower case without digits, its white space as single spaces.
+
+    Lines with as many digits as letters or more stay as they are: in rows of
+    numbers, the digits are what tells lines apart.
+    """
+    letters, digits = (F.length(F.regexp_replace(line, others, "")) for others in (r"\P{L}+", r"\D+"))
+    return F.when(line.rlike(r"\d") & (digits >= letters), line).otherwise(
+        F.trim(F.regexp_replace(F.lower(line), r"[\s\d]+", " ")))
 
 
 def host_of(docs: DataFrame) -> Column:

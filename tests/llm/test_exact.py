@@ -124,6 +124,13 @@ def test_copies_of_a_text_do_not_hide_shared_lines(spark):
         xxhash.xxh64_intdigest(b"menu", 42) >> 63))])
 
 
+def test_tables_of_numbers_are_not_shared_lines(spark):
+    table = lambda i: "\n".join(f"{1000 * i + 7 * k} | {k}.{i} | {i * k + 3}" for k in range(20))
+    rows = [(i, f"{table(i)}\nPage {i} of the report", "host") for i in range(25)]
+    got = line_frequency.judged(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    same(got.select("doc_id", "remaining_text", "kept").collect(), [(i, table(i), True) for i in range(25)])
+
+
 def test_repeated_strings_are_removed(docs, rows):
     texts = [(r[0], (r[1] or "").encode()) for r in rows]
     often = Counter(t[i:i + 200] for _, t in texts for i in range(len(t) - 199))
