@@ -96,8 +96,9 @@ def notices_in(docs: DataFrame, notices: dict[str, tuple[str, str]] | None = Non
     """Documents numbered by ``row`` with their phrase measures, and the notices found in them.
 
     Notices are (row, label, start, score); the score is the share of the
-    notice's words that stand in their places. Null and empty texts have no
-    words. Columns other than doc_id and text are not read.
+    notice's words that stand in their places. A text may open in the middle of
+    a notice, as licence titles do; ``start`` is negative then. Null and empty
+    texts have no words. Columns other than doc_id and text are not read.
     """
     notices = notices or NOTICES
     spark = docs.sparkSession
@@ -125,8 +126,11 @@ def notices_in(docs: DataFrame, notices: dict[str, tuple[str, str]] | None = Non
         *[F.when(F.col("some"), m).otherwise(e).alias(n) for m, e, n in zip(measures, empty, names)],
         F.when(F.arrays_overlap("words", rare), near).alias("near")), "licence-words")
     lined = (found.where("near IS NOT NULL").select("row", F.inline("near")).join(F.broadcast(index), "word")
-             .withColumn("start", F.col("at") - F.col("place")).where("start >= 0")
-             .withColumn("text", F.expr("slice(around, before - place + 1, size(notice))")))
+             .withColumn("start", F.col("at") - F.col("place"))
+             # nulls stand for the notice's words before the text
+             .withColumn("missing", F.greatest(-F.col("start"), F.lit(0)))
+             .withColumn("text", F.expr("concat(array_repeat(cast(null AS string), missing), slice("
+                                        "around, before - place + missing + 1, size(notice) - missing))")))
     score = F.size(F.filter(F.arrays_zip("text", "notice"), lambda x: x["text"] == x["notice"])) / F.size("notice")
     hits = (lined.groupBy("row", "label", "start")
             .agg(F.count_distinct("word").alias("agreeing"), F.first("phrase").alias("phrase"),

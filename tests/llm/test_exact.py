@@ -158,6 +158,15 @@ def test_licence_phrases_and_notices(spark, docs):
     assert licenses.notices_in(docs)[0].count() == docs.count()
 
 
+def test_licence_titles_are_found_at_the_start_of_a_text_too(spark):
+    titles = ["GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007", "Apache License Version 2.0, January 2004",
+              "License version 2.0 of something else"]
+    texts = [*titles, *[f"These terms hold: {title}" for title in titles], *["licensed under the"] * 20]
+    found, notices = licenses.notices_in(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    same(notices.join(found, "row").select("doc_id", "label", "start", "score").collect(),
+         [(0, "gpl-3.0", -3, 6 / 9), (1, "apache-2.0", -3, 5 / 8), (3, "gpl-3.0", 0, 6 / 9), (4, "apache-2.0", 0, 5 / 8)])
+
+
 def test_packing_keeps_every_token_once(docs, rows):
     from tokenizers import Tokenizer
 
