@@ -3,7 +3,8 @@
 Every ``LENGTH``-byte string is filed under its ``GRAM``-byte piece with the
 smallest hash, so equal strings meet in one group wherever they stand. Strings
 in a row that share a piece travel as one snippet. A suffix array over the
-snippets of some groups at a time puts equal strings side by side.
+snippets of some groups at a time puts equal strings side by side. Groups too
+large for that are split by more of what their strings hold.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ FILTER_BITS = 26
 # small enough for the arrays of a slice to stay in the processor's cache
 BATCH_BYTES = 1 << 19
 SHARD_BYTES = 2 << 20
+# larger groups of different snippets are split, by this many neighbouring strings at a time, then by single ones
+GROUP_BYTES = 4 << 20
+NEIGHBOURS = (16, 1)
 PLACE_BITS = 24
 
 
@@ -41,12 +45,12 @@ def piece_hashes(data: np.ndarray, size: int) -> np.ndarray:
     return mixed(out)
 
 
-def string_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of string starts that share their smallest piece: piece hash, first start, number of starts.
+def string_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Runs of string starts that share their smallest piece: piece hash and place, first start, number of starts.
 
     ``GRAM`` is a power of two. Of equal pieces in a string the first counts.
     """
-    none = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    none = np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3
     if len(data) < length:
         return none
     pieces = piece_hashes(data, GRAM)
@@ -68,7 +72,7 @@ def string_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.n
     # starts whose string would leave its text stand at the end of a run
     count = np.add.reduceat(whole.astype(np.int64), start)
     start, count = start[count > 0], count[count > 0]
-    return pieces[at[start]], start, count
+    return pieces[at[start]], at[start], start, count
 
 
 def repeated_pieces(texts: DataFrame, length: int) -> np.ndarray:
@@ -78,7 +82,7 @@ def repeated_pieces(texts: DataFrame, length: int) -> np.ndarray:
     def find(batches):
         for batch in batches:
             for part in slices(batch, "text", BATCH_BYTES):
-                pieces, _, _ = string_runs(*text_bytes(part.column("text")), length)
+                pieces, *_ = string_runs(*text_bytes(part.column("text")), length)
                 yield pa.RecordBatch.from_arrays([pa.array((pieces & mask).astype(np.int32))], names=["bit"])
 
     shared = texts.select("text").mapInArrow(find, "bit int").groupBy("bit").agg(F.count("*").alias("n")).where("n > 1")
@@ -91,7 +95,7 @@ def repeated_pieces(texts: DataFrame, length: int) -> np.ndarray:
 
 
 def snippets(texts: DataFrame, length: int) -> DataFrame:
-    """(piece, content, text_id, start, snippet) of the runs whose piece may occur again."""
+    """(piece, place, text_id, start, snippet) of the runs whose piece may occur again; ``place`` is in the snippet."""
     shared = texts.sparkSession.sparkContext.broadcast(repeated_pieces(texts, length))
     mask = np.uint64((1 << FILTER_BITS) - 1)
 
@@ -100,20 +104,41 @@ def snippets(texts: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text", BATCH_BYTES):
                 data, bounds = text_bytes(part.column("text"))
-                pieces, start, count = string_runs(data, bounds, length)
+                pieces, at, start, count = string_runs(data, bounds, length)
                 bit = (pieces & mask).astype(np.int64)
                 kept = (known[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
-                pieces, start, count = pieces[kept], start[kept], count[kept]
+                pieces, at, start, count = pieces[kept], at[kept], start[kept], count[kept]
                 text = np.searchsorted(bounds, start, side="right") - 1
                 raw = data.tobytes()
                 found = [raw[a:b] for a, b in zip(start.tolist(), (start + count + length - 1).tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(pieces.view(np.int64)), part.column("text_id").take(pa.array(text)),
+                    [pa.array(pieces.view(np.int64)), pa.array((at - start).astype(np.int32)),
+                     part.column("text_id").take(pa.array(text)),
                      pa.array((start - bounds[text]).astype(np.int32)), pa.array(found, pa.binary())],
-                    names=["piece", "text_id", "start", "snippet"])
+                    names=["piece", "place", "text_id", "start", "snippet"])
 
-    found = texts.mapInArrow(cut, "piece long, text_id binary, start int, snippet binary")
-    return found.withColumn("content", F.xxhash64("snippet"))
+    return texts.mapInArrow(cut, "piece long, place int, text_id binary, start int, snippet binary")
+
+
+def split_snippets(found: DataFrame, length: int, neighbours: int) -> DataFrame:
+    """Snippets of at most ``neighbours`` strings, under a ``piece`` that also stands for the bytes these share.
+
+    Strings are dealt out by the place of the piece in them, so equal ones get
+    the same neighbours' places and the same shared bytes.
+    """
+    strings = F.length("snippet") - (length - 1)
+    block = lambda place: F.floor(place / neighbours).cast("int")
+    # the last string of a block starts where its shared bytes do
+    last = F.col("place") - F.col("block") * neighbours
+    return (found.withColumn("strings", strings)
+            .withColumn("block", F.explode(F.sequence(block(F.col("place") - F.col("strings") + 1),
+                                                      block(F.col("place")))))
+            .withColumn("last", last).withColumn("low", F.greatest(F.col("last") - (neighbours - 1), F.lit(0)))
+            .withColumn("high", F.least("last", F.col("strings") - 1))
+            .withColumn("bytes", F.substring("snippet", F.col("last") + 1, F.lit(length - neighbours + 1)))
+            .select(F.xxhash64("piece", "block", "bytes").alias("piece"), (F.col("place") - F.col("low")).alias("place"), "text_id",
+                    (F.col("start") + F.col("low")).alias("start"),
+                    F.substring("snippet", F.col("low") + 1, F.col("high") - F.col("low") + length).alias("snippet")))
 
 
 def shard_repeats(found: list[bytes], length: int) -> list[tuple[int, int, int]]:
@@ -135,57 +160,87 @@ def shard_repeats(found: list[bytes], length: int) -> list[tuple[int, int, int]]
     return list(zip(of[low].tolist(), (low - first[of[low]]).tolist(), (high - first[of[low]]).tolist()))
 
 
-def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(text_id, start, end) in bytes; their union is what strings of ``length`` bytes cover that occur elsewhere too.
+def search_groups(found: DataFrame, length: int, group_bytes: int | None) -> DataFrame:
+    """(text_id, start, end) of repeated bytes, and as (piece, place, text_id, start, snippet) the groups too large.
 
-    ``texts`` has text and text_id; rows may share both. Snippets stream
-    through in order of piece and content, equal ones are kept once, and a
-    suffix array covers the different snippets of whole groups. The different
-    surroundings of one piece are held in memory together.
+    Snippets stream through in order of piece and content, equal ones are kept
+    once, and a suffix array covers the different snippets of whole groups. Of a
+    group with more than ``group_bytes`` of them, each is handed on instead.
     """
-    ordered = snippets(texts, length).repartition("piece").sortWithinPartitions("piece", "content", "snippet")
+    ordered = (found.withColumn("content", F.xxhash64("snippet")).repartition("piece")
+               .sortWithinPartitions("piece", "content", "snippet"))
+    schema = pa.schema([("text_id", pa.binary()), ("start", pa.int32()), ("end", pa.int32()), ("piece", pa.int64()),
+                        ("place", pa.int32()), ("snippet", pa.binary())])
 
     def search(batches):
-        group: list[tuple[bytes, int, bytes, int]] = []  # text_id, start, snippet, copies of the current piece
-        shard: list[tuple[bytes, int, bytes, int]] = []
-        held, piece = 0, None
+        group: list[tuple[bytes, int, bytes, int, int]] = []  # text_id, start, snippet, copies, place: of one piece
+        shard: list[tuple[bytes, int, bytes, int, int]] = []
+        held, size, piece, large = 0, 0, None, False
 
         def emit(rows):
-            ids, starts, ends = zip(*rows) if rows else ((), (), ())
-            return pa.RecordBatch.from_arrays([pa.array(ids, pa.binary()), pa.array(starts, pa.int32()),
-                                               pa.array(ends, pa.int32())], names=["text_id", "start", "end"])
+            columns = list(zip(*rows)) or [()] * len(schema)
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+        def span(text_id, start, end):
+            return text_id, start, end, None, None, None
+
+        def handed_on(s):
+            return s[0], s[1], None, piece, s[4], s[2]
 
         def searched():
-            return [(shard[i][0], shard[i][1] + a, shard[i][1] + b)
+            return [span(shard[i][0], shard[i][1] + a, shard[i][1] + b)
                     for i, a, b in (shard_repeats([s[2] for s in shard], length) if shard else []) if shard[i][3] == 1]
 
         for batch in batches:
-            copies = []
-            for new, text_id, start, snippet in zip(*(batch.column(c).to_pylist() for c in
-                                                      ("piece", "text_id", "start", "snippet"))):
+            out = []
+            for new, place, text_id, start, snippet in zip(*(batch.column(c).to_pylist() for c in
+                                                             ("piece", "place", "text_id", "start", "snippet"))):
                 if new != piece:
-                    if len(group) > 1:
+                    if len(group) > 1 and not large:
                         shard += group
-                        held += sum(len(s[2]) for s in group)
-                    group, piece = [], new
+                        held += size
+                    group, size, piece, large = [], 0, new, False
                     if held > SHARD_BYTES:
                         yield emit(searched())
                         shard, held = [], 0
                 if group and group[-1][2] == snippet:
                     same = group[-1]
                     if same[3] == 1:
-                        copies.append((same[0], same[1], same[1] + len(snippet)))
-                        group[-1] = (*same[:3], 2)
-                    copies.append((text_id, start, start + len(snippet)))
-                else:
-                    group.append((text_id, start, snippet, 1))
-            yield emit(copies)
-        if len(group) > 1:
+                        out.append(span(same[0], same[1], same[1] + len(snippet)))
+                        group[-1] = (*same[:3], 2, same[4])
+                    out.append(span(text_id, start, start + len(snippet)))
+                    continue
+                group.append((text_id, start, snippet, 1, place))
+                size += len(snippet)
+                if large or group_bytes is not None and len(group) > 1 and size > group_bytes:
+                    out += map(handed_on, group[1:] if large else group)
+                    # the last one stays to be compared with the next
+                    group, large = group[-1:], True
+            yield emit(out)
+        if len(group) > 1 and not large:
             shard += group
         yield emit(searched())
 
-    return ordered.select("piece", "text_id", "start", "snippet").mapInArrow(
-        search, "text_id binary, start int, end int")
+    return ordered.select("piece", "place", "text_id", "start", "snippet").mapInArrow(
+        search, "text_id binary, start int, end int, piece long, place int, snippet binary")
+
+
+def repeated_spans(texts: DataFrame, length: int = LENGTH, group_bytes: int = GROUP_BYTES) -> DataFrame:
+    """(text_id, start, end) in bytes; their union is what strings of ``length`` bytes cover that occur elsewhere too.
+
+    ``texts`` has text and text_id; rows may share both. Different surroundings
+    of one piece are held in memory together up to ``group_bytes``. Beyond, their
+    strings meet in smaller groups, in the end only with equal ones.
+    """
+    found, spans = snippets(texts, length), None
+    for neighbours in (*NEIGHBOURS, None):
+        searched = stored(search_groups(found, length, neighbours and group_bytes), "repeated-spans")
+        part = searched.where("snippet IS NULL").select("text_id", "start", "end")
+        spans = part if spans is None else spans.union(part)
+        large = searched.where("snippet IS NOT NULL")
+        if neighbours is None or large.isEmpty():
+            return spans
+        found = split_snippets(large, length, neighbours)
 
 
 def text_id(text: Column) -> Column:
@@ -193,7 +248,7 @@ def text_id(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """Each document's ``n_bytes``, the removed ``spans``, and the ``kept`` bytes.
 
     Bytes are removed where a string of ``length`` bytes covers them that also
@@ -201,7 +256,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Columns other than doc_id and text are not read.
     """
     texts = docs.select(text_id(F.col("text")).alias("text_id"), "text")
-    spans = stored(repeated_spans(texts, length).distinct(), "repeated-spans")
+    spans = repeated_spans(texts, length, group_bytes).distinct()
     spans = spans.groupBy("text_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     kind = docs.schema["doc_id"].dataType.simpleString()
 

@@ -9,6 +9,7 @@ from collections import Counter
 import xxhash
 from pyspark.sql import functions as F
 
+from invented import prose
 from mercatus.llm import (decontamination, licenses, line_frequency, near_duplicates, packing, sharding,
                           substring_dedup)
 
@@ -146,6 +147,25 @@ def test_repeated_strings_are_removed(docs, rows):
     same([(*r[:3], bytes(r[3])) for r in got], want)
 
 
+def test_repeated_strings_among_many_surroundings_of_one_passage(spark):
+    # all texts share 190 bytes; some pairs share 8 or 30 more on one side or both
+    passage = (prose(1, 60).replace("\n", " ") * 2)[:190]
+    side = lambda i: hashlib.sha512(str(i).encode()).hexdigest() * 2
+    texts = [side(i) + passage + side(-i - 1) for i in range(40)]
+    texts += [side(100 + i) + side(i)[-a:] + passage + side(-i - 1)[:b] + side(200 + i)
+              for i, (a, b) in enumerate([(8, 1), (1, 30), (5, 5), (4, 5), (30, 8), (9, 1), (1, 9), (7, 1)])]
+    often = Counter(t[i:i + 200] for t in texts for i in range(len(t) - 199))
+    want = []
+    for doc_id, text in enumerate(texts):
+        gone = {i + k for i in range(len(text) - 199) if often[text[i:i + 200]] > 1 for k in range(200)}
+        want.append((doc_id, "".join(c for i, c in enumerate(text) if i not in gone)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for group_bytes in (1, 3000, substring_dedup.GROUP_BYTES):
+        got = substring_dedup.without_repeats(docs, group_bytes=group_bytes).select("doc_id", "kept").collect()
+        same([(r.doc_id, bytes(r.kept).decode()) for r in got], want)
+    assert 8 <= sum(len(kept) < len(text) for (_, kept), text in zip(want, texts)) < len(texts)
+
+
 def test_licence_phrases_and_notices(spark, docs):
     text = ("Some code. Licensed under the Apache License, Version 2.0! cc by CC-BY, the gnu General\nPublic License; "
             "all rights reserved")
