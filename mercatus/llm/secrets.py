@@ -5,7 +5,8 @@ judges each by its length, its changes between kinds of character, how much of
 it is dictionary words, the path it was found under and the words beside it.
 It learns from labelled findings. Where nobody has labelled any, findings that
 speak for themselves serve: formats that issuers document, values given to a
-credential's name, and plain words.
+credential's name, and plain words. What has an issuer's format is a secret
+whatever the forest says.
 """
 
 from __future__ import annotations
@@ -25,14 +26,16 @@ from mercatus.session import stored
 
 # a value of 8 or more characters after = or :, or any token of 16 or more
 CANDIDATE = (r"""(?<![A-Za-z0-9+/_-])(?:(?<=[=:]["' ]{0,2})[A-Za-z0-9+/_.-]{8,}|[A-Za-z0-9+/_-]{16,})={0,2}""")
-# documented formats: cloud access keys, source hosts' tokens, chat tokens, payment keys
-ISSUED = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|[sr]k_live_[A-Za-z0-9]{16,})$"
+# documented formats: cloud access keys, source hosts' tokens, chat tokens, payment keys; a full stop may follow
+ISSUED = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|[sr]k_live_[A-Za-z0-9]{16,})\.*$"
+# the part of an issuer's format that all its keys begin with
+PREFIX = r"^(AKIA|[a-z]+(_live)?[_-])"
 NAMED = r"(?i)(password|passwd|secret|token|api_?key|access_?key|private_?key)[\"']?\s*[=:]\s*[\"']?$"
 PLAIN = r"^([A-Za-z]?[a-z]+|[A-Z]+)([-_/][A-Za-z]?[a-z]+)*$"
 NAME = r"([\pL_]+)[^\pL_]*$"
 AROUND = 40
 LIKELY = 0.5
-# labelled findings of each kind that the forest is fitted on, chosen by a hash
+# findings of each label that the forest is fitted on, shared out among formats and chosen by a hash
 SAMPLE = 10_000
 SEED = 42
 # shorter runs of letters don't count as dictionary words
@@ -100,16 +103,33 @@ def self_evident(found: DataFrame) -> DataFrame:
                             .when(F.col("before").rlike(NAMED) & ~plain, 1.0).when(plain, 0.0))
 
 
-def fit_forest(labelled: DataFrame) -> PipelineModel | None:
-    """Random forest over labelled findings with features, or None if they are all of one kind.
+def shared_out(counts: dict[str, int], size: int) -> dict[str, int]:
+    """How many of each format to take: equal shares of ``size``, and what small formats leave goes to larger ones."""
+    shares: dict[str, int] = {}
+    for i, (name, n) in enumerate(sorted(counts.items(), key=lambda item: item[1])):
+        shares[name] = min(n, (size - sum(shares.values())) // (len(counts) - i))
+    return shares
 
-    At most ``SAMPLE`` findings of each kind are used.
-    """
-    chosen = None
-    for label in (0.0, 1.0):
-        part = labelled.where(F.col("label") == label).orderBy(F.xxhash64("finding", F.lit(SEED))).limit(SAMPLE)
-        chosen = part if chosen is None else chosen.union(part)
-    chosen = stored(chosen, "labelled-findings")
+
+def training_sample(labelled: DataFrame, size: int = SAMPLE) -> DataFrame:
+    """At most ``size`` findings of each label, 0 and 1, with rare issuers' formats among them."""
+    candidate = F.col("candidate")
+    known = labelled.where("label IN (0, 1)").withColumn(
+        "format", F.when(candidate.rlike(ISSUED), F.regexp_extract(candidate, PREFIX, 0)).otherwise(""))
+    counts: dict[float, dict[str, int]] = {}
+    for row in known.groupBy("label", "format").agg(F.count("*").alias("n")).collect():
+        counts.setdefault(row.label, {})[row.format] = row.n
+    chosen = known.limit(0)
+    for label, formats in sorted(counts.items()):
+        for name, n in sorted(shared_out(formats, size).items()):
+            part = known.where((F.col("label") == label) & (F.col("format") == name))
+            chosen = chosen.union(part.orderBy(F.xxhash64("finding", F.lit(SEED))).limit(n))
+    return chosen.drop("format")
+
+
+def fit_forest(labelled: DataFrame) -> PipelineModel | None:
+    """Random forest over labelled findings with features, or None if they are all of one kind."""
+    chosen = stored(training_sample(labelled), "labelled-findings")
     if chosen.select("label").distinct().count() < 2:
         return None
     hasher = FeatureHasher(inputCols=["path", "word_before", "word_after"], outputCol="names", numFeatures=HASHED)
@@ -123,18 +143,21 @@ def judged_findings(docs: DataFrame, words: DataFrame, labelled: DataFrame | Non
 
     ``labelled`` are findings with features and a label of 0 or 1; by default
     the self-evident ones of ``docs``. If they are all of one kind, nothing can
-    be learned and labels decide: unlabelled candidates count as secrets. Null
-    and empty texts have no candidates. Rows that repeat an id and text repeat
-    their findings. Only doc_id, text and source are read.
+    be learned and labels decide: unlabelled candidates count as secrets. Those
+    in an issuer's format are certain, with or without a forest. Null and empty
+    texts have no candidates. Rows that repeat an id and text repeat their
+    findings. Only doc_id, text and source are read.
     """
     found = stored(findings(docs).withColumn("finding", F.monotonically_increasing_id()), "findings")
     found = stored(self_evident(with_features(found, words)), "findings-with-features")
     forest = fit_forest(found if labelled is None else labelled)
+    issued = F.col("candidate").rlike(ISSUED)
     if forest is None:
-        return found.withColumn("probability", F.coalesce("label", F.lit(1.0)))
+        return found.withColumn("probability", F.when(issued, 1.0).otherwise(F.coalesce("label", F.lit(1.0))))
     from pyspark.ml.functions import vector_to_array
 
-    return (forest.transform(found).withColumn("probability", vector_to_array("probability")[1])
+    judged = vector_to_array("probability")[1]
+    return (forest.transform(found).withColumn("probability", F.when(issued, 1.0).otherwise(judged))
             .drop("names", "features", "rawPrediction", "prediction"))
 
 

@@ -2,6 +2,9 @@
 
 import os
 import random
+from collections import Counter
+
+from pyspark.sql import functions as F
 
 from invented import prose
 from mercatus.llm import importance, language_id, secrets
@@ -72,3 +75,30 @@ def test_secrets_are_replaced_and_prose_is_left(spark):
     found = secrets.findings(docs).where("nth = 0 AND doc_id < 40").collect()
     assert all(rows[r.doc_id][1][r.start:].startswith(r.candidate) for r in found)
     assert secrets.without_secrets(docs.limit(0)).count() == 0
+
+
+def test_keys_in_an_issuers_format_are_secrets_whatever_the_forest_learned(spark):
+    # all credentials here are made up for the test
+    schema = "doc_id long, text string, source string"
+    rng = random.Random(5)
+    pick = lambda letters, n: "".join(rng.choice(letters) for _ in range(n))
+    capitals, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    words = secrets.dictionary(spark)
+    serial = [(i, f"part {pick(capitals + digits, 20)} of", "x") for i in range(60)]
+    named = [(100 + i, f"password = {pick(digits + 'abcdef', 40)} end", "x") for i in range(60)]
+    found = secrets.findings(spark.createDataFrame(serial + named, schema))
+    labelled = secrets.with_features(found.withColumn("finding", F.monotonically_increasing_id()), words).withColumn(
+        "label", (F.col("doc_id") >= 100).cast("double"))
+    docs = spark.createDataFrame([(1, f"part AKIA{pick(capitals, 16)} of", "x"), (2, serial[0][1], "x"),
+                                  (3, f"part: AKIA{pick(capitals, 16)}.", "x")], schema)
+    got = {r.doc_id: r.probability for r in secrets.judged_findings(docs, words, labelled).collect()}
+    assert got[1] == got[3] == 1.0 and got[2] < secrets.LIKELY
+
+
+def test_rare_formats_are_in_the_training_sample(spark):
+    # all credentials here are made up for the test
+    rows = [(i, f"{i:040x}", 1.0) for i in range(300)] + [(300 + i, f"AKIA{i:016}", 1.0) for i in range(2)]
+    rows += [(400 + i, "sk_live_" + f"{i:016}", 1.0) for i in range(100)] + [(600 + i, "word", 0.0) for i in range(9)]
+    labelled = spark.createDataFrame([*rows, (700, "unknown", None)], "finding long, candidate string, label double")
+    got = Counter(r.candidate[:4] if r.finding >= 300 else "" for r in secrets.training_sample(labelled, 12).collect())
+    assert got == {"": 5, "AKIA": 2, "sk_l": 5, "word": 9}
