@@ -22,6 +22,7 @@ from mercatus.llm.words import FACTOR, mixed, slices
 
 # labelled documents a language's model is fitted on, chosen by a hash of their ids
 SAMPLE_PER_LANGUAGE = 2000
+HASH_RANGE_BITS = 8
 UNKNOWN = "und"
 LONGEST = 12
 WORD_START = "▁"
@@ -139,11 +140,25 @@ def piece_counts(docs: DataFrame, model: str) -> DataFrame:
     return rows.groupBy("lang", "piece").agg(F.sum("n").alias("n"))
 
 
+def lowest_hashes(labelled: DataFrame, sample: int) -> DataFrame:
+    """(doc_id, lang, hash) of each language's rows with the smallest hashes: ``sample`` or somewhat more, or all.
+
+    Rows are counted by ranges of hashes, so that few have to be ranked.
+    """
+    ids = labelled.select("doc_id", "lang", F.xxhash64("doc_id").alias("hash"))
+    part = F.shiftright("hash", 64 - HASH_RANGE_BITS)
+    before = F.sum("n").over(Window.partitionBy("lang").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    last = (ids.groupBy("lang", part.alias("part")).agg(F.count("*").alias("n")).withColumn("before", before)
+            .where(F.coalesce("before", F.lit(0)) < sample).groupBy("lang").agg(F.max("part").alias("last")))
+    return ids.join(F.broadcast(last), "lang").where(part <= F.col("last")).select("doc_id", "lang", "hash")
+
+
 def fit(labelled: DataFrame, model: str, sample: int = SAMPLE_PER_LANGUAGE) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Languages, piece probabilities and the probability of unlisted characters, from at most ``sample`` texts each."""
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = labelled.select("doc_id", "lang").withColumn("rank", rank).where(F.col("rank") <= sample).drop("rank")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "doc_id"))
+    chosen = (lowest_hashes(labelled, sample).withColumn("rank", rank).where(F.col("rank") <= sample)
+              .select("doc_id", "lang"))
     # one row for each language and piece of the vocabulary at most
     counts = piece_counts(labelled.join(chosen.distinct(), ["doc_id", "lang"], "left_semi"), model).toPandas()
     languages = sorted(counts["lang"].unique())

@@ -29,6 +29,16 @@ def test_language_is_learned(spark):
     assert {r.lang_pred for r in language_id.predict(docs, *nothing, MODEL).collect()} == {"und"}
 
 
+def test_few_documents_are_ranked_for_the_language_sample(spark):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 30, "de").otherwise("en").alias("lang"))
+    found = language_id.lowest_hashes(docs, 500).collect()
+    hashes = {lang: sorted(r.hash for r in docs.where(F.col("lang") == lang).select(F.xxhash64("doc_id").alias("hash"))
+                           .collect()) for lang in ("de", "en")}
+    got = {lang: sorted(r.hash for r in found if r.lang == lang) for lang in hashes}
+    assert got["de"] == hashes["de"] and 500 <= len(got["en"]) < 700
+    assert got["en"] == hashes["en"][:len(got["en"])]
+
+
 def test_resampling_keeps_what_resembles_the_target(spark):
     junk = lambda i: " ".join(w + "%%" for w in prose(i, 60).split())
     rows = [(i, prose(i, 60) if i % 4 else junk(i)) for i in range(400)] + [(1000, None), (1001, "")]
