@@ -24,6 +24,8 @@ DISTANCE = 4
 SEED = 42
 # small enough for the arrays of a slice to stay in the processor's cache
 BATCH_BYTES = 1 << 19
+# shingles whose bits are held at once
+BLOCK = 1 << 16
 # up to this many entries under one key are compared pair by pair in one sweep
 SMALL_GROUP = 16
 
@@ -39,26 +41,28 @@ def simhashes(words: Words, size: int) -> np.ndarray:
     """Fingerprint of each text: the majority of every bit over its shingles' hashes, repeats included."""
     count = np.diff(words.first)
     length = words.end - words.start
+    before = np.cumsum(length) - length
     # the words again, with one space after each
-    place = np.cumsum(length + 1) - length - 1
+    place = before + np.arange(len(length))
     joined = np.full(int(length.sum()) + len(length), 32, np.uint8)
-    joined[np.arange(int(length.sum())) + np.repeat(np.arange(len(length)), length)] = words.data[words.data != 0]
+    byte = np.arange(int(length.sum()))
+    joined[byte + np.repeat(np.arange(len(length)), length)] = words.data[byte + np.repeat(words.start - before, length)]
     last = np.minimum(np.arange(len(length)) + size, words.last()) - 1
     start = np.flatnonzero((last - np.arange(len(length)) == size - 1)
                            | ((np.repeat(count, count) < size) & np.isin(np.arange(len(length)), words.first[:-1])))
     text, digest = joined.tobytes(), xxhash.xxh64_intdigest
-    low, high = place[start].tolist(), (place[last[start]] + length[last[start]]).tolist()
-    hashes = np.fromiter((digest(text[a:b], SEED) for a, b in zip(low, high)), np.uint64, len(start))
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
     shingles = np.where(count > 0, np.maximum(count - size + 1, 1), 0)
-    out = np.zeros(len(count), np.uint64)
-    full = np.flatnonzero(shingles)
-    if len(full):
-        first = (np.cumsum(shingles) - shingles)[full]
-        ones = np.add.reduceat(bits, first, axis=0, dtype=np.int32)
-        major = (2 * ones > shingles[full][:, None]).astype(np.uint8)
-        out[full] = np.packbits(major, axis=1, bitorder="little").view(np.uint64).ravel()
-    return out
+    of = np.repeat(np.arange(len(count)), shingles)
+    ones = np.zeros((len(count), 64), np.int64)
+    for at in range(0, len(start), BLOCK):
+        block = start[at: at + BLOCK]
+        low, high = place[block].tolist(), (place[last[block]] + length[last[block]]).tolist()
+        hashes = np.fromiter((digest(text[a:b], SEED) for a, b in zip(low, high)), np.uint64, len(block))
+        bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        texts, first = np.unique(of[at: at + BLOCK], return_index=True)
+        ones[texts] += np.add.reduceat(bits, first, axis=0, dtype=np.int64)
+    major = (2 * ones > shingles[:, None]).astype(np.uint8)
+    return np.packbits(major, axis=1, bitorder="little").view(np.uint64).ravel()
 
 
 def fingerprints(docs: DataFrame, size: int = SHINGLE) -> DataFrame:

@@ -1,6 +1,6 @@
 """Words of whole Arrow columns as numpy arrays.
 
-A word is a run of bytes of one class. Both classes used here treat every
+A word is a run of bytes of one class. All classes used here treat every
 byte of a character beyond ASCII alike, so words can be cut on the UTF-8 bytes
 without decoding them.
 """
@@ -20,17 +20,20 @@ FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
 
 
-def byte_table(is_word) -> np.ndarray:
-    """Lower-cased value of each byte, 0 where it separates words."""
-    table = np.arange(256, dtype=np.uint8)
-    table[65:91] += 32
-    return np.where([is_word(int(b)) for b in table], table, 0).astype(np.uint8)
+BYTES = np.arange(256, dtype=np.uint8)
+# each byte with A to Z in lower case
+LOWER = np.where((BYTES >= 65) & (BYTES <= 90), BYTES + 32, BYTES).astype(np.uint8)
+
+
+def byte_class(is_member) -> np.ndarray:
+    """Whether each byte, in lower case, belongs to a class."""
+    return np.array([is_member(int(b)) for b in LOWER])
 
 
 # letters, digits and everything beyond ASCII
-ALPHANUMERIC = byte_table(lambda b: b >= 0x80 or 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A)
+ALPHANUMERIC = byte_class(lambda b: b >= 0x80 or 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A)
 # everything but white space
-NOT_SPACE = byte_table(lambda b: b != 0x20 and not 0x09 <= b <= 0x0D)
+NOT_SPACE = byte_class(lambda b: b != 0x20 and not 0x09 <= b <= 0x0D)
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
@@ -58,7 +61,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Words:
-    """Words of a column: lower-cased bytes, where each word lies, and each text's words."""
+    """Words of a column: the texts' bytes in lower case, where each word lies, and each text's words."""
 
     data: np.ndarray
     start: np.ndarray
@@ -75,7 +78,8 @@ class Words:
             part = self.data[base: self.end[j - 1]]
             up, down = powers(len(part) + 1)
             total = np.zeros(len(part) + 1, np.uint64)
-            np.cumsum(part * up[:-1], out=total[1:])
+            # 255 occurs in no text; a zero byte would leave the sum as it is
+            np.cumsum(np.where(part, part, np.uint8(255)) * up[:-1], out=total[1:])
             start, end = self.start[i:j] - base, self.end[i:j] - base
             out[i:j] = (total[end] - total[start]) * down[start]
             i = j
@@ -112,18 +116,17 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
-def find_words(column: pa.Array, table: np.ndarray) -> Words:
-    """Find the words of every text of a column."""
+def find_words(column: pa.Array, members: np.ndarray) -> Words:
+    """Find the words of every text of a column: runs of bytes of the class ``members``."""
     data, bounds = text_bytes(column)
-    data = table[data]
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = data != 0
+    inside[1:-1] = members[data]
     start, end = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
     edges = bounds[(bounds > 0) & (bounds < len(data))]
     start[edges] = inside[edges + 1]
     end[edges - 1] = inside[edges]
     start = np.flatnonzero(start)
-    return Words(data, start, np.flatnonzero(end) + 1, np.searchsorted(start, bounds))
+    return Words(LOWER[data], start, np.flatnonzero(end) + 1, np.searchsorted(start, bounds))
 
 
 def grams(hashes: np.ndarray, n: int) -> np.ndarray:
