@@ -90,6 +90,13 @@ class Words:
         return b" ".join(self.data[a:b].tobytes() for a, b in
                          zip(self.start[start:end], self.end[start:end])).decode("utf-8", "replace")
 
+    def strings(self) -> pa.Array:
+        """Every word as a value of a string column."""
+        length = self.end - self.start
+        bounds = np.concatenate([[0], np.cumsum(length)])
+        letters = self.data[np.arange(bounds[-1]) + np.repeat(self.start - bounds[:-1], length)]
+        return pa.LargeStringArray.from_buffers(len(length), pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(letters))
+
     def last(self) -> np.ndarray:
         """For each word, the number of the word after its text's last one."""
         return np.repeat(self.first[1:], np.diff(self.first))
