@@ -27,9 +27,9 @@ GROUPS = 512
 # words whose counts every task holds (4 MB); the others are joined
 FREQUENT = 1 << 18
 SWEEPS = 6
-# weight of the class model beside single words, and what is added to the count of each class pair
+# weight of the class model beside single words, and how much is added to the counts of what follows a class
 SHARE = 0.9
-ADDED = 0.5
+ADDED = 10
 END = 0
 ITEMS = 1 + SINGLE + GROUPS
 
@@ -209,7 +209,9 @@ def fit(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
     names = docs.sparkSession.createDataFrame(pa.table({"word": pa.array(vocabulary.words[alone], pa.int64())}))
     groups = counts.join(F.broadcast(names), "word", "left_anti").groupBy("ending").count().toPandas()
     np.add.at(distinct, classes[1 + SINGLE + groups["ending"].to_numpy(np.int64)], groups["count"].to_numpy(np.int64))
-    follows = (pairs + ADDED) / (pairs.sum(1, keepdims=True) + ADDED * (CLASSES + 1))
+    # what is added follows the classes' own frequency
+    usual = (pairs.sum(0) + 1) / (pairs.sum() + CLASSES + 1)
+    follows = (pairs + ADDED * usual) / (pairs.sum(1, keepdims=True) + ADDED)
     single = 1 / (pairs.sum() + distinct.sum() + 1)
     chance = SHARE * follows / (pairs.sum(0) + distinct + 1) + (1 - SHARE) * single
     return ClassModel(vocabulary, classes, chance, int(pairs.sum()), n_texts, single), counts

@@ -123,7 +123,7 @@ def test_classes_make_held_out_texts_likelier(spark):
     """Made-up sentences in which two kinds of words take turns, which single words can't tell."""
     rng = random.Random(1)
     kinds = [[f"{a}{i}" for i in range(30)] for a in ("noun", "verb")]
-    texts = [(i, " ".join(rng.choice(kinds[j % 2]) for j in range(40))) for i in range(400)]
+    texts = [(i, " ".join(rng.choice(kinds[j % 2]) for j in range(60))) for i in range(1000)]
     scores = class_model.text_scores(spark.createDataFrame(texts, "doc_id long, text string"), F.col("doc_id") % 5 == 0)
     n, base, score = scores.where("held_out").agg(F.sum("n_tokens"), F.sum("base_score"), F.sum("score")).first()
     # knowing the kind of the next word doubles its probability
