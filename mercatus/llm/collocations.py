@@ -28,6 +28,8 @@ SHARD_BYTES = 16 << 20
 # frequent pairs are marked in a bitmap of this many bits (8 MB); further pairs that share a bit cost time only
 FILTER_BITS = 26
 UNKNOWN = "und"
+# beyond so many, the word totals of languages are no longer sent to every task
+MANY_LANGUAGES = 10_000
 SPACE = pa.scalar(" ", pa.large_string())
 
 ENDS = np.isin(BYTES, np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
@@ -167,11 +169,12 @@ def collocations(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, to
     whole = (phrases.join(longer, ["lang", "phrase"], "left").where("longer IS NULL OR longer < n")
              .select("lang", "phrase", "size", F.col("n").alias("a")))
     counted = found.select("lang", "phrase", "n")
+    totals = found.where("size = 0").select("lang", "n")
     cuts = (whole.withColumn("k", F.explode(F.expr("sequence(1, size - 1)")))
             .withColumn("left", part("k")).withColumn("right", part("k - size"))
             .join(counted.toDF("lang", "left", "l"), ["lang", "left"])
             .join(counted.toDF("lang", "right", "r"), ["lang", "right"])
-            .join(found.where("size = 0").select("lang", "n"), "lang"))
+            .join(F.broadcast(totals) if totals.count() <= MANY_LANGUAGES else totals, "lang"))
     # products of counts need more than 64 bits
     exact = lambda c: F.col(c).cast("decimal(18,0)")
     scored = (cuts.withColumn("met", exact("a") * exact("n") * F.lit(1000).cast("decimal(4,0)"))

@@ -41,6 +41,26 @@ def encoder(folder: str):
     return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={SPECIAL: 50256})
 
 
+@cache
+def slow_encoder(folder: str):
+    """Encoder of the same vocabulary for texts of any shape."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+
+
+def token_ids(text: str, folder: str) -> list[int]:
+    """Token ids of a text.
+
+    The fast encoder gives up on long runs of one kind of character, such as a
+    million spaces; such texts take the slow one.
+    """
+    try:
+        return encoder(folder).encode(text, allowed_special={SPECIAL}, disallowed_special=())
+    except ValueError:
+        return slow_encoder(folder).encode(text, add_special_tokens=False).ids
+
+
 def token_pieces(docs: DataFrame, tokenizers: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
     """Token pieces of every document, each closed by id 0: doc_id, piece, start, length, ids_crc32 and, if asked, ids.
 
@@ -51,13 +71,11 @@ def token_pieces(docs: DataFrame, tokenizers: str, capacity: int = CAPACITY, wit
     schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
 
     def encode(batches):
-        encode = encoder(tokenizers)
         for batch in batches:
             for part in slices(batch, "text"):
                 rows, pieces = [], []
                 for row, text in enumerate(part.column("text")):
-                    ids = encode.encode(text.as_py() or "", allowed_special={SPECIAL}, disallowed_special=())
-                    ids = np.array([*ids, END], "<u4")
+                    ids = np.array([*token_ids(text.as_py() or "", tokenizers), END], "<u4")
                     start = 0
                     for piece in range(-(-len(ids) // capacity)):
                         end = start + (len(ids) - start - 1) % capacity + 1

@@ -116,6 +116,15 @@ def test_shared_lines_are_removed_from_documents(spark):
     same(got.collect(), [*want, (200, None, 0, True, False)])
 
 
+def test_texts_that_fail_as_a_whole_are_not_kept(spark):
+    """A footer that repeats within each text makes it fail, though the rest would pass."""
+    own = lambda i: " ".join(f"{chr(97 + k // 26)}{chr(97 + k % 26)}{'xyz'[i % 3] * (i + 1)}" for k in range(60))
+    footer = "\n".join(["read the terms of use before you go on with this page"] * 8)
+    docs = spark.createDataFrame([(i, f"{own(i)}\n{footer}", "host") for i in range(25)], "doc_id long, text string, source string")
+    got = line_frequency.judged(docs).select("doc_id", "remaining_text", "base_failed", "kept")
+    same(got.collect(), [(i, own(i), True, False) for i in range(25)])
+
+
 def test_copies_of_a_text_do_not_hide_shared_lines(spark):
     texts = ["menu\none", "menu\ntwo", "three", *["copied"] * 10]
     docs = spark.createDataFrame([(i, text, "host") for i, text in enumerate(texts)],
@@ -209,6 +218,25 @@ def test_packing_keeps_every_token_once(docs, rows):
     assert len(places) <= -(-sum(p.length for p in pieces) // packing.CAPACITY) + 1
 
 
+def test_very_long_white_space_is_packed(spark):
+    from tokenizers import Tokenizer
+
+    text = "a" + " \n" * 600_000 + "b"
+    encode = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).encode
+    docs = spark.createDataFrame([(1, text), (2, "short")], "doc_id long, text string")
+    got = packing.pack_documents(docs, with_ids=True).where("doc_id = 1").orderBy("piece").collect()
+    assert [i for p in got for i in p.ids] == [*encode(text, add_special_tokens=False).ids, 0]
+
+
+def test_zero_bytes_are_part_of_words(spark):
+    text = "one\0two three \0 four five six"
+    words = text.split(" ")
+    hashes = [xxhash.xxh64_intdigest(" ".join(words[i:i + 4]).encode(), 42) for i in range(3)]
+    mark = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > 3)
+    got = near_duplicates.fingerprints(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().simhash
+    assert got % (1 << 64) == mark
+
+
 def test_shards(docs):
     got = sharding.shuffled(docs, bucket_bytes=500).collect()
     assert Counter((r.doc_id, r.text) for r in got) == Counter((r.doc_id, r.text) for r in docs.collect())
