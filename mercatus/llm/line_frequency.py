@@ -21,6 +21,9 @@ MAX_TEXTS = 20
 MAX_SHARE = 0.002
 # a document is depleted if boilerplate leaves less than this share of its words
 MIN_LEFT = 0.3
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+# texts that lose lines are marked in a bitmap of this many bits (8 MB)
+FILTER_BITS = 26
 
 SPACE = r"[\x20\x09-\x0D]+"
 
@@ -113,39 +116,64 @@ def fails(n_words: Column, n_repeat_words: Column) -> Column:
     return (n_words < MIN_WORDS) | (100 * n_repeat_words > REPEATED_PERCENT * n_words)
 
 
-def judged(docs: DataFrame) -> DataFrame:
-    """Measures and verdict of every row, and its text without boilerplate lines.
+def among(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text_hash is one of ``keys``, and a few others; no row passes through a shuffle."""
+    bit = F.pmod("text_hash", F.lit(1 << FILTER_BITS))
+    parts = (keys.select(F.shiftright(bit, 15).alias("part"), (bit % (1 << 15)).alias("bit"))
+             .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    at = (bit % (1 << 15)).cast("int")
+    byte = F.conv(F.hex(F.substring(parts["bits"], F.shiftright(at, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.floor(byte / F.pow(F.lit(2), at % 8)) % 2 == 1
+    return docs.join(F.broadcast(parts), (F.shiftright(bit, 15) == parts["part"]) & marked, "left_semi")
 
-    ``base_failed`` tells whether the whole text fails the rules, ``kept``
-    whether ``remaining_text`` passes them and holds enough of the words. Other
-    lines, blank ones too, stay as they are and in order. ``docs`` has doc_id,
-    text and source; other columns are not read. A null source is a host of its
-    own. Texts that are null or without words fail the rules.
-    """
-    measured = stored(text_measures(docs), "measures")
+
+def shortened(docs: DataFrame, measured: DataFrame) -> DataFrame:
+    """What is left of the texts that lose lines: host, text_hash, n_boilerplate_words, repeats_left, shortened_text."""
     key = ["host", "text_hash"]
     # copies of a text in one host lose the same lines
-    lost = (measured.select(*key, F.inline("lines")).join(boilerplate_lines(measured), ["host", "line_hash"])
-            .groupBy(*key).agg(F.collect_set(F.struct("place", "line_words")).alias("lost")))
-    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    texts = measured.groupBy(*key).agg(*[F.first(c).alias(c) for c in counts]).join(lost, key, "left")
+    lost = stored(measured.select(*key, F.inline("lines")).join(boilerplate_lines(measured), ["host", "line_hash"])
+                  .groupBy(*key).agg(F.collect_set(F.struct("place", "line_words")).alias("lost")), "lost-lines")
+    keyed = docs.select(host_of(docs).alias("host"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"), "text")
+    texts = among(keyed, lost).groupBy(*key).agg(F.first("text").alias("text"))
     n_lost = F.aggregate("lost", F.lit(0).cast("long"), lambda n, line: n + line["line_words"])
     remaining = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("lost.place", i)), "\n")
-    cut = F.col("lost").isNotNull()
-    left = F.col("n_words") - F.col("n_boilerplate_words")
-    return (docs.select("doc_id", "text", host_of(docs).alias("host"),
-                        F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
-            .join(texts, key)
-            .select("doc_id", *counts, F.coalesce(n_lost, F.lit(0)).alias("n_boilerplate_words"), cut.alias("cut"),
-                    F.when(cut, remaining).otherwise(F.col("text")).alias("remaining_text"))
-            .withColumn("repeats_left", F.when(F.col("cut"), repeated_words(words_of(F.col("remaining_text"))))
-                        .otherwise(F.col("n_repeat_words")))
-            .select("doc_id", *counts, "n_boilerplate_words",
-                    fails(F.col("n_words"), F.col("n_repeat_words")).alias("base_failed"),
-                    (~fails(left, F.col("repeats_left")) & (left >= MIN_LEFT * F.col("n_words"))).alias("kept"),
-                    "remaining_text"))
+    return (texts.join(lost, key).select(*key, n_lost.alias("n_boilerplate_words"), remaining.alias("shortened_text"))
+            .withColumn("repeats_left", repeated_words(words_of(F.col("shortened_text")))))
+
+
+def verdicts(docs: DataFrame) -> DataFrame:
+    """Measures and verdict of every row of ``docs``, which has doc_id, text and source; other columns are not read.
+
+    ``base_failed`` tells whether the whole text fails the rules. A text is
+    ``kept`` if it passes them, and if what boilerplate leaves of it passes them
+    too and holds enough of its words. That rest is ``shortened_text``, null for
+    texts that lose no line. A null source is a host of its own. Texts that are
+    null or without words fail the rules.
+    """
+    measured = stored(text_measures(docs), "measures")
+    n_lost = F.coalesce("n_boilerplate_words", F.lit(0))
+    left = F.col("n_words") - n_lost
+    failed = fails(F.col("n_words"), F.col("n_repeat_words"))
+    kept = (~failed & ~fails(left, F.coalesce("repeats_left", "n_repeat_words")) & (left >= MIN_LEFT * F.col("n_words")))
+    return (measured.drop("lines").join(shortened(docs, measured), ["host", "text_hash"], "left")
+            .select("doc_id", "host", "text_hash", *MEASURES, n_lost.alias("n_boilerplate_words"),
+                    failed.alias("base_failed"), kept.alias("kept"), "shortened_text"))
+
+
+def judged(docs: DataFrame) -> DataFrame:
+    """Measures and verdict of every row as in ``verdicts``, with its text without boilerplate lines.
+
+    Other lines, blank ones too, stay in ``remaining_text`` as they are and in order.
+    """
+    key = ["host", "text_hash"]
+    found = verdicts(docs).drop("doc_id").dropDuplicates(key)
+    keyed = docs.select("doc_id", host_of(docs).alias("host"),
+                        F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"), "text")
+    return (keyed.join(found, key)
+            .select("doc_id", *MEASURES, "n_boilerplate_words", "base_failed", "kept",
+                    F.coalesce("shortened_text", "text").alias("remaining_text")))
 
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality measures, verdict and remaining text of every document."""
-    return judged(read_table(spark, folder, "documents"))
+    """Quality measures and verdict of every document."""
+    return verdicts(read_table(spark, folder, "documents")).drop("host", "text_hash", "shortened_text")
