@@ -79,10 +79,10 @@ class Vocabulary:
 
 def frequent_words(counts: DataFrame) -> Vocabulary:
     """The ``FREQUENT`` most frequent words, of which the first ``SINGLE`` are items of their own."""
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).select("word", "n").toPandas()
-    rank = np.arange(len(top))
-    order = np.argsort(top["word"].to_numpy(np.int64))
-    return Vocabulary(top["word"].to_numpy(np.int64)[order], top["n"].to_numpy(np.int64)[order],
+    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).select("word", "n").toArrow()
+    rank = np.arange(top.num_rows)
+    order = np.argsort(top["word"].to_numpy())
+    return Vocabulary(top["word"].to_numpy()[order], top["n"].to_numpy()[order],
                       np.where(rank < SINGLE, rank + 1, 0)[order])
 
 
@@ -121,9 +121,9 @@ def neighbours(pairs: DataFrame, classes: np.ndarray) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(total.ravel()[place])], names=["place", "n"])
 
     # the sums have a bounded number of places
-    found = pairs.mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    found = pairs.mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
     total = np.zeros(shape, np.int64)
-    total.ravel()[found["place"].to_numpy(np.int64)] = found["n"]
+    total.ravel()[found["place"].to_numpy()] = found["n"].to_numpy()
     return total
 
 
@@ -207,8 +207,8 @@ def fit(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
     alone = vocabulary.items > 0
     np.add.at(distinct, classes[vocabulary.items[alone]], 1)
     names = docs.sparkSession.createDataFrame(pa.table({"word": pa.array(vocabulary.words[alone], pa.int64())}))
-    groups = counts.join(F.broadcast(names), "word", "left_anti").groupBy("ending").count().toPandas()
-    np.add.at(distinct, classes[1 + SINGLE + groups["ending"].to_numpy(np.int64)], groups["count"].to_numpy(np.int64))
+    groups = counts.join(F.broadcast(names), "word", "left_anti").groupBy("ending").count().toArrow()
+    np.add.at(distinct, classes[1 + SINGLE + groups["ending"].to_numpy()], groups["count"].to_numpy())
     # what is added follows the classes' own frequency
     usual = (pairs.sum(0) + 1) / (pairs.sum() + CLASSES + 1)
     follows = (pairs + ADDED * usual) / (pairs.sum(1, keepdims=True) + ADDED)
