@@ -24,7 +24,7 @@ from mercatus.session import stored
 LEAST = 100
 LONGEST = 5
 TOP = 2000
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 2 << 20
 # frequent pairs are marked in a bitmap of this many bits (8 MB); further pairs that share a bit cost time only
 FILTER_BITS = 26
 UNKNOWN = "und"
@@ -88,7 +88,7 @@ def phrase_counts(docs: DataFrame, sizes: range, pairs: np.ndarray | None = None
         words = find_words(texts, PHRASE_WORD)
         if not len(words.start):
             return
-        ends = np.cumsum(ENDS[words.data])[words.start]
+        ends = np.cumsum(ENDS[words.data], dtype=np.int32)[words.start]
         follows = np.zeros(len(ends), bool)
         follows[1:] = ends[1:] == ends[:-1]
         follows[words.first[:-1][np.diff(words.first) > 0]] = False
