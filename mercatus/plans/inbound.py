@@ -32,7 +32,7 @@ POLL_KEY = ["instance_id", "shipment_id", "poll_no"]
 TERMINAL_STATUSES = ("ABANDONED", "CANCELLED", "CLOSED", "DELETED")
 
 
-def _listing_products(listings: DataFrame, products: DataFrame) -> DataFrame:
+def first_listings(listings: DataFrame, products: DataFrame) -> DataFrame:
     """Per (instance, trimmed sku): the first listing's product and whether it is storable."""
     first = (listings.groupBy("instance_id", strip_text("sku").alias("sku"))
              .agg(F.min_by("product_id", "listing_id").alias("listing_product_id")))
@@ -42,7 +42,7 @@ def _listing_products(listings: DataFrame, products: DataFrame) -> DataFrame:
 
 def shipment_lines(lines: DataFrame, listings: DataFrame, products: DataFrame) -> DataFrame:
     """Per (shipment, trimmed sku): line count, FNSKU, dispatched quantity and storability."""
-    lp = _listing_products(listings, products)
+    lp = first_listings(listings, products)
     prod = products.select("product_id", "is_storable")
     l = (lines.withColumn("sku", strip_text("sku")).join(prod, "product_id", "left")
          .join(lp, ["instance_id", "sku"], "left"))
@@ -170,7 +170,7 @@ def progress(lines: DataFrame, matched: DataFrame) -> DataFrame:
 
 
 def _line_checks(lines: DataFrame, listings: DataFrame, products: DataFrame) -> DataFrame:
-    lp = _listing_products(listings, products)
+    lp = first_listings(listings, products)
     l = lines.withColumn("tsku", strip_text("sku")).join(
         lp.withColumnRenamed("sku", "tsku").withColumn("listed", F.lit(True)), ["instance_id", "tsku"], "left")
     reason = (F.when(F.col("listed").isNull(), "unknown_sku").when(F.col("listing_product_id").isNull(), "unmapped")

@@ -266,7 +266,7 @@ def _removal_rows(rows: DataFrame) -> DataFrame:
         qty_ok = qty_ok & (cell(name).isNull() | F.coalesce(v >= 0, F.lit(False)))
     valid = cell("orderid").isNotNull() & qty_ok
     return r.select(
-        "instance_id", "file", "row_no", "landed_at", valid.alias("valid"),
+        "instance_id", "file", "row_no", "landed_at", valid.alias("valid"), qty_ok.alias("quantities_ok"),
         cell("orderid").alias("removal_id"), cell("sku").alias("sku"), cell("fnsku").alias("fnsku"),
         cell("disposition").alias("disposition"), cell("ordertype").alias("order_type"),
         cell("orderstatus").alias("raw_status"),
@@ -337,6 +337,11 @@ def _shipment_rows(rows: DataFrame) -> DataFrame:
                     F.coalesce(parse_plain_decimal(cell("shippedquantity")), F.lit(0)).cast(MONEY).alias("shipped"))
 
 
+def removal_shipment_rows(rows: DataFrame) -> DataFrame:
+    """Every distinct removal-shipment row, typed, with its key."""
+    return _shipment_rows(rows)
+
+
 def removal_observation_deltas(rows: DataFrame) -> DataFrame:
     """Per removal line and distinct observation: cumulative shipped, increment and decrease flag.
 
@@ -659,6 +664,20 @@ def link_returns_to_lines(rows: DataFrame, orders: DataFrame, lines: DataFrame,
                       F.when(status == "line_linked", item).alias("order_item_id"))
 
 
+def quarantined_rows(rows: DataFrame) -> DataFrame:
+    """Rows of returns, reimbursements and removal orders that no import takes, with all reasons."""
+    columns = ["report_type", "instance_id", "file", "row_no", "reasons"]
+    wrong = lambda *reasons: F.array_compact(F.array(*[F.when(c, F.lit(name)) for name, c in reasons]))
+    returns = quarantined_returns(rows).withColumn("report_type", F.lit("customer_returns"))
+    payments = reimbursement_rows(rows).where("NOT valid").withColumn("report_type", F.lit("reimbursements"))
+    payments = payments.withColumn("reasons", wrong(("missing_reimbursement_id", F.col("reimbursement_id").isNull()),
+                                                    ("unreadable_approval_date", F.col("approved_at").isNull())))
+    removals = removal_rows(rows).where("NOT valid").withColumn("report_type", F.lit("removal_orders"))
+    removals = removals.withColumn("reasons", wrong(("missing_order_id", F.col("removal_id").isNull()),
+                                                    ("bad_quantity", ~F.col("quantities_ok"))))
+    return returns.select(*columns).unionByName(payments.select(*columns)).unionByName(removals.select(*columns))
+
+
 # --------------------------------------------------------------------------
 # Jobs over a folder of landed tables
 # --------------------------------------------------------------------------
@@ -730,3 +749,8 @@ def return_line_links(spark: SparkSession, base: str) -> DataFrame:
     mo = read_table(spark, base, "marketplace_orders")
     return link_returns_to_lines(canonical_rows(_rows(spark, base)), load_orders(spark, base), order_lines(mo),
                                  read_table(spark, base, "listings"), read_table(spark, base, "inventory_pages"))
+
+
+def report_row_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    return quarantined_rows(canonical_rows(_rows(spark, base).where(
+        F.col("report_type").isin("customer_returns", "reimbursements", "removal_orders"))))
