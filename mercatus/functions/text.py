@@ -19,8 +19,13 @@ def strip_text(c) -> Column:
 
 
 def clean_text(c) -> Column:
-    """Trimmed text with blank turned into NULL, so joins treat both alike."""
-    return F.nullif(strip_text(c), F.lit(""))
+    """Trimmed text with blank turned into NULL, so joins treat both alike.
+
+    Written with ``when``: Spark computes ``nullif`` in a step of its own, which
+    keeps it from reading single fields of the other columns.
+    """
+    text = strip_text(c)
+    return F.when(text != "", text)
 
 
 def norm_key(c) -> Column:

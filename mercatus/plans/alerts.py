@@ -56,7 +56,7 @@ def _condition(rows: DataFrame, alert_type: str, detail: Column, **about: Column
 def account_conditions(typed: DataFrame, classified: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Conditions of whole accounts: rejected authorization, failures in a row, throttling in the last hour, incidents."""
     now = F.lit(as_of).cast("timestamp")
-    health = A.health(typed, classified)
+    health = A.health(typed)
     rejected = (F.col("authorization_health") == "error") | (F.col("token_health") == "error")
     hour = typed.where(F.col("throttled") & (F.col("called_at") <= now) & (F.col("called_at") > now - F.expr("INTERVAL 1 HOUR")))
     throttled = hour.groupBy("instance_id").agg(F.count("*").alias("n")).where(F.col("n") >= THROTTLES_PER_HOUR)

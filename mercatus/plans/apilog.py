@@ -270,15 +270,15 @@ def _points(c: Column, table: dict) -> Column:
     return expr
 
 
-def health(typed: DataFrame, classified: DataFrame) -> DataFrame:
+def health(typed: DataFrame) -> DataFrame:
     """Per account: failure streak, token, authorization and throttle health, score and state.
 
     Derived from the whole log in two aggregates: the latest success per
     account, then a count of failures after it plus the latest decisive
     token and authorization outcomes.
     """
-    cat = classified.select("log_id", "category")
-    log = typed.join(cat, "log_id", "left")
+    log = typed.withColumn("category", F.when(F.col("failed"), error_category(
+        F.col("status"), F.col("error_code"), F.col("error_message"))))
     order = F.struct("called_at", "log_id")
     is_token = F.contains(F.coalesce(F.col("path"), F.lit("")), F.lit(TOKEN_PATH))
     ok = ~F.col("failed")
@@ -312,6 +312,8 @@ def health(typed: DataFrame, classified: DataFrame) -> DataFrame:
              + _points(F.col("rate_limit_health"), RATE_POINTS)
              + F.when(F.col("last_success_at").isNotNull(), SUCCESS_POINTS).otherwise(0))
     state = (F.when((F.col("authorization_health") == "error") | (F.col("token_health") == "error"), "error")
+             # the newest call failed on the marketplace's side
+             .when(F.coalesce("last_is_service_error", F.lit(False)), "incident")
              .when(F.col("failure_streak") >= FAILURE_STREAK_LIMIT, "error")
              .when(F.col("rate_limit_health") == "warning", "warning")
              .when((F.col("authorization_health") == "healthy") & (F.col("token_health") == "healthy"), "healthy")
@@ -362,4 +364,4 @@ def recent_activity(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
 
 def connection_health(spark: SparkSession, base: str) -> DataFrame:
     typed = _typed(spark, base)
-    return health(typed, classify_errors(typed))
+    return health(typed)

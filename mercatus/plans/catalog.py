@@ -12,6 +12,7 @@ of listings and products are ever formed beyond exact key matches.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from mercatus.functions.amounts import MONEY
 from mercatus.functions.text import strip_text
 from mercatus.plans.inventory import balances
-from mercatus.plans.orders import load_orders, order_lines
+from mercatus.plans.orders import order_lines, with_order
 from mercatus.plans.sales import demand
 from mercatus.sources.tables import read_table
 
@@ -58,10 +59,10 @@ def link_catalog(listings: DataFrame, products: DataFrame, instances: DataFrame,
 def fill_defaults(listings: DataFrame) -> DataFrame:
     """Default price, list price and brand per listing, with the fields that were filled."""
     price, list_price = F.col("price"), F.col("list_price")
-    price_out = F.round(F.when(price.isNull() & list_price.isNotNull(), list_price * F.lit(0.7)).otherwise(price), 4)
+    price_out = F.round(F.when(price.isNull() & list_price.isNotNull(), list_price * F.lit(Decimal("0.7"))).otherwise(price), 4)
     df = listings.withColumn("price_out", price_out.cast(MONEY))
     lp = F.when(F.col("price_out").isNotNull() & (list_price.isNull() | (list_price <= F.col("price_out"))),
-                F.round(F.col("price_out") * F.lit(1.5), 4)).otherwise(list_price)
+                F.round(F.col("price_out") * F.lit(Decimal("1.5")), 4)).otherwise(list_price)
     brand = strip_text("brand")
     first_word = F.get(F.split(strip_text("title"), " "), 0)
     brand_out = F.when(F.length(brand) > 0, brand).otherwise(first_word)
@@ -187,12 +188,12 @@ def listing_stock(listings: DataFrame, moves: DataFrame, as_of=DEFAULT_AS_OF) ->
 
 
 def raise_alerts(listings: DataFrame, products: DataFrame, moves: DataFrame, lines: DataFrame,
-                 orders: DataFrame, calls: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+                 orders: DataFrame | None, calls: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Independent per-listing alerts plus repeated sync failures per account."""
     ts = _ts(as_of)
     l = listing_stock(listings, moves, as_of).join(products.select("product_id", "cost"), "product_id", "left")
-    recent = orders.where((F.col("purchased_at") >= ts - F.expr("INTERVAL 7 DAYS")) & (F.col("purchased_at") < ts))
-    sold = (lines.join(recent.select("instance_id", "order_id"), ["instance_id", "order_id"], "left_semi")
+    sold = (with_order(lines, orders)
+            .where((F.col("purchased_at") >= ts - F.expr("INTERVAL 7 DAYS")) & (F.col("purchased_at") < ts))
             .select("instance_id", "sku").distinct().withColumn("sold", F.lit(True)))
     l = l.join(sold, ["instance_id", "sku"], "left")
     active = F.col("status") == "active"
@@ -304,12 +305,12 @@ def barcode_audit(spark: SparkSession, base: str) -> DataFrame:
 def product_alerts(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     mo = read_table(spark, base, "marketplace_orders")
     return raise_alerts(read_table(spark, base, "listings"), read_table(spark, base, "products"),
-                        read_table(spark, base, "stock_moves"), order_lines(mo), load_orders(spark, base),
+                        read_table(spark, base, "stock_moves"), order_lines(mo), None,
                         read_table(spark, base, "api_calls"), as_of)
 
 
 def product_health(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    units = demand(load_orders(spark, base), order_lines(read_table(spark, base, "marketplace_orders")), as_of)
+    units = demand(None, order_lines(read_table(spark, base, "marketplace_orders")), as_of)
     return health(read_table(spark, base, "listings"), read_table(spark, base, "products"),
                   read_table(spark, base, "stock_moves"), units, as_of)
 

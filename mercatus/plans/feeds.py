@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercatus.functions.text import clean_text, strip_text
+from mercatus.operators.numbering import numbered
 from mercatus.plans.inventory import balances
 from mercatus.plans.orders import load_orders, order_lines
 from mercatus.sources.tables import read_table, write_version
@@ -24,8 +25,7 @@ OTHER_CARRIER = "Other"
 
 
 def _numbered(df: DataFrame) -> DataFrame:
-    w = Window.partitionBy("instance_id").orderBy(F.col("sku").asc(), F.col("listing_id").asc())
-    return df.withColumn("message_id", F.row_number().over(w).cast("int"))
+    return numbered(df, "instance_id", ["sku", "listing_id"], "message_id")
 
 
 def money_text(c: Column) -> Column:
@@ -81,7 +81,7 @@ def listing_documents(listings: DataFrame, products: DataFrame) -> DataFrame:
         F.slice(images, 2, MAX_IMAGES - 1).alias("other_images"), terms.alias("generic_keyword"),
         barcode.alias("externally_assigned_product_identifier"),
         F.col("barcode_exempt").alias("supplier_declared_has_product_identifier_exemption"),
-        F.col("list_price").cast("string").alias("list_price"))
+        F.greatest("list_price", "price").cast("string").alias("list_price"))
     df = _numbered(l)
     return df.select("instance_id", "message_id", "sku", F.to_json(doc).alias("document"))
 
@@ -100,10 +100,10 @@ def shipment_confirmations(orders: DataFrame, lines: DataFrame, tracking: DataFr
     items = (lines.where("order_item_id IS NOT NULL").groupBy("instance_id", "order_id")
              .agg(F.sort_array(F.collect_list(F.struct("order_item_id", "quantity"))).alias("items")))
     own = orders.where((F.col("channel") == "MFN") & ~F.col("status").eqNullSafe("Canceled"))
-    number = F.row_number().over(Window.partitionBy("instance_id").orderBy("order_id")).cast("int")
-    return (own.select("instance_id", "order_id").join(sent, ["instance_id", "order_id"])
-            .join(items, ["instance_id", "order_id"])
-            .select("instance_id", number.alias("message_id"), "order_id", "sent.*", "items"))
+    messages = (own.select("instance_id", "order_id").join(sent, ["instance_id", "order_id"])
+                .join(items, ["instance_id", "order_id"]))
+    return (numbered(messages, "instance_id", ["order_id"], "message_id")
+            .select("instance_id", "message_id", "order_id", "sent.*", "items"))
 
 
 def write_feed_files(messages: DataFrame, path: str, version: str) -> str:

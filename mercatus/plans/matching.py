@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from mercatus.functions.text import clean_text, strip_text
 from mercatus.plans import reports as R
 from mercatus.plans import settlements as S
-from mercatus.plans.orders import load_orders, order_lines
+from mercatus.plans.orders import load_orders, order_lines, with_order
 from mercatus.session import checkpointed
 from mercatus.sources.tables import read_table
 
@@ -114,12 +114,12 @@ def triage(returns: DataFrame, resolution: DataFrame, line_links: DataFrame) ->
                     "disposition_class")
 
 
-def return_rates(orders: DataFrame, lines: DataFrame, returns: DataFrame, as_of=None, days: int = 90) -> DataFrame:
+def return_rates(orders: DataFrame | None, lines: DataFrame, returns: DataFrame, as_of=None, days: int = 90) -> DataFrame:
     """Returns per hundred orders per SKU over the window, with a risk level and the top reason."""
     ts = F.lit(as_of or DEFAULT_AS_OF).cast("timestamp")
     start = ts - F.make_dt_interval(days=F.lit(days))
-    o = orders.where((F.col("purchased_at") >= start) & (F.col("purchased_at") < ts)).select("instance_id", "order_id")
-    sold = (lines.join(o, ["instance_id", "order_id"], "left_semi").where(F.length(F.coalesce("sku", F.lit(""))) > 0)
+    sold = (with_order(lines, orders).where((F.col("purchased_at") >= start) & (F.col("purchased_at") < ts)
+                                            & (F.length(F.coalesce("sku", F.lit(""))) > 0))
             .groupBy("instance_id", "sku").agg(F.countDistinct("order_id").alias("orders")))
     r = (returns.where((F.col("returned_at") >= start) & (F.col("returned_at") < ts))
          .select("instance_id", strip_text("sku").alias("sku"), F.nullif(strip_text("reason"), F.lit("")).alias("reason"))
@@ -283,7 +283,7 @@ def return_triage(spark: SparkSession, base: str) -> DataFrame:
 def return_risk(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     mo = read_table(spark, base, "marketplace_orders")
     returns = R.import_returns(read_table(spark, base, "fba_report_rows"))
-    return return_rates(load_orders(spark, base), order_lines(mo), returns, as_of)
+    return return_rates(None, order_lines(mo), returns, as_of)
 
 
 def reimbursement_matching(spark: SparkSession, base: str) -> DataFrame:

@@ -29,26 +29,31 @@ CONFIRMED_STATUSES = ("Unshipped", "PartiallyShipped", "Shipped", "InvoiceUnconf
 
 
 def prepare_documents(docs: DataFrame) -> DataFrame:
-    """Add order key, parsed times, validity, reject reason and a content hash.
+    """Add order key, parsed times, reject reason and two hashes.
 
-    The hash of the whole fetched row identifies exact re-deliveries, which
-    count once.
+    ``doc_hash``, of the whole fetched row, identifies exact re-deliveries,
+    which count once. ``doc_tie`` puts documents of the same times in order; it
+    reads short fields only, so jobs that need no more read no more.
     """
-    valid_items = F.coalesce(
-        F.forall("orderItems", lambda i: F.coalesce(F.length(strip_text(i["orderItemId"])) > 0, F.lit(False))),
-        F.lit(True))
-    out = docs.select(
+    ids = F.col("orderItems.orderItemId")
+    valid_items = F.coalesce(F.forall(ids, lambda i: F.coalesce(F.length(strip_text(i)) > 0, F.lit(False))), F.lit(True))
+    reason = (F.when(clean_text("orderId").isNull(), "missing_order_id").when(~valid_items, "missing_item_id"))
+    return docs.select(
         "*",
         clean_text("orderId").alias("order_id"),
         parse_iso_utc("lastUpdatedTime").alias("doc_updated_at"),
         F.xxhash64(*[F.col(c) for c in docs.columns]).alias("doc_hash"),
-    )
-    reason = F.when(F.col("order_id").isNull(), "missing_order_id").when(~valid_items, "missing_item_id")
-    return out.withColumn("reject_reason", reason)
+        F.xxhash64("fulfillment.fulfillmentStatus", "createdTime", "lastUpdatedTime", "proceeds.grandTotal.amount").alias("doc_tie"),
+        reason.alias("reject_reason"),
+        # read as fields here, next to the scan, so that Spark leaves out the rest of their columns
+        F.size(ids).alias("item_count"), F.col("salesChannel.channelName").alias("channel_name"),
+        F.col("proceeds.grandTotal").alias("grand_total"), F.col("fulfillment.fulfillmentStatus").alias("doc_status"))
 
 
-def _ordering() -> Column:
-    return F.struct(F.col("doc_updated_at"), F.col("fetched_at"), F.col("doc_hash"))
+def _newest(value: Column, counts: Column | None = None) -> Column:
+    """The value of an order's newest document, among those for which ``counts`` holds."""
+    order = F.struct("doc_updated_at", "fetched_at", "doc_tie", F.xxhash64(value))
+    return F.max_by(value, order if counts is None else F.when(counts, order))
 
 
 def rejected_documents(docs: DataFrame) -> DataFrame:
@@ -59,17 +64,20 @@ def rejected_documents(docs: DataFrame) -> DataFrame:
 
 
 def current_documents(docs: DataFrame) -> DataFrame:
-    """One row per order: its latest valid document plus merged status and address."""
+    """One row per order from its newest valid documents.
+
+    Each part is an aggregate of its own, so Spark neither reads nor shuffles
+    the parts that a job leaves out: item lists and addresses above all.
+    """
     valid = prepare_documents(docs).where(F.col("reject_reason").isNull())
-    status = strip_text(F.col("fulfillment.fulfillmentStatus"))
+    status = F.col("doc_status")
     address = F.col("recipient.deliveryAddress")
-    doc = F.struct(
-        F.col("createdTime"), F.col("lastUpdatedTime"), F.col("doc_updated_at"), F.col("programs"),
-        F.col("salesChannel"), F.col("proceeds"), F.col("orderItems"))
+    head = F.struct("createdTime", "doc_updated_at", "programs", "channel_name", "grand_total", "item_count")
     return valid.groupBy(*ORDER_KEY).agg(
-        F.max_by(doc, _ordering()).alias("doc"),
-        F.max_by(F.col("fulfillment.fulfillmentStatus"), F.when(F.length(status) > 0, _ordering())).alias("status"),
-        F.max_by(address, F.when(address.isNotNull(), _ordering())).alias("address"),
+        _newest(head).alias("head"),
+        _newest(status, F.length(strip_text(status)) > 0).alias("status"),
+        _newest(address, address.isNotNull()).alias("address"),
+        _newest(F.col("orderItems")).alias("items"),
         F.size(F.collect_set(F.struct("fetched_at", "doc_hash"))).cast("bigint").alias("fetch_count"),
     )
 
@@ -78,15 +86,15 @@ def import_orders(docs: DataFrame, instances: DataFrame) -> DataFrame:
     """Current order rows: status, channel, dates, total, currency and address."""
     cur = current_documents(docs)
     inst = F.broadcast(instances.select("instance_id", F.col("currency").alias("instance_currency")))
-    total = F.coalesce(parse_plain_decimal(F.col("doc.proceeds.grandTotal.amount")), F.lit(0).cast(MONEY))
-    currency = F.coalesce(clean_text(F.col("doc.proceeds.grandTotal.currencyCode")), F.col("instance_currency"))
-    programs = F.coalesce(F.col("doc.programs"), F.array().cast("array<string>"))
+    total = F.coalesce(parse_plain_decimal(F.col("head.grand_total.amount")), F.lit(0).cast(MONEY))
+    currency = F.coalesce(clean_text(F.col("head.grand_total.currencyCode")), F.col("instance_currency"))
+    programs = F.coalesce(F.col("head.programs"), F.array().cast("array<string>"))
     return cur.join(inst, "instance_id", "left").select(
         "instance_id", "order_id",
         F.col("status"),
-        F.when(F.col("doc.salesChannel.channelName") == "MARKETPLACE", "AFN").otherwise("MFN").alias("channel"),
-        parse_iso_utc(F.col("doc.createdTime")).alias("purchased_at"),
-        F.col("doc.doc_updated_at").alias("updated_at"),
+        F.when(F.col("head.channel_name") == "MARKETPLACE", "AFN").otherwise("MFN").alias("channel"),
+        parse_iso_utc(F.col("head.createdTime")).alias("purchased_at"),
+        F.col("head.doc_updated_at").alias("updated_at"),
         total.cast(MONEY).alias("total"),
         currency.alias("currency"),
         F.array_contains(programs, "PRIME").alias("is_prime"),
@@ -94,7 +102,7 @@ def import_orders(docs: DataFrame, instances: DataFrame) -> DataFrame:
         strip_text(F.col("address.name")).alias("ship_name"),
         F.col("address.city").alias("ship_city"),
         F.col("address.countryCode").alias("ship_country"),
-        F.coalesce(F.size("doc.orderItems"), F.lit(0)).cast("int").alias("item_count"),
+        F.greatest(F.coalesce("head.item_count", F.lit(0)), F.lit(0)).cast("int").alias("item_count"),
         "fetch_count",
         F.col("address").alias("address"),
     )
@@ -110,8 +118,12 @@ def _money(c: Column) -> Column:
 
 
 def order_lines(docs: DataFrame) -> DataFrame:
-    """One row per item of each order's current document, with its amounts."""
-    cur = current_documents(docs).select(*ORDER_KEY, F.explode("doc.orderItems").alias("item"))
+    """One row per item of each order's current document, with its amounts and the order's status and time.
+
+    Jobs over sold items need no second look at the orders then.
+    """
+    cur = current_documents(docs).select(*ORDER_KEY, "status", parse_iso_utc(F.col("head.createdTime")).alias("purchased_at"),
+                                         F.explode("items").alias("item"))
     breakdowns = F.coalesce(F.col("item.proceeds.breakdowns"), F.array())
 
     def first_of(kind: str) -> Column:
@@ -120,7 +132,7 @@ def order_lines(docs: DataFrame) -> DataFrame:
     item = first_of("ITEM")
     tax = F.get(F.filter(F.coalesce(item["detailedBreakdowns"], F.array()), lambda d: d["subtype"] == "TAX"), 0)
     lines = cur.select(
-        *ORDER_KEY,
+        *ORDER_KEY, "status", "purchased_at",
         F.col("item.orderItemId").alias("order_item_id"),
         strip_text(F.col("item.product.sellerSku")).alias("sku"),
         strip_text(F.col("item.product.asin")).alias("asin"),
@@ -135,6 +147,13 @@ def order_lines(docs: DataFrame) -> DataFrame:
                                            - F.col("discount")).cast(MONEY))
 
 
+def with_order(lines: DataFrame, orders: DataFrame | None) -> DataFrame:
+    """Order lines with the status and time of their order in ``orders``; without it, lines that have them already."""
+    if orders is None:
+        return lines
+    return lines.drop("status", "purchased_at").join(orders.select(*ORDER_KEY, "status", "purchased_at"), ORDER_KEY)
+
+
 def status_changes(docs: DataFrame) -> DataFrame:
     """Every real status transition per order, in marketplace update order.
 
@@ -143,14 +162,14 @@ def status_changes(docs: DataFrame) -> DataFrame:
     fetches add no transitions.
     """
     valid = prepare_documents(docs).where(F.col("reject_reason").isNull())
-    status = F.col("fulfillment.fulfillmentStatus")
+    status = F.col("doc_status")
     known = F.when(F.length(strip_text(status)) > 0, status)
-    w = Window.partitionBy(*ORDER_KEY).orderBy("doc_updated_at", "fetched_at", "doc_hash")
+    w = Window.partitionBy(*ORDER_KEY).orderBy("doc_updated_at", "fetched_at", "doc_tie")
     before = F.last(known, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
     walked = valid.select(*ORDER_KEY, known.alias("status"), before.alias("previous_status"),
-                          F.col("doc_updated_at").alias("changed_at"), "fetched_at", "doc_hash")
+                          F.col("doc_updated_at").alias("changed_at"), "fetched_at", "doc_tie")
     changes = walked.where(F.col("status").isNotNull() & ~F.col("status").eqNullSafe(F.col("previous_status")))
-    seq = F.row_number().over(Window.partitionBy(*ORDER_KEY).orderBy("changed_at", "fetched_at", "doc_hash"))
+    seq = F.row_number().over(Window.partitionBy(*ORDER_KEY).orderBy("changed_at", "fetched_at", "doc_tie"))
     return changes.select(*ORDER_KEY, seq.cast("int").alias("seq"), "previous_status", "status", "changed_at")
 
 
@@ -200,7 +219,7 @@ def order_import(spark: SparkSession, base: str) -> DataFrame:
 
 def order_lines_import(spark: SparkSession, base: str) -> DataFrame:
     """One row per item of each order's current document."""
-    return order_lines(read_table(spark, base, "marketplace_orders"))
+    return order_lines(read_table(spark, base, "marketplace_orders")).drop("status", "purchased_at")
 
 
 def order_status_changes(spark: SparkSession, base: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from mercatus.functions.amounts import MONEY
 from mercatus.functions.text import strip_text
-from mercatus.plans.orders import CONFIRMED_STATUSES, load_orders, order_lines
+from mercatus.plans.orders import CONFIRMED_STATUSES, load_orders, order_lines, with_order
 from mercatus.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
@@ -110,17 +110,12 @@ def kpis(orders: DataFrame, listings: DataFrame, as_of=DEFAULT_AS_OF, period_day
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("active_listings", "low_stock", "out_of_stock")])
 
 
-def _window_lines(orders: DataFrame, lines: DataFrame, start, end) -> DataFrame:
-    sel = orders.where((F.col("purchased_at") >= start) & (F.col("purchased_at") < end)).select(
-        "instance_id", "order_id")
-    return lines.join(sel, ["instance_id", "order_id"], "left_semi")
-
-
-def top_products_by_units(orders: DataFrame, lines: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30,
+def top_products_by_units(orders: DataFrame | None, lines: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30,
                           k: int = 10) -> DataFrame:
     """The k best-selling labels by units per account; ties by label (binary order)."""
     ts = _ts(as_of)
-    lw = _window_lines(orders, lines, ts - F.expr(f"INTERVAL {int(days)} DAYS"), ts)
+    start = ts - F.expr(f"INTERVAL {int(days)} DAYS")
+    lw = with_order(lines, orders).where((F.col("purchased_at") >= start) & (F.col("purchased_at") < ts))
     title, sku = F.col("title"), F.col("sku")
     label = (F.when(F.length(title) > 0, title).when(F.length(F.coalesce(sku, F.lit(""))) > 0, sku)
              .otherwise(F.lit("Unknown")))
@@ -183,13 +178,12 @@ def distinct_buyers(orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("orders"), F.theta_sketch_estimate(sketch).cast("bigint").alias("buyers"))
 
 
-def demand(orders: DataFrame, lines: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def demand(orders: DataFrame | None, lines: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Confirmed units per SKU: last 7 and 30 days and thirteen weekly buckets."""
     ts = _ts(as_of)
-    conf = orders.where(F.col("status").isin(*CONFIRMED_STATUSES)
-                        & (F.col("purchased_at") >= ts - F.expr("INTERVAL 91 DAYS")) & (F.col("purchased_at") < ts))
-    lw = lines.where(F.length(F.coalesce("sku", F.lit(""))) > 0).join(
-        conf.select("instance_id", "order_id", "purchased_at"), ["instance_id", "order_id"])
+    lw = with_order(lines, orders).where(
+        F.col("status").isin(*CONFIRMED_STATUSES) & (F.length(F.coalesce("sku", F.lit(""))) > 0)
+        & (F.col("purchased_at") >= ts - F.expr("INTERVAL 91 DAYS")) & (F.col("purchased_at") < ts))
     age_days = (F.unix_micros(ts) - F.unix_micros(F.col("purchased_at"))) / F.lit(86400 * 1_000_000)
     bucket = (13 - F.ceil(age_days / 7)).cast("int")
     lw = lw.withColumn("bucket", bucket)
@@ -233,7 +227,7 @@ DEFAULT_FORECAST_CUTOFF = dt.datetime(2026, 6, 3, tzinfo=dt.timezone.utc)
 HISTORY_WEEKS = 13
 
 
-def forecast_demand(orders: DataFrame, lines: DataFrame, cutoff=DEFAULT_FORECAST_CUTOFF,
+def forecast_demand(orders: DataFrame | None, lines: DataFrame, cutoff=DEFAULT_FORECAST_CUTOFF,
                     horizon_weeks: int = 4) -> DataFrame:
     """Confirmed units expected per SKU in the weeks after ``cutoff``.
 
@@ -266,8 +260,7 @@ def sales_kpis(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, period_days:
 
 
 def top_products(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, days: int = 30, k: int = 10) -> DataFrame:
-    orders = _before(load_orders(spark, base), as_of)
-    return top_products_by_units(orders, order_lines(read_table(spark, base, "marketplace_orders")), as_of, days, k)
+    return top_products_by_units(None, order_lines(read_table(spark, base, "marketplace_orders")), as_of, days, k)
 
 
 def best_worst_sellers(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -283,7 +276,7 @@ def approx_distinct_buyers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def demand_history(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return demand(load_orders(spark, base), order_lines(read_table(spark, base, "marketplace_orders")), as_of)
+    return demand(None, order_lines(read_table(spark, base, "marketplace_orders")), as_of)
 
 
 def unit_economics(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -292,4 +285,4 @@ def unit_economics(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataF
 
 
 def demand_forecast(spark: SparkSession, base: str, cutoff=DEFAULT_FORECAST_CUTOFF) -> DataFrame:
-    return forecast_demand(load_orders(spark, base), order_lines(read_table(spark, base, "marketplace_orders")), cutoff)
+    return forecast_demand(None, order_lines(read_table(spark, base, "marketplace_orders")), cutoff)

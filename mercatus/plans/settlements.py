@@ -458,17 +458,17 @@ def write_partitioned(df: DataFrame, path: str, version: str, partition_by: str
 
 def amount_cleaning(spark: SparkSession, base: str) -> DataFrame:
     """Typed amount and total cells of every settlement row."""
-    return clean_amounts(read_table(spark, base, "settlement_rows").distinct())
+    return clean_amounts(read_table(spark, base, "settlement_rows"))
 
 
 def timestamp_cleaning(spark: SparkSession, base: str) -> DataFrame:
     """UTC timestamps of the date cells of every settlement row."""
-    return clean_timestamps(read_table(spark, base, "settlement_rows").distinct())
+    return clean_timestamps(read_table(spark, base, "settlement_rows"))
 
 
 def settlement_line_categories(spark: SparkSession, base: str) -> DataFrame:
     """Category and fee subtype of every readable settlement row."""
-    return categorise_lines(read_table(spark, base, "settlement_rows").distinct())
+    return categorise_lines(read_table(spark, base, "settlement_rows"))
 
 
 def settlement_import(spark: SparkSession, base: str) -> DataFrame:
