@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from mercatus.llm.storage import document_key, read_table
 from mercatus.session import stored
 
-# a value of 8 or more characters after = or :, or any token of 16 or more
-CANDIDATE = (r"""(?<![A-Za-z0-9+/_-])(?:(?<=[=:]["' ]{0,2})[A-Za-z0-9+/_.-]{8,}|[A-Za-z0-9+/_-]{16,})={0,2}""")
+# after = or :, a value of 8 or more characters, in quotes all up to the closing one; or any token of 16 or more
+CANDIDATE = (r"""(?<![A-Za-z0-9+/_-])(?:(?<=[=:] ?")[^"\s]{8,}(?=")|(?<=[=:] ?')[^'\s]{8,}(?=')"""
+             r"""|(?:(?<=[=:]["' ]{0,2})[A-Za-z0-9+/_.-]{8,}|[A-Za-z0-9+/_-]{16,})={0,2})""")
 # documented formats: cloud access keys, source hosts' tokens, chat tokens, payment keys; a full stop may follow
 ISSUED = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|[sr]k_live_[A-Za-z0-9]{16,})\.*$"
 # the part of an issuer's format that all its keys begin with

@@ -47,16 +47,19 @@ def shuffled(docs: DataFrame, shards: int = SHARDS, seed: int = SEED, bucket_byt
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     sizes = (placed.groupBy("shard", "bucket").agg(F.count("*").alias("n"))
              .select("shard", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first")))
-    # sorting first makes the shuffle independent of the order in which records arrive
-    items = placed.groupBy("shard", "bucket").agg(F.collect_list("item").alias("items"))
+    # Sorting first makes the shuffle independent of the order in which records
+    # arrive. It also draws on the number of its task, so buckets are dealt to
+    # tasks by their own count, whatever the session's number of partitions.
+    items = (placed.repartition(shards * buckets, "shard", "bucket").groupBy("shard", "bucket")
+             .agg(F.collect_list("item").alias("items")))
     items = items.select("shard", "bucket", F.posexplode(F.shuffle(F.array_sort("items"), seed)).alias("place", "item"))
     return (items.join(sizes, ["shard", "bucket"])
             .select("item.record.*", "shard", (F.col("first") + F.col("place")).cast("long").alias("slot")))
 
 
 def write_shards(records: DataFrame, folder: str) -> None:
-    """Write shuffled records as one folder per shard, in slot order."""
-    (records.repartition("shard").sortWithinPartitions("shard", "slot")
+    """Write shuffled records as one folder per shard, whose files in order of their names hold the slots in order."""
+    (records.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
      .write.partitionBy("shard").parquet(folder))
 
 

@@ -247,6 +247,23 @@ def test_shards(docs):
     assert grown.where("a != b AND b != 16").count() == 0
 
 
+def test_shards_do_not_depend_on_the_number_of_partitions(spark, docs):
+    places = []
+    for n in (3, 7):
+        spark.conf.set("spark.sql.shuffle.partitions", str(n))
+        got = sharding.shuffled(docs, shards=3, bucket_bytes=2000).collect()
+        places.append(sorted((r.shard, r.slot, str(r.doc_id), str(r.text)) for r in got))
+    spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert places[0] == places[1]
+
+
+def test_files_of_a_shard_hold_its_slots_in_order(spark, docs, tmp_path):
+    sharding.write_shards(sharding.shuffled(docs, shards=2, bucket_bytes=2000), str(tmp_path / "shards"))
+    for folder in (tmp_path / "shards").glob("shard=*"):
+        slots = [r.slot for file in sorted(folder.glob("*.parquet")) for r in spark.read.parquet(str(file)).collect()]
+        assert slots == list(range(len(slots)))
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id string, text string")

@@ -112,3 +112,11 @@ def test_rare_formats_are_in_the_training_sample(spark):
     labelled = spark.createDataFrame([*rows, (700, "unknown", None)], "finding long, candidate string, label double")
     got = Counter(r.candidate[:4] if r.finding >= 300 else "" for r in secrets.training_sample(labelled, 12).collect())
     assert got == {"": 5, "AKIA": 2, "sk_l": 5, "word": 9}
+
+
+def test_quoted_values_are_found_whole(spark):
+    """Made-up passwords with punctuation."""
+    texts = ['password = "p@ss!Word#2024x"', "token: 'Tr0ub4dor&3xyz'", 'he said: "no secret words" and left']
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = {(r.doc_id, r.candidate) for r in secrets.findings(docs).collect()}
+    assert got == {(0, "p@ss!Word#2024x"), (1, "Tr0ub4dor&3xyz")}
