@@ -13,6 +13,9 @@ Each module holds one operator and a thin query that applies it to the
 * ``packing``          - documents packed into sequences of fixed length
 * ``importance``       - documents chosen by importance resampling
 * ``sharding``         - documents shuffled into shards
+* ``conversation_tree`` - openings that conversations share, as a tree
+* ``collocations``     - phrases whose words stand together more often than chance
+* ``class_model``      - likelihood of texts under a model of word classes
 
 Spark reads, shuffles and joins the rows. Numpy and Arrow work inside tasks
 on batches of bounded size.

@@ -24,7 +24,7 @@ from mercatus.session import stored
 LEAST = 100
 LONGEST = 5
 TOP = 2000
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 20
 # frequent pairs are marked in a bitmap of this many bits (8 MB); further pairs that share a bit cost time only
 FILTER_BITS = 26
 UNKNOWN = "und"
@@ -83,6 +83,8 @@ def phrase_counts(docs: DataFrame, sizes: range, pairs: np.ndarray | None = None
                 for lang in pc.unique(part.column("lang")):
                     texts = part.column("text").filter(pc.equal(part.column("lang"), lang))
                     yield from counted(lang.as_py(), texts)
+            # Spark's own memory needs the room
+            pa.default_memory_pool().release_unused()
 
     def counted(lang: str, texts: pa.Array) -> Iterator[pa.RecordBatch]:
         words = find_words(texts, PHRASE_WORD)
