@@ -150,14 +150,14 @@ def balances_at_runs(moves: DataFrame, runs: DataFrame) -> DataFrame:
     # One short array of run times per seller account; its size is the
     # number of runs of the account.
     times = runs.groupBy("instance_id").agg(F.array_sort(F.collect_list("run_at")).alias("run_times"))
-    legs = _signed_moves(moves).join(F.broadcast(times), "instance_id")
+    legs = _signed_moves(moves).join(times, "instance_id")
     # first run strictly after the move: index = runs at or before done_at, plus one
     legs = legs.withColumn("k", F.size(F.filter("run_times", lambda t: t <= F.col("done_at"))) + 1)
     legs = legs.where(F.col("k") <= F.size("run_times"))
     per_k = legs.groupBy("instance_id", "product_id", "bucket", "k").agg(F.sum("delta").alias("delta"))
     n_runs = times.select("instance_id", F.size("run_times").alias("n"))
     first_k = per_k.groupBy("instance_id", "product_id", "bucket").agg(F.min("k").alias("k0"))
-    grid = first_k.join(F.broadcast(n_runs), "instance_id").select(
+    grid = first_k.join(n_runs, "instance_id").select(
         "instance_id", "product_id", "bucket", F.explode(F.sequence("k0", "n")).alias("k"))
     filled = grid.join(per_k, ["instance_id", "product_id", "bucket", "k"], "left")
     w = Window.partitionBy("instance_id", "product_id", "bucket").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
