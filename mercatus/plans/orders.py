@@ -56,6 +56,17 @@ def _newest(value: Column, counts: Column | None = None) -> Column:
     return F.max_by(value, order if counts is None else F.when(counts, order))
 
 
+def _order_parts() -> dict[str, Column]:
+    """What an order's documents say together, as aggregates over them."""
+    status, address = F.col("doc_status"), F.col("recipient.deliveryAddress")
+    return {
+        "head": _newest(F.struct("createdTime", "doc_updated_at", "programs", "channel_name", "grand_total", "item_count")),
+        "status": _newest(status, F.length(strip_text(status)) > 0),
+        "address": _newest(address, address.isNotNull()),
+        "items": _newest(F.col("orderItems")),
+    }
+
+
 def rejected_documents(docs: DataFrame) -> DataFrame:
     """Fetched documents that cannot be imported, with the reason."""
     return (prepare_documents(docs).where(F.col("reject_reason").isNotNull())
@@ -70,14 +81,8 @@ def current_documents(docs: DataFrame) -> DataFrame:
     the parts that a job leaves out: item lists and addresses above all.
     """
     valid = prepare_documents(docs).where(F.col("reject_reason").isNull())
-    status = F.col("doc_status")
-    address = F.col("recipient.deliveryAddress")
-    head = F.struct("createdTime", "doc_updated_at", "programs", "channel_name", "grand_total", "item_count")
     return valid.groupBy(*ORDER_KEY).agg(
-        _newest(head).alias("head"),
-        _newest(status, F.length(strip_text(status)) > 0).alias("status"),
-        _newest(address, address.isNotNull()).alias("address"),
-        _newest(F.col("orderItems")).alias("items"),
+        *[part.alias(name) for name, part in _order_parts().items()],
         F.size(F.collect_set(F.struct("fetched_at", "doc_hash"))).cast("bigint").alias("fetch_count"),
     )
 
@@ -173,6 +178,30 @@ def status_changes(docs: DataFrame) -> DataFrame:
     return changes.select(*ORDER_KEY, seq.cast("int").alias("seq"), "previous_status", "status", "changed_at")
 
 
+def import_log(docs: DataFrame) -> DataFrame:
+    """What each fetch did to its order: created, updated, unchanged or rejected, with the reason.
+
+    Documents count in the order in which they were fetched. One that is older
+    than what is known, or says the same, leaves its order unchanged, as
+    does a repeated delivery. The time of its last update alone is no change.
+    Documents of one order fetched at the same moment count as one fetch.
+    """
+    known = prepare_documents(docs)
+    refused = (known.where(F.col("reject_reason").isNotNull())
+               .select(*ORDER_KEY, "fetched_at", F.lit("rejected").alias("outcome"), "reject_reason").distinct())
+    order = Window.partitionBy(*ORDER_KEY)
+    # all documents up to and including a fetch; an order has few
+    so_far = order.orderBy("fetched_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = known.where(F.col("reject_reason").isNull()).select(
+        *ORDER_KEY, "fetched_at", *[part.over(so_far).alias(name) for name, part in _order_parts().items()])
+    content = F.xxhash64(F.col("head").dropFields("doc_updated_at"), "status", "address", "items")
+    fetches = merged.select(*ORDER_KEY, "fetched_at", content.alias("content")).dropDuplicates([*ORDER_KEY, "fetched_at"])
+    before = F.lag("content").over(order.orderBy("fetched_at"))
+    outcome = (F.when(before.isNull(), "created").when(before == F.col("content"), "unchanged").otherwise("updated"))
+    return (fetches.select(*ORDER_KEY, "fetched_at", outcome.alias("outcome"), F.lit(None).cast("string").alias("reject_reason"))
+            .unionByName(refused))
+
+
 def delivery_status(orders: DataFrame) -> DataFrame:
     """Delivery status and a one-line address per imported order."""
     st = F.col("status")
@@ -217,6 +246,11 @@ def order_import(spark: SparkSession, base: str) -> DataFrame:
     return load_orders(spark, base).select(*ORDER_COLUMNS)
 
 
+def order_import_log(spark: SparkSession, base: str) -> DataFrame:
+    """What each fetch did to its order."""
+    return import_log(read_table(spark, base, "marketplace_orders"))
+
+
 def order_lines_import(spark: SparkSession, base: str) -> DataFrame:
     """One row per item of each order's current document."""
     return order_lines(read_table(spark, base, "marketplace_orders")).drop("status", "purchased_at")

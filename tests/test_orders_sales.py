@@ -148,3 +148,24 @@ def test_distinct_buyers_exact_when_small(spark):
     orders = O.import_orders(docs_df(spark, rows), instances_df(spark))
     r = SA.distinct_buyers(orders).first()
     assert r["orders"] == 9 and r["buyers"] == 3
+
+
+def test_import_log_names_what_each_fetch_did(spark):
+    late = dt.datetime(2026, 6, 24, 9)
+    rows = [
+        doc("A", "2026-06-20T12:00:00Z", F1, "Pending", name=None),
+        doc("A", "2026-06-21T12:00:00Z", F2, "Shipped"), doc("A", "2026-06-21T12:00:00Z", F2, "Shipped"),
+        doc("A", "2026-06-20T18:00:00Z", F3, "Unshipped"),             # older than what is known
+        doc("A", "2026-06-22T12:00:00Z", late, "", name=None),         # newer, but says nothing new
+        doc("B", "2026-06-21T12:00:00Z", F1, "Shipped"), doc("B", "2026-06-21T13:00:00Z", F2, "Shipped", total="11.00"),
+        doc("B", "2026-06-21T12:00:00Z", F2, "Shipped", instance=2),
+        doc(" ", "2026-06-21T12:00:00Z", F1, "Shipped"),
+        doc("C", "2026-06-21T12:00:00Z", F1, "Shipped", items=[item(None, "X", 1, "1")]),
+        doc("C", "2026-06-21T12:00:00Z", F2, "Shipped"),
+    ]
+    got = O.import_log(docs_df(spark, rows)).collect()
+    assert sorted((r.instance_id, r.order_id or "", r.fetched_at.day, r.outcome, r.reject_reason) for r in got) == [
+        (1, "", 21, "rejected", "missing_order_id"),
+        (1, "A", 21, "created", None), (1, "A", 22, "updated", None), (1, "A", 23, "unchanged", None), (1, "A", 24, "unchanged", None),
+        (1, "B", 21, "created", None), (1, "B", 22, "updated", None),
+        (1, "C", 21, "rejected", "missing_item_id"), (1, "C", 22, "created", None), (2, "B", 22, "created", None)]
