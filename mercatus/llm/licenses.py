@@ -3,7 +3,7 @@
 Each notice template is indexed by its highest-IDF words, with their places in
 it. A text's index words are looked up there; those that agree on where a
 template would start give a candidate, which must also hold the template's key
-phrase in place. Document frequencies are counted over the whole corpus.
+phrases in place; they name family and version, so relatives aren't mixed up. Document frequencies are counted over the whole corpus.
 """
 
 from __future__ import annotations
@@ -14,27 +14,36 @@ from pyspark.sql import functions as F
 from mercatus.llm.storage import read_table
 from mercatus.session import stored
 
-# label: (notice, key phrase that must stand in it)
-NOTICES = {
-    "apache-2.0": ("licensed under the apache license version 2 0", "apache license"),
-    "mit": ("released under the mit license", "mit license"),
-    "mit-grant": ("permission is hereby granted free of charge to any person obtaining a copy of this software "
-                  "and associated documentation files", "free of charge to any person"),
-    "gpl-2.0": ("licensed under the gnu general public license version 2", "general public license version 2"),
-    "gpl-3.0": ("licensed under the gnu general public license version 3", "general public license version 3"),
-    "lgpl-3.0": ("licensed under the gnu lesser general public license version 3", "lesser general public license"),
-    "agpl-3.0": ("licensed under the gnu affero general public license version 3", "affero general public license"),
-    "mpl-2.0": ("this source code form is subject to the terms of the mozilla public license v 2 0",
-                "mozilla public license"),
-    "bsd": ("redistribution and use in source and binary forms with or without modification are permitted provided "
-            "that the following conditions are met", "source and binary forms"),
-    "isc": ("permission to use copy modify and or distribute this software for any purpose with or without fee is "
-            "hereby granted", "with or without fee"),
-    "cc-by-4.0": ("licensed under cc by 4 0", "cc by 4 0"),
-    "cc-by-sa-4.0": ("licensed under cc by sa 4 0", "cc by sa 4 0"),
-    "cc-by-nc-4.0": ("licensed under cc by nc 4 0", "cc by nc 4 0"),
-    "unlicense": ("this is free and unencumbered software released into the public domain", "unencumbered software"),
-}
+# licences named by family and version: label, name in words, version in words
+VERSIONED = [
+    ("apache-2.0", "apache license", "2 0"),
+    ("gpl-2.0", "gnu general public license", "2"),
+    ("gpl-3.0", "gnu general public license", "3"),
+    ("lgpl-2.1", "gnu lesser general public license", "2 1"),
+    ("lgpl-3.0", "gnu lesser general public license", "3"),
+    ("agpl-3.0", "gnu affero general public license", "3"),
+]
+# label, notice, key phrases that must all stand in it
+NOTICES = [
+    ("mit", "released under the mit license", ("mit license",)),
+    ("mit-grant", "permission is hereby granted free of charge to any person obtaining a copy of this software "
+                  "and associated documentation files", ("free of charge to any person",)),
+    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0",
+     ("mozilla public license v 2 0",)),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided "
+            "that the following conditions are met", ("source and binary forms",)),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is "
+            "hereby granted", ("with or without fee",)),
+    ("cc-by-4.0", "licensed under cc by 4 0", ("cc by 4 0",)),
+    ("cc-by-sa-4.0", "licensed under cc by sa 4 0", ("cc by sa 4 0",)),
+    ("cc-by-nc-4.0", "licensed under cc by nc 4 0", ("cc by nc 4 0",)),
+    ("unlicense", "this is free and unencumbered software released into the public domain", ("unencumbered software",)),
+    *[(label, f"licensed under the {name} version {version}", (f"{name} version {version}",))
+      for label, name, version in VERSIONED],
+    # the header that its authors advise for each file
+    *[(label, f"under the terms of the {name} as published by the free software foundation either version {version} of the license",
+       (name, f"version {version} of the license")) for label, name, version in VERSIONED if name.startswith("gnu")],
+]
 # words that alone say which licence is meant, each counted wherever it stands
 PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
 INDEX_WORDS = 3
@@ -74,25 +83,25 @@ def phrase_measures(words: Column) -> list[Column]:
             labels.alias("base_labels")]
 
 
-def notice_index(spark: SparkSession, texts: DataFrame, notices: dict[str, tuple[str, str]]) -> DataFrame:
-    """(word, label, place, notice, phrase): the words of each notice that are rarest in the corpus.
+def notice_index(spark: SparkSession, texts: DataFrame, notices: list[tuple[str, str, tuple[str, ...]]]) -> DataFrame:
+    """(word, label, place, notice, phrases): the words of each notice that are rarest in the corpus.
 
     ``texts`` has an array of words per document, each word of which counts once.
     """
     templates = spark.range(1).select(F.inline(F.array(*[
-        F.struct(F.lit(label).alias("label"), F.split(F.lit(notice), " ").alias("notice"), F.lit(phrase).alias("phrase"))
-        for label, (notice, phrase) in notices.items()])))
-    known = sorted({w for notice, _ in notices.values() for w in notice.split()})
+        F.struct(F.lit(label).alias("label"), F.split(F.lit(notice), " ").alias("notice"),
+                 F.array(*map(F.lit, phrases)).alias("phrases")) for label, notice, phrases in notices])))
+    known = sorted({w for _, notice, _ in notices for w in notice.split()})
     frequency = (texts.select(F.explode(F.array_intersect("words", F.array(*map(F.lit, known)))).alias("word"))
                  .groupBy("word").agg(F.count("*").alias("n_docs")))
-    placed = templates.select("label", "notice", "phrase", F.posexplode("notice").alias("place", "word"))
-    rarest = (placed.join(frequency, "word", "left").fillna(0, ["n_docs"]).groupBy("label", "notice", "phrase")
+    placed = templates.select("label", "notice", "phrases", F.posexplode("notice").alias("place", "word"))
+    rarest = (placed.join(frequency, "word", "left").fillna(0, ["n_docs"]).groupBy("notice")
               .agg(F.slice(F.sort_array(F.collect_set(F.struct("n_docs", "word"))), 1, INDEX_WORDS).alias("rare"))
-              .select("label", F.explode("rare.word").alias("word")))
-    return placed.join(rarest, ["label", "word"])
+              .select("notice", F.explode("rare.word").alias("word")))
+    return placed.join(rarest, ["notice", "word"])
 
 
-def notices_in(docs: DataFrame, notices: dict[str, tuple[str, str]] | None = None) -> tuple[DataFrame, DataFrame]:
+def notices_in(docs: DataFrame, notices: list[tuple[str, str, tuple[str, ...]]] | None = None) -> tuple[DataFrame, DataFrame]:
     """Documents numbered by ``row`` with their phrase measures, and the notices found in them.
 
     Notices are (row, label, start, score); the score is the share of the
@@ -107,7 +116,7 @@ def notices_in(docs: DataFrame, notices: dict[str, tuple[str, str]] | None = Non
     index = stored(notice_index(spark, texts, notices), "licence-index")
     rare = sorted({r.word for r in index.select("word").distinct().collect()})
     rare = F.array(*map(F.lit, rare)).cast("array<string>")
-    reach = max(len(n.split()) for n, _ in notices.values())
+    reach = max(len(n.split()) for _, n, _ in notices)
     # only texts with index words are searched for their places
     near = F.filter(F.transform("words", lambda w, i: F.struct(w.alias("word"), i.alias("at"))),
                     lambda x: F.array_contains(rare, x["word"]))
@@ -132,12 +141,14 @@ def notices_in(docs: DataFrame, notices: dict[str, tuple[str, str]] | None = Non
              .withColumn("text", F.expr("concat(array_repeat(cast(null AS string), missing), slice("
                                         "around, before - place + missing + 1, size(notice) - missing))")))
     score = F.size(F.filter(F.arrays_zip("text", "notice"), lambda x: x["text"] == x["notice"])) / F.size("notice")
-    hits = (lined.groupBy("row", "label", "start")
-            .agg(F.count_distinct("word").alias("agreeing"), F.first("phrase").alias("phrase"),
+    standing = F.concat(F.lit(" "), F.array_join("text", " "), F.lit(" "))
+    hits = (lined.groupBy("row", "label", "notice", "start")
+            .agg(F.count_distinct("word").alias("agreeing"), F.first("phrases").alias("phrases"),
                  F.first("text").alias("text"), F.max(score).alias("score"))
             .where((F.col("agreeing") >= AGREEING)
-                   & F.concat(F.lit(" "), F.array_join("text", " "), F.lit(" "))
-                   .contains(F.concat(F.lit(" "), F.col("phrase"), F.lit(" ")))))
+                   & F.forall("phrases", lambda p: standing.contains(F.concat(F.lit(" "), p, F.lit(" ")))))
+            # notices of one licence may agree on a place
+            .groupBy("row", "label", "start").agg(F.max("score").alias("score")))
     return found.drop("near"), hits.select("row", "label", "start", "score")
 
 

@@ -196,6 +196,23 @@ def test_licence_titles_are_found_at_the_start_of_a_text_too(spark):
          [(0, "gpl-3.0", -3, 6 / 9), (1, "apache-2.0", -3, 5 / 8), (3, "gpl-3.0", 0, 6 / 9), (4, "apache-2.0", 0, 5 / 8)])
 
 
+def test_licences_of_one_family_are_told_apart(spark):
+    header = ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU {} "
+              "Public License as published by the Free Software Foundation; either version {} of the License, or (at your "
+              "option) any later version.")
+    texts = {"gpl-2.0": ["Licensed under the GNU General Public License, version 2", header.format("General", 2)],
+             "gpl-3.0": [header.format("General", 3)], "agpl-3.0": [header.format("Affero General", 3)],
+             "lgpl-2.1": ["Licensed under the GNU Lesser General Public License, version 2.1", header.format("Lesser General", 2.1),
+                          "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"],
+             "lgpl-3.0": ["licensed under the GNU Lesser General Public License version 3", header.format("Lesser General", 3)],
+             "mpl-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+             None: ["under the terms of the General Public License", "a version 3 of the license"]}
+    rows = [(i, text, label) for i, (label, text) in enumerate((name, t) for name, many in texts.items() for t in many)]
+    found, notices = licenses.notices_in(spark.createDataFrame(rows, "doc_id long, text string, label string"))
+    got = notices.join(found, "row").select("doc_id", "label").distinct().collect()
+    same(got, [(i, label) for i, _, label in rows if label])
+
+
 def test_packing_keeps_every_token_once(docs, rows):
     from tokenizers import Tokenizer
 
