@@ -35,26 +35,32 @@ def _apply_polls(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
     instance_id, shipment_id = key
     max_poll, lines_json = state.get if state.exists else (None, "{}")
     lines = json.loads(lines_json)
-    # copies of a poll delivered twice carry the same (poll_no, item position)
-    items = pd.concat(list(batches), ignore_index=True).drop_duplicates(["poll_no", "pos"])
+    polls = {}
+    # plain loops: a shipment has few items, and grouping them in pandas takes far longer than the rule itself
+    for item in pd.concat(list(batches), ignore_index=True).itertuples(index=False):
+        if pd.notna(item.poll_no):
+            # copies of a poll delivered twice carry the same (poll_no, item position)
+            polls.setdefault(item.poll_no, {}).setdefault(item.pos, item)
     out = []
-    for poll_no, poll in sorted(items.groupby("poll_no"), key=lambda kv: kv[0]):
+    for poll_no, poll in sorted(polls.items(), key=lambda kv: kv[0]):
         if max_poll is not None and poll_no <= max_poll:
             continue
-        if bool(poll["bad"].any()):
+        if any(item.bad for item in poll.values()):
             continue
         max_poll = int(poll_no)
-        present = poll[poll["sku"].notna()]
-        for sku, rows in present.groupby("sku"):
-            first = rows.iloc[0]
-            if pd.isna(first["line_count"]) or int(first["line_count"]) != 1 or not bool(first["storable"]):
+        by_sku = {}
+        for item in poll.values():
+            if isinstance(item.sku, str):
+                by_sku.setdefault(item.sku, []).append(item)
+        for sku, rows in by_sku.items():
+            first = rows[0]
+            if first.line_count != 1 or not first.storable:
                 continue
-            line_fnsku = first["line_fnsku"]
-            fnskus = {f for f in rows["fnsku"] if isinstance(f, str) and f}
-            if isinstance(line_fnsku, str) and any(f != line_fnsku for f in fnskus):
+            fnskus = {item.fnsku for item in rows if isinstance(item.fnsku, str) and item.fnsku}
+            if isinstance(first.line_fnsku, str) and fnskus - {first.line_fnsku}:
                 continue
-            d = int(first["dispatched"])
-            r = int(rows["received"].fillna(0).sum())
+            d = int(first.dispatched)
+            r = int(sum(item.received for item in rows if pd.notna(item.received)))
             p, processed = lines.get(sku, (0, 0))
             accepted = r if p <= r <= d else 0
             new_processed = max(processed, accepted)

@@ -1,14 +1,20 @@
 import datetime as dt
 import os
+import random
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from mercatus.plans import inbound as I
 from mercatus.plans import settlements as S
+from mercatus.streaming import orders as SO
+from mercatus.streaming import receiving as SR
 from mercatus.streaming import settlements as SS
 from mercatus.streaming import throttling as ST
-from mercatus.streaming.common import stream_folder
+from mercatus.streaming.common import stream_folder, write_batch
 
+from test_orders_sales import DOC_T, doc, docs_df
 from test_settlements import LANDED, SCHEMA, header, rows_df, sale
 
 
@@ -54,3 +60,78 @@ def test_throttle_windows_equal_batch(spark):
     batch = ST.alerts(ST.window_counts(calls))
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
     assert batch.where(F.col("throttles") >= 3).count() == batch.count() > 0
+
+
+def _fetches(batches, orders, per_batch):
+    """Made-up fetches in batches: (order, updated minute, fetched minute, status), stale and repeated ones among them."""
+    rng, minute = random.Random(5), 0
+    out = []
+    for _ in range(batches):
+        out.append([])
+        for _ in range(per_batch):
+            minute += 1
+            out[-1].append((f"O{rng.randrange(orders)}", max(0, minute - rng.randrange(60)), minute,
+                            rng.choice(["Pending", "Unshipped", "Shipped", " ", "\u2003", None])))
+        # some are delivered late, after documents fetched later
+        out[-1] += [(o, u + 40, f - 50, s) for o, u, f, s in out[-1][:5]]
+    return out
+
+
+def _walk(batches):
+    """Changes expected from the fetches, one document after the other."""
+    start, known, changes = dt.datetime(2026, 6, 1), {}, []
+    for batch in batches:
+        for order, updated, _, status in sorted(batch, key=lambda f: (f[2], f[1])):
+            newest, current, seq = known.get(order, (-1, None, 0))
+            if updated <= newest:
+                continue
+            if status and status.strip() and status != current:
+                seq += 1
+                changes.append((1, order, seq, current, status, start + dt.timedelta(minutes=updated)))
+                current = status
+            known[order] = (updated, current, seq)
+    return sorted(changes, key=str)
+
+
+def _land_fetches(spark, landing, name, fetches):
+    start = dt.datetime(2026, 6, 1)
+    rows = [doc(o, (start + dt.timedelta(minutes=u)).strftime("%Y-%m-%dT%H:%M:%SZ"), start + dt.timedelta(minutes=f), s)
+            for o, u, f, s in fetches]
+    _land(spark, landing, name, docs_df(spark, rows))
+    return stream_folder(spark, os.path.join(landing, "*"), DOC_T)
+
+
+def test_order_changes_continue_over_batches_and_restarts(spark):
+    landing, state = tempfile.mkdtemp(prefix="docs-"), tempfile.mkdtemp(prefix="orders-")
+    batches = _fetches(3, 12, 60)
+    for i, batch in enumerate(batches):
+        query = SO.start(_land_fetches(spark, landing, f"part{i}", batch), state)
+        query.awaitTermination()
+        # a built-in aggregate keeps the state: a Python call for each order takes milliseconds
+        assert [op["operatorName"] for op in query.lastProgress["stateOperators"]] == ["stateStoreSave"]
+        got = [tuple(r) for r in SO.emitted_changes(spark, state).collect()]
+        assert sorted(got, key=str) == _walk(batches[:i + 1])
+
+
+def test_order_changes_of_a_replayed_batch_are_emitted_once(spark, monkeypatch):
+    landing, state = tempfile.mkdtemp(prefix="docs-"), tempfile.mkdtemp(prefix="orders-")
+    batches = _fetches(3, 12, 30)
+    SO.start(_land_fetches(spark, landing, "part0", batches[0]), state).awaitTermination()
+
+    def stops_after_writing(*args):
+        write_batch(*args)
+        raise RuntimeError("stopped before the batch was committed")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(SO, "write_batch", stops_after_writing)
+        with pytest.raises(Exception, match="stopped before"):
+            SO.start(_land_fetches(spark, landing, "part1", batches[1]), state).awaitTermination()
+    SO.start(_land_fetches(spark, landing, "part2", batches[2]), state).awaitTermination()
+    got = [tuple(r) for r in SO.emitted_changes(spark, state).collect()]
+    assert sorted(got, key=str) == _walk(batches)
+
+
+def test_received_moves_equal_batch(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    moves = sorted(map(tuple, SR.receiving_stream(spark, base).collect()))
+    assert moves == sorted(map(tuple, I.receiving_deltas(spark, base).select(*SR.MOVE_SCHEMA.names).collect())) != []
