op12_phrase_collocations: rare phrases are left out before their texts are shuffled

Symptom: the query shuffled 3.8 times the size of its documents, mostly texts of word pairs that occur only a few times.
Evidence: over 0.51 GB of documents, 83 million rows with words and pairs as text made up 1617 of 1945 MB written to the shuffle.
Fix: words, pairs and triples are first counted by short hashes; texts are only counted for phrases whose parts are all frequent, so the counts stay exact.
Effect: at 0.6 GB of input CPU 759 -> 663 s, shuffle 2.03 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.82 GB, longest task 41 -> 25 s, peak JVM execution memory of a task 805 -> 570 MB; at 6 GB of input CPU 8977 -> 6180 s, shuffle 21.37 -> 11.35 GB, spill 20.05 -> 8.68 GB, read 12.16 -> 18.17 GB, longest task 127 -> 72 s, peak JVM execution memory of a task 885 -> 705 MB; with hot keys, at 0.6 GB of input CPU 282 -> 272 s, shuffle 0.56 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.53 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 369 -> 268 MB.

@@ -3,8 +3,9 @@
 Every slice of the corpus becomes an index over word numbers. Its intervals hold
 the places where a phrase begins; looking up the words before them extends all
 phrases by one word at a time, up to the longest. The counts of all slices are
-summed. Longer phrases are only sought where each pair of neighbours is frequent
-in the whole corpus, as no other phrase can be.
+summed. Phrases are only sought where all words, pairs and triples in them are
+frequent in the whole corpus, as no other phrase can be. Hashes, counted before,
+tell which are.
 """
 
 from __future__ import annotations
@@ -18,14 +19,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercatus.llm.storage import read_table
-from mercatus.llm.words import BYTES, byte_class, find_words, grams, slices
+from mercatus.llm.words import BYTES, Words, byte_class, find_words, grams, slices
 from mercatus.session import stored
 
 LEAST = 100
 LONGEST = 5
 TOP = 2000
 SHARD_BYTES = 1 << 20
-# frequent pairs are marked in a bitmap of this many bits (8 MB); further pairs that share a bit cost time only
+# short phrases are first counted by hashes of this many bits; those that share one cost time only
+KEY_BITS = 40
+# frequent ones are marked in a bitmap of this many bits (8 MB); further ones that share a bit cost time only
 FILTER_BITS = 26
 UNKNOWN = "und"
 # beyond so many, the word totals of languages are no longer sent to every task
@@ -70,12 +73,70 @@ class PhraseIndex:
         return self.places[self.bounds[:-1]], np.diff(self.bounds)
 
 
-def phrase_counts(docs: DataFrame, sizes: range, pairs: np.ndarray | None = None) -> DataFrame:
-    """(lang, size, phrase, n) of all phrases of these sizes; size 0 counts the words of a language.
+def frequent_keys(docs: DataFrame, least: int, sizes: range, frequent: np.ndarray | None = None) -> DataFrame:
+    """Short hashes of all phrases of these sizes that may occur ``least`` times.
 
-    With ``pairs``, a bitmap of hashes, phrases that hold another pair are left out.
+    Most phrases of a corpus are rare, and as numbers they take a fraction of the
+    room of their texts in the shuffle. Languages are counted together. With
+    ``frequent``, a bitmap of hashes, phrases that hold another pair are left out.
     """
-    shared = None if pairs is None else docs.sparkSession.sparkContext.broadcast(pairs)
+    shared = None if frequent is None else docs.sparkSession.sparkContext.broadcast(frequent)
+
+    def count(batches):
+        for batch in batches:
+            for part in slices(batch, "text", SHARD_BYTES):
+                words, follows = phrase_words(part.column("text"))
+                hashes = words.hashes()
+                if shared is not None:
+                    follows[1:] &= marked(shared.value, grams(hashes, 2)[:-1])
+                whole, found = np.ones(len(hashes), bool), []
+                for size in range(1, sizes[-1] + 1):
+                    if size > 1:
+                        whole = whole[:-1] & follows[size - 1:]
+                    if size in sizes:
+                        found.append(grams(hashes, size)[:len(whole)][whole])
+                keys, n = np.unique(np.concatenate(found) & np.uint64((1 << KEY_BITS) - 1), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(n)], names=["key", "n"])
+            # Spark's own memory needs the room
+            pa.default_memory_pool().release_unused()
+
+    return (docs.select("text").mapInArrow(count, "key long, n long")
+            .groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("key"))
+
+
+def key_bitmap(keys: DataFrame) -> np.ndarray:
+    """Packed bitmap of the last bits of hashes."""
+    bit = F.col("key") % (1 << FILTER_BITS)
+    parts = (keys.groupBy(F.shiftright(bit, 15).alias("part"))
+             .agg(F.bitmap_construct_agg(bit % (1 << 15)).alias("bits")).collect())
+    packed = np.zeros((1 << (FILTER_BITS - 15), 1 << 12), np.uint8)
+    for part in parts:
+        packed[part.part] = np.frombuffer(part.bits, np.uint8)
+    return packed.ravel()
+
+
+def marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes have their bit set."""
+    bit = (hashes & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
+    return (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+
+
+def phrase_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The words of all texts, and which of them stand in one piece with the word before."""
+    words = find_words(texts, PHRASE_WORD)
+    ends = np.cumsum(ENDS[words.data], dtype=np.int32)[words.start]
+    follows = np.zeros(len(ends), bool)
+    follows[1:] = ends[1:] == ends[:-1]
+    follows[words.first[:-1][np.diff(words.first) > 0]] = False
+    return words, follows
+
+
+def phrase_counts(docs: DataFrame, longest: int, frequent: np.ndarray) -> DataFrame:
+    """(lang, size, phrase, n) of phrases of up to ``longest`` words; size 0 counts all words of a language.
+
+    Phrases with a word, pair or triple that isn't in ``frequent``, a bitmap of hashes, are left out.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches):
         for batch in batches:
@@ -83,74 +144,47 @@ def phrase_counts(docs: DataFrame, sizes: range, pairs: np.ndarray | None = None
                 for lang in pc.unique(part.column("lang")):
                     texts = part.column("text").filter(pc.equal(part.column("lang"), lang))
                     yield from counted(lang.as_py(), texts)
-            # Spark's own memory needs the room
             pa.default_memory_pool().release_unused()
 
     def counted(lang: str, texts: pa.Array) -> Iterator[pa.RecordBatch]:
-        words = find_words(texts, PHRASE_WORD)
+        words, follows = phrase_words(texts)
         if not len(words.start):
             return
-        ends = np.cumsum(ENDS[words.data], dtype=np.int32)[words.start]
-        follows = np.zeros(len(ends), bool)
-        follows[1:] = ends[1:] == ends[:-1]
-        follows[words.first[:-1][np.diff(words.first) > 0]] = False
-        places = np.arange(len(ends))
-        if shared is None:
-            yield rows(lang, 0, [""], np.array([len(ends)]))
-        else:
-            bit = (grams(words.hashes(), 2)[:-1] & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
-            follows[1:] &= (shared.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
-            near = follows.copy()
-            near[:-1] |= follows[1:]
-            places = np.flatnonzero(near)
+        yield rows(lang, 0, pa.array([""]), np.array([len(words.start)]))
+        hashes = words.hashes()
+        known = lambda size: marked(shared.value, grams(hashes, size))
+        follows[1:] &= known(2)[:-1]
         coded = words.strings().dictionary_encode()
         number = coded.indices.to_numpy()
-        index = PhraseIndex(number, follows, places)
+        index = PhraseIndex(number, follows, np.flatnonzero(known(1)))
         while len(index.places):
-            if index.size in sizes:
-                at, n = index.phrases()
-                yield rows(lang, index.size, pc.binary_join_element_wise(
-                    *[coded.dictionary.take(pa.array(number[at + i])) for i in range(index.size)], SPACE), n)
-            if index.size == sizes[-1]:
+            at, n = index.phrases()
+            yield rows(lang, index.size, pc.binary_join_element_wise(
+                *[coded.dictionary.take(pa.array(number[at + i])) for i in range(index.size)], SPACE), n)
+            if index.size == longest:
                 break
+            if index.size == 2:
+                # from here on, the word before a place begins a triple
+                index.follows[1:-1] &= known(3)[:-2]
             index.extend()
 
-    def rows(lang, size, phrases, n):
+    def rows(lang: str, size: int, phrases: pa.Array, n: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
             [pa.array([lang]).take(pa.array(np.zeros(len(n), np.int32))), pa.array(np.full(len(n), size, np.int32)),
-             pa.array(phrases, pa.string()) if isinstance(phrases, list) else phrases.cast(pa.string()), pa.array(n)],
-            names=["lang", "size", "phrase", "n"])
+             phrases.cast(pa.string()), pa.array(n)], names=["lang", "size", "phrase", "n"])
 
     return (docs.select(F.coalesce(docs["lang"].cast("string"), F.lit(UNKNOWN)).alias("lang"), "text")
             .mapInArrow(count, "lang string, size int, phrase string, n long")
             .groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")))
 
 
-def pair_bitmap(pairs: DataFrame) -> np.ndarray:
-    """Packed bitmap of the hashes of two-word phrases."""
-    mask = np.uint64((1 << FILTER_BITS) - 1)
-
-    def mark(batches):
-        for batch in batches:
-            hashes = grams(find_words(batch.column("phrase"), PHRASE_WORD).hashes(), 2)[::2]
-            yield pa.RecordBatch.from_arrays([pa.array((hashes & mask).astype(np.int64))], names=["bit"])
-
-    parts = (pairs.select("phrase").mapInArrow(mark, "bit long").groupBy(F.shiftright("bit", 15).alias("part"))
-             .agg(F.bitmap_construct_agg(F.col("bit") % (1 << 15)).alias("bits")).collect())
-    packed = np.zeros((1 << (FILTER_BITS - 15), 1 << 12), np.uint8)
-    for part in parts:
-        packed[part.part] = np.frombuffer(part.bits, np.uint8)
-    return packed.ravel()
-
-
 def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -> DataFrame:
     """Counts of all phrases of up to ``longest`` words that occur ``least`` times in their language, and of all words."""
-    often = (F.col("n") >= least) | (F.col("size") == 0)
-    short = stored(phrase_counts(docs, range(1, 3)).where(often), "short-phrases")
-    if longest < 3:
-        return short.where(F.col("size") <= longest)
-    long = phrase_counts(docs, range(3, longest + 1), pair_bitmap(short.where("size = 2")))
-    return short.unionByName(stored(long.where(often), "long-phrases"))
+    frequent = key_bitmap(frequent_keys(docs, least, range(1, 3)))
+    if longest > 2:
+        frequent |= key_bitmap(frequent_keys(docs, least, range(3, 4), frequent))
+    found = phrase_counts(docs, longest, frequent)
+    return stored(found.where((F.col("n") >= least) | (F.col("size") == 0)), "phrases")
 
 
 def collocations(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, top: int = TOP) -> DataFrame:

@@ -98,6 +98,17 @@ def test_collocations_of_odd_texts(spark, monkeypatch):
     assert collocations.collocations(docs.limit(0)).count() == 0
 
 
+def test_texts_of_rare_phrases_are_not_counted(spark):
+    """Every pair of 'x y z w' is frequent, but none of its triples."""
+    texts = ["x y", "y z", "z w", "one two three", None, ""] * 2 + ["x y z w", "one rare two"]
+    docs = spark.createDataFrame([(t, "en") for t in texts], "text string, lang string")
+    short = collocations.key_bitmap(collocations.frequent_keys(docs, 2, range(1, 3)))
+    triples = collocations.key_bitmap(collocations.frequent_keys(docs, 2, range(3, 4), short))
+    got = {(r.phrase, r.n) for r in collocations.phrase_counts(docs, 5, short | triples).collect()}
+    assert got == {("", 25), ("x", 3), ("y", 5), ("z", 5), ("w", 3), ("one", 3), ("two", 3), ("three", 2), ("x y", 3),
+                   ("y z", 3), ("z w", 3), ("one two", 2), ("two three", 2), ("one two three", 2)}
+
+
 def test_products_beyond_64_bits(spark):
     """The score divides products of decimals without rounding."""
     a, n, left, right = 999_999_999_937, 10**14 + 7, 10**12 + 39, 999_999_999_989
