settlement_journal: settlement rows are parsed and shuffled once

Symptom: the journal shuffled more than four times the size of the tables it reads.
Evidence: lines, order links and settlement figures each parsed all rows again and shuffled them by file and then by settlement, with their label texts; 641,113 rows made 132 MB.
Fix: prepared rows are stored once, parsed before the first shuffle; figures are added up per document before the latest document is chosen, so only these figures are shuffled for it.
Effect: at 1 GB of input CPU 801 -> 544 s, shuffle 1.33 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.19 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 436 -> 185 MB; at 6 GB of input CPU 2762 -> 1755 s, shuffle 7.97 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.14 GB, longest task 45 -> 50 s, peak JVM execution memory of a task 738 -> 839 MB; with hot keys, at 1 GB of input CPU 867 -> 521 s, shuffle 1.48 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.20 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 537 -> 185 MB.

@@ -13,9 +13,9 @@ period of a seller account. Files are landed row by row into
   journal legs for settlements that are ready.
 
 Plan shape: one shuffle by ``file`` carries ids down and removes copied
-lines; everything per settlement is a map-side-combined aggregate, and the
-latest-document choice (one row per settlement) is joined back, which
-adaptive execution broadcasts once its measured size is small.
+lines. Figures are added up per document in the same partitions, before the
+latest document of each settlement is chosen; jobs that need its lines
+shuffle these by settlement.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from mercatus.functions.money import round_money
 from mercatus.functions.text import clean_text, strip_text
 from mercatus.functions.timestamps import parse_utc_timestamp, with_timestamp
 from mercatus.operators.keys import spread_null_key
+from mercatus.session import stored
 from mercatus.sources.tables import read_table, write_version
 
 ROW_KEY = ["file", "row_no"]
@@ -117,7 +118,9 @@ def line_category(t: Column, a: Column, d: Column, has_promotion: Column, amount
 
 
 def _categorised(df: DataFrame) -> DataFrame:
-    """Add ``category`` and ``fee_subtype`` from cleaned label columns."""
+    """Add ``category`` and ``fee_subtype`` from cleaned label columns, unless they are there."""
+    if "category" in df.columns:
+        return df
     labels = {"__t": "transaction_type", "__a": "amount_type", "__d": "amount_description"}
     df = df.withColumns({tmp: F.lower(F.coalesce(F.col(c), F.lit(""))) for tmp, c in labels.items()})
     sub = fee_subtype(F.col("__d"))
@@ -142,21 +145,20 @@ def categorise_lines(rows: DataFrame) -> DataFrame:
 # Import: carry ids down, pick the latest document, split lines and rejects
 # --------------------------------------------------------------------------
 
-def prepare_rows(rows: DataFrame) -> DataFrame:
+def prepare_rows(rows: DataFrame, categorise: bool = False) -> DataFrame:
     """Typed rows with the settlement id carried down each file.
 
     Copies of a line (same file and row number) count once. Rows above the
     first settlement id of their file get a NULL id and ``orphan`` true;
     ``file_has_orphans`` marks every row of such a file. One shuffle by
     ``file`` serves the carry-down, the de-duplication and the per-file flags.
+    Cells are parsed before it. With ``categorise`` so are the labels, for jobs
+    that need the category but not the label texts: these aren't shuffled then.
     """
     running = Window.partitionBy("file").orderBy("row_no").rowsBetween(Window.unboundedPreceding, 0)
     whole_file = Window.partitionBy("file")
-    own_id = clean_text("settlement_id")
-    prepared = rows.select(
-        "instance_id", "file", "row_no", "landed_at",
-        F.last(own_id, ignorenulls=True).over(running).alias("settlement_id"),
-        F.max("landed_at").over(whole_file).alias("file_landed_at"),
+    parsed = rows.select(
+        "instance_id", "file", "row_no", "landed_at", clean_text("settlement_id").alias("own_id"),
         *[clean_text(c).alias(c) for c in LINE_TEXT_COLUMNS],
         clean_text("currency").alias("row_currency"),
         clean_text("total_amount").alias("total_text"),
@@ -164,39 +166,45 @@ def prepare_rows(rows: DataFrame) -> DataFrame:
         F.col("amount").alias("amount_raw"), F.col("total_amount").alias("total_raw"),
         "posted_date_time", "posted_date", "settlement_end_date", "deposit_date",
     )
-    prepared = prepared.withColumns({
+    parsed = parsed.withColumns({
         **posted_columns(),
         "period_end": parse_utc_timestamp("settlement_end_date"),
         "deposit_at": parse_utc_timestamp("deposit_date"),
         **amount_columns("amount_raw", "amount"),
         **amount_columns("total_raw", "total_amount"),
-        "orphan": F.col("settlement_id").isNull(),
+        "quantity": _quantity(),
     })
-    keep = [c for c in prepared.columns if c not in (
+    if categorise:
+        parsed = _categorised(parsed)
+    keep = [c for c in parsed.columns if c not in (
         "posted_date_time", "posted_date", "settlement_end_date", "deposit_date", "posted_ok", "amount_raw",
-        "total_raw")]
-    # parsed cells are computed before the de-duplicating aggregate, which
-    # materialises them; filters on them then stay above it
-    prepared = prepared.select(*keep).dropDuplicates(ROW_KEY)
+        "total_raw", "quantity_text", "own_id")]
+    prepared = parsed.select(
+        *keep, F.last("own_id", ignorenulls=True).over(running).alias("settlement_id"),
+        F.max("landed_at").over(whole_file).alias("file_landed_at"))
+    prepared = prepared.withColumn("orphan", F.col("settlement_id").isNull()).dropDuplicates(ROW_KEY)
     return prepared.withColumn("file_has_orphans", F.max("orphan").over(whole_file))
 
 
+def of_latest_document(df: DataFrame) -> DataFrame:
+    """What ``df`` has of each settlement's latest document.
+
+    That is the file landed last that holds the settlement (ties: greater file
+    name).
+    """
+    latest = F.max(F.struct("file_landed_at", "file")).over(Window.partitionBy(*SETTLEMENT_KEY))
+    return df.withColumn("__latest", latest).where(F.col("file") == F.col("__latest.file")).drop("__latest")
+
+
 def latest_rows(prepared: DataFrame) -> DataFrame:
     """Rows of each settlement's latest document, with the settlement's currency.
 
-    The latest document is the file landed last that holds the settlement
-    (ties: greater file name). ``currency`` is the currency cell of the
-    settlement's first row in that file. Both windows share one shuffle by
-    settlement; a settlement's rows are one document, so a partition is
-    bounded by the document size.
+    ``currency`` is the currency cell of the settlement's first row in that
+    file. Both windows share one shuffle by settlement; a settlement's rows are
+    one document, so a partition is bounded by the document size.
     """
-    settlement = Window.partitionBy(*SETTLEMENT_KEY)
-    doc = F.struct("file_landed_at", "file")
-    latest = (prepared.where(~F.col("orphan"))
-              .withColumn("__latest", F.max(doc).over(settlement))
-              .where(F.col("file") == F.col("__latest.file")).drop("__latest"))
-    first = F.min(F.struct("row_no", "row_currency")).over(settlement)
-    return latest.withColumn("currency", first["row_currency"])
+    first = F.min(F.struct("row_no", "row_currency")).over(Window.partitionBy(*SETTLEMENT_KEY))
+    return of_latest_document(prepared.where(~F.col("orphan"))).withColumn("currency", first["row_currency"])
 
 
 def document_rows(prepared: DataFrame) -> DataFrame:
@@ -236,10 +244,9 @@ LINE_COLUMNS = [
 ]
 
 
-def lines_from_latest(latest: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def lines_from_latest(latest: DataFrame, extra: tuple[str, ...] = (), columns: list[str] = LINE_COLUMNS) -> DataFrame:
     """Typed, categorised lines from rows of latest documents (plus ``extra`` columns)."""
-    lines = latest.where("amount_ok").withColumn("quantity", _quantity())
-    return _categorised(lines).select(*LINE_COLUMNS, *extra)
+    return _categorised(latest.where("amount_ok")).select(*columns, *extra)
 
 
 def import_settlements(rows: DataFrame) -> DataFrame:
@@ -265,16 +272,16 @@ _CATEGORY_TOTALS = [
 
 
 def settlement_figures(prepared: DataFrame) -> DataFrame:
-    """Per settlement of its latest document: totals, counts and flags.
+    """Per settlement of its latest document: that file, totals, counts and flags.
 
-    One grouped aggregate over the latest rows; it reuses the partitioning
-    by settlement of :func:`latest_rows`, so it adds no shuffle.
+    Documents are added up first, which reuses the partitioning by file of
+    :func:`prepare_rows`. Only their figures are shuffled to find the latest.
     """
-    latest = latest_rows(prepared)
     zero = F.lit(0).cast(MONEY)
     is_line = F.col("amount_ok")
     total_row = F.when(F.col("total_text").isNotNull(), F.struct("row_no", "total_amount", "row_currency"))
     aggs = [
+        F.max("file_landed_at").alias("file_landed_at"),
         F.min(total_row).alias("total_row"),
         F.min(F.struct("row_no", "period_end", "deposit_at")).alias("first_row"),
         F.coalesce(F.sum(F.when(is_line, F.col("amount"))), zero).alias("calculated"),
@@ -287,10 +294,10 @@ def settlement_figures(prepared: DataFrame) -> DataFrame:
     ]
     for name, cats in _CATEGORY_TOTALS:
         aggs.append(F.coalesce(F.sum(F.when(F.col("category").isin(*cats), F.col("amount"))), zero).alias(name))
-    with_cat = _categorised(latest).withColumn("category", F.when(is_line, F.col("category")))
-    figures = with_cat.groupBy(*SETTLEMENT_KEY).agg(*aggs)
+    with_cat = _categorised(prepared.where(~F.col("orphan"))).withColumn("category", F.when(is_line, F.col("category")))
+    figures = of_latest_document(with_cat.groupBy(*SETTLEMENT_KEY, "file").agg(*aggs))
     return figures.select(
-        *SETTLEMENT_KEY,
+        *SETTLEMENT_KEY, "file",
         F.col("total_row.row_currency").alias("currency"),
         F.col("total_row.total_amount").alias("reported"),
         "calculated", *[n for n, _ in _CATEGORY_TOTALS],
@@ -328,7 +335,7 @@ def reconcile(figures: DataFrame) -> DataFrame:
 
 def reconcile_settlements(rows: DataFrame) -> DataFrame:
     """Reconciliation of every settlement in the landed rows."""
-    return reconcile(settlement_figures(prepare_rows(rows)))
+    return reconcile(settlement_figures(prepare_rows(rows, categorise=True)))
 
 
 # --------------------------------------------------------------------------
@@ -360,11 +367,15 @@ def link_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def posting_blockers(figures: DataFrame, links: DataFrame) -> DataFrame:
-    """Every reason a settlement cannot be journaled, its state and posting date."""
+    """Every reason a settlement cannot be journaled, its state and posting date.
+
+    Of ``links``, only those of the latest document count.
+    """
+    document = [*SETTLEMENT_KEY, "file"]
     unlinked = (links.where(F.col("category").isin("sale", "refund")
                             & F.col("link_status").isin("order_not_found", "ambiguous"))
-                .select(*SETTLEMENT_KEY).distinct().withColumn("has_unlinked", F.lit(True)))
-    f = figures.withColumn("state", _state()).join(unlinked, SETTLEMENT_KEY, "left")
+                .select(*document).distinct().withColumn("has_unlinked", F.lit(True)))
+    f = figures.withColumn("state", _state()).join(unlinked, document, "left")
     posting_date = F.to_date(F.coalesce("deposit_at", "period_end"))
     reason_list = F.array(
         F.when(F.col("state") != "matched", F.lit("not_matched")),
@@ -488,22 +499,36 @@ def settlement_order_links(spark: SparkSession, base: str) -> DataFrame:
     return links.select("file", "row_no", "order_id", "link_status")
 
 
-def _blockers(spark: SparkSession, base: str):
-    prepared = prepare_rows(read_table(spark, base, "settlement_rows"))
-    lines = lines_from_latest(latest_rows(prepared))
+# What links and journal legs need of a line, and what figures need besides.
+POSTING_LINE_COLUMNS = [*SETTLEMENT_KEY, "file", "row_no", "order_id", "amount", "currency", "category"]
+POSTING_COLUMNS = [*SETTLEMENT_KEY, "file", "row_no", "order_id", "amount", "category", "amount_ok", "row_currency",
+                   "total_text", "total_amount", "period_end", "deposit_at", "file_landed_at", "orphan", "file_has_orphans"]
+
+
+def posting_inputs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Prepared rows, figures and posting blockers of all settlements.
+
+    The rows are parsed and carried down once and stored, as all three are
+    made from them. Lines of every document are linked to orders, which spares
+    a shuffle of all lines to find the latest documents first.
+    """
+    rows = prepare_rows(read_table(spark, base, "settlement_rows"), categorise=True)
+    prepared = stored(rows.select(*POSTING_COLUMNS), "settlement-rows")
+    lines = lines_from_latest(document_rows(prepared), columns=POSTING_LINE_COLUMNS)
+    figures = settlement_figures(prepared)
     links = link_orders(lines, read_table(spark, base, "marketplace_orders"))
-    return lines, posting_blockers(settlement_figures(prepared), links)
+    return prepared, figures, posting_blockers(figures, links)
 
 
 def settlement_posting_blockers(spark: SparkSession, base: str) -> DataFrame:
     """Why each settlement cannot be journaled yet, if it cannot."""
-    return _blockers(spark, base)[1]
+    return posting_inputs(spark, base)[2]
 
 
 def settlement_journal(spark: SparkSession, base: str) -> DataFrame:
     """Journal legs of every settlement that is ready to post."""
-    lines, blockers = _blockers(spark, base)
-    return journal_legs(lines, blockers)
+    prepared, _, blockers = posting_inputs(spark, base)
+    return journal_legs(lines_from_latest(latest_rows(prepared), columns=POSTING_LINE_COLUMNS), blockers)
 
 
 def tenant_period_scope(spark: SparkSession, base: str, instance_ids=(), company_ids=(),

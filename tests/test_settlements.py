@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -235,6 +236,25 @@ def test_journal_balances_and_blockers(spark):
     assert total == 0
 
 
+def test_journal_parses_rows_once_and_only_links_of_the_latest_document_count(spark, tmp_path):
+    """N names an unknown order only in its older document, O only in its newer one; P has no date, one row no id."""
+    later = {"landed_at": LANDED + dt.timedelta(days=1)}
+    rows = [header("n1.tsv", "N", "7", "7", order_id="999-9"), header("n2.tsv", "N", "7", "7", **later),
+            header("o1.tsv", "O", "8", "8"), header("o2.tsv", "O", "8", "8", order_id="999-9", **later),
+            header("p.tsv", "P", "9", "9", settlement_end_date=None, deposit_date=None),
+            {"file": "q.tsv", "row_no": 2, "settlement_id": None, "amount": None}]
+    rows_df(spark, rows).write.parquet(f"{tmp_path}/settlement_rows.parquet")
+    orders = spark.createDataFrame([(1, "111-1"), (1, None)], "instance_id long, orderId string")
+    orders.write.parquet(f"{tmp_path}/marketplace_orders.parquet")
+    legs = S.settlement_journal(spark, str(tmp_path))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "5000")
+    scans = re.findall(r"ReadSchema: (.*)", legs._jdf.queryExecution().executedPlan().toString())
+    assert scans and not [s for s in scans if "amount_description" in s]
+    assert {(r.settlement_id, r.source_row, r.balance) for r in legs.collect()} == {("N", 2, -7), ("N", 0, 7)}
+    reasons = {r.settlement_id: r.reasons for r in S.settlement_posting_blockers(spark, str(tmp_path)).collect()}
+    assert reasons == {"N": [], "O": ["unlinked_order"], "P": ["no_date"]}
+
+
 def test_order_links(spark):
     rows = [header("m.tsv", "M", "100", "100"),
             sale("m.tsv", 3, "", "5", order_id="222-2"),
