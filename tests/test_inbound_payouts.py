@@ -5,6 +5,8 @@ from pyspark.sql import types as T
 
 from mercatus.plans import inbound as I
 from mercatus.plans import payouts as P
+from mercatus.plans import settlements as S
+from test_settlements import header, rows_df
 
 ITEM = T.StructType([T.StructField("ShipmentId", T.StringType()), T.StructField("SellerSKU", T.StringType()),
                      T.StructField("FulfillmentNetworkSKU", T.StringType()), T.StructField("QuantityShipped", T.LongType()),
@@ -113,3 +115,23 @@ def test_receipt_entries_balance(spark):
     legs = P.receipt_entries(payouts).collect()
     assert {r["payout_id"] for r in legs} == {1}
     assert sum(r["debit"] for r in legs) == sum(r["credit"] for r in legs) == Decimal("15")
+
+
+def test_payouts_are_checked_against_rows_prepared_once(spark, tmp_path, monkeypatch):
+    day, calls, prepare = dt.date(2026, 1, 1), [], S.prepare_rows
+    monkeypatch.setattr(S, "prepare_rows", lambda *a, **b: calls.append(1) or prepare(*a, **b))
+    payout = lambda i, ref, currency, *paid: (i, 1, "bank", ref, day, currency, Decimal(5), "posted", False,
+                                              [(s, Decimal(a)) for s, a in paid])
+    tables = {
+        "settlement_rows": rows_df(spark, [header("a.tsv", "A", "7", "7"), header("b.tsv", "B", "9", "8")]),
+        "marketplace_orders": spark.createDataFrame([(1, "111-1")], "instance_id long, orderId string"),
+        "instances": spark.createDataFrame([(1, "EUR")], "instance_id long, currency string"),
+        "payouts": spark.createDataFrame([
+            payout(1, None, "EUR", ("A", 7)), payout(2, "R", "EUR", ("A", 1)), payout(3, " r", "EUR", ("B", 9)),
+            payout(4, "", "USD", (None, 1)), payout(5, None, "EUR")], PAYOUTS)}
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    got = {r.payout_id: r.violations for r in P.payout_validation(spark, str(tmp_path)).collect()}
+    assert got == {1: [], 2: ["duplicate_reference", "overpaid"], 3: ["duplicate_reference", "settlement_blocked"],
+                   4: ["currency_mismatch", "unknown_settlement"], 5: ["no_allocations", "not_positive"]}
+    assert len(calls) == 1
